@@ -1,0 +1,51 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with few rows per key onto one in which a key may be hot. Null keys equal each other.
+
+    No broadcast is forced, because lookups grow with the data: Spark broadcasts one that is under its size
+    threshold, and otherwise splits the hot partitions of ``facts``. It can only split a join whose inputs
+    both come straight from a shuffle. A plain join onto ``groupBy(keys)`` reuses that aggregation's
+    partitioning and so stays skewed; null-safe keys always get a shuffle of their own.
+    """
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    return facts.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def flag_matches(facts: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row of ``listed`` equals the row in all of ``listed``'s columns."""
+    marks = listed.distinct().withColumn(flag, F.lit(True))
+    return join_lookup(facts, marks, listed.columns, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], stamp: Column) -> DataFrame:
+    """Each key's rows with the greatest ``stamp``. Ties all stay; rows with a null stamp never do."""
+    latest = rows.groupBy(*keys).agg(F.max(stamp).alias("_stamp"))
+    return join_lookup(rows, latest, keys).where(stamp == F.col("_stamp")).drop("_stamp")
+
+
+def join_as_of(
+    facts: DataFrame, readings: DataFrame, keys: Sequence[str], fact_date: str, reading_date: str
+) -> DataFrame:
+    """Give each fact the latest reading of its key on or before its date, or nulls if there is none.
+
+    ``readings`` has one row per key and date. Only the distinct dates of the facts are lined up with them,
+    so the ordered pass sees at most two rows per key and calendar day, however many facts there are.
+    """
+    values = [name for name in readings.columns if name not in keys]
+    known = readings.select(*keys, F.col(reading_date).alias(fact_date), F.struct(*values).alias("_reading"))
+    timeline = known.unionByName(facts.select(*keys, fact_date).distinct(), allowMissingColumns=True)
+    up_to_date = Window.partitionBy(*keys).orderBy(fact_date)
+    answers = (
+        timeline.withColumn("_latest", F.last("_reading", ignorenulls=True).over(up_to_date))
+        .where(F.col("_reading").isNull())
+        .select(*keys, fact_date, "_latest.*")
+    )
+    return join_lookup(facts, answers, [*keys, fact_date], "left")

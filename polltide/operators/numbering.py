@@ -1,0 +1,45 @@
+"""Consecutive numbers within groups of any size."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from polltide.operators.joins import join_lookup
+from polltide.sources.scratch import materialise
+
+
+def number_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Number each group's rows from 1 in the bigint column ``name``, ascending by ``order``, nulls last.
+
+    A ``row_number`` window would sort a whole group in one task. Here the rows are cut into ranges of
+    similar size, so a large group spans many tasks. Each task numbers its own range, and a table with one
+    row per group and range shifts those numbers into place. Range limits come from a sample, so the ranges
+    are written down once before anything is counted in them.
+
+    ``condense`` may aggregate the ranges by ``group`` and ``order`` before they are numbered. Equal keys
+    already share a range, so that takes no further shuffle. It must not join or repartition.
+    """
+    sort_keys = [F.asc_nulls_last(column) for column in (*group, *order)]
+    ranges = rows.repartitionByRange(*sort_keys)
+    if condense:
+        ranges = condense(ranges)
+    placed = materialise(
+        ranges.sortWithinPartitions(*sort_keys).withColumns(
+            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        )
+    )
+    spans = placed.groupBy(*group, "_range").agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_size")
+    shifts = spans.select(*group, "_range", (rows_before - F.col("_first") + 1).alias("_shift"))
+    return (
+        join_lookup(placed, shifts, [*group, "_range"])
+        .withColumn(name, F.col("_position") + F.col("_shift"))
+        .drop("_range", "_position", "_shift")
+    )

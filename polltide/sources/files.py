@@ -1,0 +1,56 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage that holds small control files."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_type(location)
+        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The visible entries in sorted order; none if the folder doesn't exist."""
+        if not self._system.exists(self._path):
+            return []
+        found = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(name for name in found if not name.startswith("."))
+
+    def read_text(self, name: str) -> str:
+        """The content of one file."""
+        stream = self._system.open(self._path_type(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all. An existing file is never replaced."""
+        draft = self._path_type(self._path, f".draft-{uuid.uuid4().hex}")
+        target = self._path_type(self._path, name)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent``, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/polltide-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,0 +1,60 @@
+"""Working tables in the cluster's shared checkpoint folder."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from polltide.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that every executor can reach. It lasts as long as the application or the open scope."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder a job writes to: the one asked for, or a scratch folder for a trial run."""
+    return output_dir or scratch_folder(spark)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as it ends, so a long stream doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once, into a working table, and read that in ``spark`` or the frame's own session.
+
+    This cuts the lineage in a way that survives the loss of any executor. Unlike a row checkpoint it lets
+    later steps read single columns, and tells Spark the true size when it decides whether to broadcast.
+    """
+    spark = spark or frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="polltide-"))
+    return context.getCheckpointDir()
