@@ -9,15 +9,15 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from polltide.functions.text import WHITE_SPACE
-
-_READABLE = rf"\A[{WHITE_SPACE}]*+([+-]?[0-9]{{1,9}}(?:\.[0-9]++)?)[{WHITE_SPACE}]*+\z"
+_NUMBER = r"[+-]?[0-9]{1,9}(?:\.[0-9]++)?"
+_BLANKS = r"\p{IsWhite_Space}*+"
 _EXACT = "decimal(37,18)"
 
 
 def _number_text(cell: Column) -> Column:
     """The cell's plain decimal number without outer blanks; null for 'NE', '1,200', '34%' and the like."""
-    return F.nullif(F.regexp_extract(cell, _READABLE, 1), F.lit(""))
+    padded = rf"\A{_BLANKS}({_NUMBER}){_BLANKS}\z"
+    return F.when(cell.rlike(rf"\A{_NUMBER}\z"), cell).when(cell.rlike(padded), F.regexp_extract(cell, padded, 1))
 
 
 def parse_number(cell: Column) -> Column:
@@ -32,7 +32,8 @@ def parse_count(cell: Column) -> Column:
 
 def parse_tenths(cell: Column) -> Column:
     """Read a text cell to one decimal, rounding half to even on the digits as typed."""
-    return F.bround(_number_text(cell).cast("decimal(38,28)"), 1).cast("double")
+    rounded = F.bround(_number_text(cell).cast("decimal(38,28)"), 1)
+    return F.when(cell.rlike(r"\A[0-9]\.[0-9]\z"), cell.cast("double")).otherwise(rounded.cast("double"))
 
 
 def finite(value: Column) -> Column:

@@ -7,31 +7,37 @@ from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \N{NEXT LINE}\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(ord("\N{EN QUAD}"), ord("\N{HAIR SPACE}") + 1)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
 
-def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin, Greek and Cyrillic letters, and the base letter of each."""
-    blocks = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
+def _accent_table(*blocks: range) -> tuple[str, str]:
+    """The precomposed letters among some code points, and the base letter of each."""
     letters = [chr(code) for block in blocks for code in block if chr(code).isalpha()]
     decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
     bases = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
     return "".join(bases), "".join(bases.values())
 
 
-_ACCENTED, _UNACCENTED = _accent_table()
+_WESTERN_ACCENTS = _accent_table(range(0x00C0, 0x0100))
+_LATIN_GREEK_CYRILLIC_ACCENTS = _accent_table(range(0x00C0, 0x0500), range(0x1E00, 0x2000))
 
 
 def trim_space(text: Column) -> Column:
     """Remove outer white space of any kind, including tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most texts start and end with visible ASCII.
+    return F.when(text.rlike(r"(?s)\A[!-~].*+(?<=[!-~])"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_accents(text: Column) -> Column:
     """Remove accents, whether they are part of a letter or follow it as combining marks."""
-    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"\p{M}+", "")
+    # The short table settles nearly every text, at a third of the cost.
+    quick = F.translate(text, *_WESTERN_ACCENTS)
+    thorough = F.regexp_replace(F.translate(text, *_LATIN_GREEK_CYRILLIC_ACCENTS), r"\p{M}+", "")
+    return F.when(F.length(quick) == F.octet_length(quick), quick).otherwise(thorough)
 
 
 def sentence_case(text: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from polltide.model.dirichlet import share_quantile, win_chances
 from polltide.model.inputs import RUN
-from polltide.model.tasks import ship_with_tasks, spread
+from polltide.model.tasks import ship_with_tasks
+from polltide.operators.partitioning import spread
 from polltide.settings import INTERVAL, N_DRAWS
 
 ship_with_tasks(__name__)

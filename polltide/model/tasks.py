@@ -1,20 +1,10 @@
-"""Helpers for the model's NumPy steps, which run inside Spark tasks on Arrow batches."""
+"""Support for the model's NumPy steps, which run inside Spark tasks on Arrow batches."""
 
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions.
-
-    Adaptive execution merges partitions by their bytes. The rows here are few but each is a lot of work,
-    so the number of partitions is fixed instead.
-    """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

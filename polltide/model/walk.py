@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polltide.model.inputs import RUN, ModelInput, daily_evidence, est_date
-from polltide.model.tasks import ship_with_tasks, spread
+from polltide.model.tasks import ship_with_tasks
 from polltide.operators.joins import join_lookup
+from polltide.operators.partitioning import spread
 from polltide.settings import CONCENTRATION
 
 ship_with_tasks(__name__)

@@ -35,6 +35,18 @@ def estimate_lines(estimate: DataFrame, key: str) -> DataFrame:
     return lines.withColumn("label", label).withColumn("label_wrapped", wrap_words(F.col("label"), LABEL_WIDTH))
 
 
+def layered(lines: DataFrame, points: DataFrame) -> DataFrame:
+    """The races' estimate lines and poll points as the two layers of one table."""
+    drawn = lines.selectExpr(
+        "race_id", "'estimate' AS layer", "est_date AS chart_date", "option", "colour", "pct", "pct_low", "pct_high",
+        "label_wrapped AS label",
+    )
+    polled = points.selectExpr(
+        "race_id", "'poll' AS layer", "point_date AS chart_date", "option", "colour", "pct", "poll_no"
+    )
+    return drawn.unionByName(polled, allowMissingColumns=True)
+
+
 def outlook_bands(estimate: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     """The outlook chart from the run date on: bands under short names, labelled on their first day."""
     ahead = estimate.where("est_date >= run_date")

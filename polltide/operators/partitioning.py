@@ -1,0 +1,12 @@
+"""Control over parallelism where a row's size says little about its cost."""
+
+from pyspark.sql import Column, DataFrame
+
+
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes. That starves steps in which few bytes mean much
+    work, such as a model run or a file to be opened, so here the number of partitions is fixed instead.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,6 +1,6 @@
 """The tables of a race's report: poll points, the formatted poll table, the result row and the headlines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ DETAIL_TEXTS = ["end_text", "n_text", "error_text", "survey_mode"]
 
 # The headings of an exported poll table's fixed columns.
 HEADINGS = {
+    "number_text": "N°",
     "house": "Casa Encuestadora",
     "lead_text": "Diferencia ventaja (puntos)",
     "end_text": "Fecha de término",
@@ -38,11 +39,11 @@ def option_colours(polls: DataFrame) -> DataFrame:
     return explode_answers(polls).select("race_id", "option", "colour").distinct()
 
 
-def with_ballot(polls: DataFrame, races: DataFrame) -> DataFrame:
-    """Give each poll its race's ``contenders``, ``zero_fill`` and ``ballot``, a map of options to colours."""
+def _ballots(polls: DataFrame, races: DataFrame) -> DataFrame:
+    """Per race with polls: its ``contenders``, ``zero_fill`` and ``ballot``, a map of its options to colours."""
     ballot = F.map_from_entries(F.collect_list(F.struct("option", "colour")))
     ballots = option_colours(polls).groupBy("race_id").agg(ballot.alias("ballot"))
-    return join_lookup(polls, ballots.join(races.select("race_id", "contenders", "zero_fill"), "race_id"), ["race_id"])
+    return ballots.join(races.select("race_id", "contenders", "zero_fill"), "race_id")
 
 
 def _point_pct(option: Column) -> Column:
@@ -54,7 +55,7 @@ def chart_points(polls: DataFrame, races: DataFrame) -> DataFrame:
     """One chart point for every poll and every option of its race."""
     polled = F.map_contains_key("answers", F.col("option"))
     return (
-        with_ballot(polls, races)
+        join_lookup(polls, _ballots(polls, races), ["race_id"])
         .select("*", F.explode("ballot").alias("option", "colour"))
         .select(
             *POLL,
@@ -87,9 +88,12 @@ def _share_texts(figure: Callable[[Column], Column], text: Callable[[Column], Co
 
 
 def _with_texts(listed: DataFrame, races: DataFrame) -> DataFrame:
-    return with_ballot(listed, races).withColumns(
+    return join_lookup(listed, _ballots(listed, races), ["race_id"]).withColumns(
         {
             **_share_texts(lambda option: exact(_point_pct(option)), tenths_text),
+            "share_texts": F.transform_values(
+                "ballot", lambda option, _: with_percent_sign(tenths_text(_point_pct(option)))
+            ),
             "end_text": short_date_text(F.col("end_date")),
             "n_text": thousands_text(F.col("n_resp")),
             "error_text": with_percent_sign(tenths_text(F.col("margin_error"))),
@@ -104,10 +108,15 @@ def poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
 
 def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
     """The listed polls with a column for each option of their race, as arrays of ``labels`` and ``cells``."""
-    options = F.map_keys("ballot")
+    return _widen(_with_texts(listed, races), ["house"])
+
+
+def _widen(rows: DataFrame, leading: Sequence[str], omitted: Sequence[str] = ()) -> DataFrame:
+    """Order the columns: the lead follows the two favourites, and unexpected options come last of all."""
+    options = F.filter(F.map_keys("ballot"), lambda option: ~option.isin(*omitted))
     favourites = F.array_intersect(F.slice("contenders", 1, 2), options)
     expected = F.array_intersect(F.concat("contenders", F.lit([UNDECIDED, OTHER])), options)
-    placed = _with_texts(listed, races).withColumns(
+    placed = rows.withColumns(
         {
             "favourites": favourites,
             "runners_up": F.array_except(expected, favourites),
@@ -117,7 +126,7 @@ def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
 
     def in_order(fixed: Callable[[str], Column], of_options: Callable[[str], Column]) -> Column:
         return F.concat(
-            F.array(fixed("house")),
+            F.array(*map(fixed, leading)),
             of_options("favourites"),
             F.array(fixed("lead_text")),
             of_options("runners_up"),
@@ -125,39 +134,54 @@ def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
             of_options("strays"),
         )
 
-    def shares(names: str) -> Column:
-        return F.transform(names, lambda option: with_percent_sign(tenths_text(_point_pct(option))))
-
     labels = in_order(lambda name: F.lit(HEADINGS[name]), F.col)
-    return placed.select("race_id", "row_no", labels.alias("labels"), in_order(F.col, shares).alias("cells"))
+    cells = in_order(F.col, lambda names: F.transform(names, lambda name: F.try_element_at("share_texts", name)))
+    return placed.select("race_id", "row_no", labels.alias("labels"), cells.alias("cells"))
+
+
+def _with_result_texts(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    figures = F.map_from_entries(F.collect_list(F.struct("option", whole_percent(F.col("mean")))))
+    estimates = means.groupBy("race_id", *keys).agg(figures.alias("figures"))
+    return join_lookup(estimates, races, ["race_id"]).withColumns(
+        {
+            **_share_texts(lambda option: F.try_element_at("figures", option), lambda figure: figure.cast("string")),
+            "share_texts": F.transform_values("figures", lambda _, figure: with_percent_sign(figure)),
+            "house": F.lit(RESULT_HOUSE),
+        }
+    )
 
 
-def result_rows(means: DataFrame, races: DataFrame, *keys: str) -> DataFrame:
+def result_rows(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each estimate's option means as one row of whole percentages; the lead is taken after rounding.
 
     An estimate is identified by ``race_id`` and any further ``keys``.
     """
-    figures = F.map_from_entries(F.collect_list(F.struct("option", whole_percent(F.col("mean")))))
-    estimates = means.groupBy("race_id", *keys).agg(figures.alias("figures"))
-    texts = _share_texts(lambda option: F.try_element_at("figures", option), lambda figure: figure.cast("string"))
-    return (
-        join_lookup(estimates, races.select("race_id", "contenders"), ["race_id"])
-        .withColumns({"house": F.lit(RESULT_HOUSE), **texts})
-        .select("race_id", *keys, "house", *SHARE_TEXTS)
-    )
+    rows = _with_result_texts(means, races.select("race_id", "contenders"), keys)
+    return rows.select("race_id", *keys, "house", *SHARE_TEXTS)
+
+
+def _annex(listed: DataFrame, means: DataFrame, races: DataFrame, race_columns: DataFrame) -> DataFrame:
+    polls = _with_texts(listed, races).withColumn("number_text", F.col("row_no").cast("string"))
+    last_rows = listed.groupBy("race_id").agg((F.count("*") + 1).alias("row_no")).join(race_columns, "race_id")
+    blanks = dict.fromkeys(["number_text", *DETAIL_TEXTS], F.lit(""))
+    return polls.unionByName(_with_result_texts(means, last_rows).withColumns(blanks), allowMissingColumns=True)
+
+
+def page_of(row_no: Column) -> Column:
+    """The annex page that a row falls on."""
+    return F.ceil(row_no / PAGE_ROWS).alias("page")
 
 
 def annex_pages(listed: DataFrame, means: DataFrame, races: DataFrame) -> DataFrame:
     """Each race's poll table followed by the unnumbered result row of its ``means``, cut into pages."""
-    polls = poll_table(listed, races).withColumns(
-        {"position": F.col("row_no"), "number_text": F.col("row_no").cast("string")}
-    )
-    last_places = listed.groupBy("race_id").agg((F.count("*") + 1).alias("position"))
-    blanks = dict.fromkeys(["number_text", *DETAIL_TEXTS], F.lit(""))
-    results = result_rows(means, races).join(last_places, "race_id").withColumns(blanks)
-    page = F.expr(f"(position - 1) div {PAGE_ROWS} + 1").alias("page")
-    stacked = polls.unionByName(results, allowMissingColumns=True)
-    return stacked.select("race_id", "position", page, "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
+    annex = _annex(listed, means, races, races.select("race_id", "contenders"))
+    places = F.col("row_no").alias("position"), page_of(F.col("row_no"))
+    return annex.select("race_id", *places, "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
+
+
+def wide_annex(listed: DataFrame, means: DataFrame, races: DataFrame, omitted: Sequence[str] = ()) -> DataFrame:
+    """The annex in the form of :func:`wide_poll_table`, without columns for the ``omitted`` options."""
+    return _widen(_annex(listed, means, races, _ballots(listed, races)), ["number_text", "house"], omitted)
 
 
 def poll_tallies(polls: DataFrame) -> DataFrame:

@@ -96,22 +96,18 @@ def report_tables(book: Workbook, as_of: date, election: bool) -> dict[str, Tabl
         "estimate": estimate,
         **_check_tables(polls, book.races, as_of),
     }
-    # What goes on the report's pages, each with the order of its rows.
+    annex = report.annex_pages(polls, today.where("est_date = horizon"), book.races)
+    main_chart = charts.layered(charts.estimate_lines(today, "race_id"), report.chart_points(polls, book.races))
     pages = {
-        "headlines": (report.headlines(polls, book.races, as_of), []),
-        "annex": (report.annex_pages(polls, today.where("est_date = horizon"), book.races), ["position"]),
-        "chart_estimate": (charts.estimate_lines(today, "race_id"), ["option", "est_date"]),
-        "chart_points": (report.chart_points(polls, book.races), ["option", "point_date"]),
+        "headlines": race_folders(report.headlines(polls, book.races, as_of), book.races),
+        "annex": race_folders(annex, book.races, "position"),
+        "chart_estimate": race_folders(main_chart, book.races, "poll_no"),
     }
     if election:
-        outlook = estimate.where(F.col("run") == forecast.ELECTION).withColumn("run_date", F.lit(as_of))
-        chances = records["election_win_table"] = forecast.election_chances(outlook, polls, book.races)
-        pages["chart_outlook"] = (charts.outlook_bands(outlook, book.rules, "race_id"), ["option", "est_date"])
-        pages["chart_win_probability"] = (charts.win_bars(chances, "race_id"), ["place"])
-    return {
-        **{name: race_folders(rows, book.races, order) for name, (rows, order) in pages.items()},
-        **{name: Table(rows, ["race_id"]) for name, rows in records.items()},
-    }
+        chances = forecast.election_chances(estimate.where(F.col("run") == forecast.ELECTION), polls, book.races)
+        records["election_win_table"] = chances
+        pages["chart_win_probability"] = race_folders(charts.win_bars(chances, "race_id"), book.races)
+    return {**{name: Table(rows, ["race_id"]) for name, rows in records.items()}, **pages}
 
 
 def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str, DataFrame]:

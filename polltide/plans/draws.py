@@ -59,7 +59,7 @@ def estimate_change_between_runs(spark: SparkSession, data_dir: str) -> DataFram
 def report_model_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each run's headline estimate as the result row of its report."""
     means = draws.node_means(*_read(spark, data_dir, "est_date = run_date"))
-    rows = result_rows(means, read_table(spark, data_dir, "races"), "run_id", "run_date")
+    rows = result_rows(means, read_table(spark, data_dir, "races"), ["run_id", "run_date"])
     return rows.select("run_id", "race_id", "run_date", "house", *SHARE_TEXTS)
 
 

@@ -5,14 +5,14 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.model import forecast, inputs
+from polltide.model import forecast, inputs, paths
 from polltide.model.inputs import ModelInput, model_input
 from polltide.model.posterior import ESTIMATE_COLUMNS, WIN_COLUMNS, by_option, draw_shares, summarise
 from polltide.model.walk import daily_states
 from polltide.operators.capture import assemble_base, base_polls
 from polltide.operators.polls import POLL, prepare_polls
 from polltide.operators.sheet import touched_races
-from polltide.settings import AS_OF, CONCENTRATION, N_DRAWS
+from polltide.settings import AS_OF, CONCENTRATION, N_DRAWS, N_PATHS
 from polltide.sources.capture import Capture
 from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store, Table, publish
@@ -154,6 +154,26 @@ def posterior_draws(
     return draw_shares(states.where("day = n_days"), n_draws, seed).select(*columns)
 
 
+def posterior_joint_paths(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n_paths: int = N_PATHS, seed: int = 0
+) -> DataFrame:
+    """Sample whole day-to-day share paths of every race from the exact model, with its concentration."""
+    return paths.sample_paths(_model_input(spark, data_dir, as_of), n_paths, seed).drop("horizon")
+
+
+def share_trends(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    n_days: int = 14,
+    n_paths: int = N_PATHS,
+    seed: int = 0,
+) -> DataFrame:
+    """Tell how far each option really moved in the last ``n_days``, which daily intervals alone can't."""
+    return paths.trends(paths.sample_paths(_model_input(spark, data_dir, as_of), n_paths, seed), n_days).drop("horizon")
+
+
 def changed_races_refresh(
     spark: SparkSession,
     data_dir: str,

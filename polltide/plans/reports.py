@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.functions.dates import utc_date
+from polltide.model import forecast
 from polltide.model.inputs import model_input
-from polltide.model.posterior import by_option
+from polltide.model.posterior import by_option, summarise
 from polltide.model.walk import daily_states
-from polltide.operators import report
+from polltide.operators import charts, report
 from polltide.operators.polls import prepare_polls
 from polltide.settings import AS_OF
 from polltide.sources.reports import ReportArchive, race_folders
@@ -31,9 +32,22 @@ def report_poll_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each race's poll table as a CSV file with a column per option, and return the files' cells."""
     book = Workbook.read(spark, data_dir)
-    tables = report.wide_poll_table(report.list_polls(prepare_polls(book)), book.races)
-    (folder,) = publish(spark, output_dir, poll_tables=WideCsvTable(tables)).folders("poll_tables")
-    return read_wide_csv(spark, folder)
+    return _export(spark, output_dir, report.wide_poll_table(report.list_polls(prepare_polls(book)), book.races))
+
+
+def report_wide_annex(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    omitted_options: Sequence[str] = (),
+) -> DataFrame:
+    """Publish each race's complete annex as a CSV file: numbered polls and the result row, for all options."""
+    book = Workbook.read(spark, data_dir)
+    listed = report.list_polls(prepare_polls(book))
+    cells = _export(spark, output_dir, report.wide_annex(listed, _means(listed, as_of), book.races, omitted_options))
+    return cells.select("race_id", report.page_of(F.col("row_no")), "row_no", "position", "label", "cell")
 
 
 def report_annex_pages(
@@ -42,8 +56,7 @@ def report_annex_pages(
     """Publish each race's polls and the model's result row, numbered and cut into pages."""
     book = Workbook.read(spark, data_dir)
     listed = report.list_polls(prepare_polls(book))
-    means = by_option(daily_states(model_input(listed, as_of), last_day_only=True))
-    annex = Table(report.annex_pages(listed, means, book.races), ["race_id", "position"])
+    annex = Table(report.annex_pages(listed, _means(listed, as_of), book.races), ["race_id", "position"])
     return publish(spark, output_dir, annex=annex).read("annex")
 
 
@@ -53,6 +66,22 @@ def report_kpis(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> D
     return report.headlines(prepare_polls(book), book.races, as_of)
 
 
+def chart_poll_of_polls(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Prepare each race's main chart in one table: the model's lines and bands, and the polls as points."""
+    book = Workbook.read(spark, data_dir)
+    polls = prepare_polls(book)
+    estimate = summarise(daily_states(model_input(polls, as_of))).withColumn("run_date", F.lit(as_of))
+    return charts.layered(charts.estimate_lines(estimate, "race_id"), report.chart_points(polls, book.races))
+
+
+def chart_election_outlook(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Prepare each race's outlook chart: the model's widening bands from the report date to election day."""
+    book = Workbook.read(spark, data_dir)
+    inputs = forecast.input_for_horizons(prepare_polls(book), forecast.race_horizons(book.races, election=True))
+    estimate = summarise(daily_states(inputs).where(F.col("est_date") >= as_of))
+    return charts.outlook_bands(estimate.withColumn("run_date", F.lit(as_of)), book.rules, "race_id")
+
+
 def report_folder_rerun(
     spark: SparkSession,
     data_dir: str,
@@ -68,10 +97,19 @@ def report_folder_rerun(
     archive = ReportArchive(spark, output_folder(spark, output_dir))
     for as_of in run_dates:
         table = _poll_table(book.rows_where(utc_date(F.col("entered_at")) <= as_of))
-        archive.on(as_of).replace_all({"poll_table": race_folders(table, book.races, ["row_no"])})
+        archive.on(as_of).replace_all({"poll_table": race_folders(table, book.races, "row_no")})
     reports = archive.read("poll_table").groupBy("as_of", "race_id", "sheet", "kind")
     return reports.agg(F.count("*").alias("n_rows"), F.count_distinct("house").alias("n_houses"))
 
 
 def _poll_table(book: Workbook) -> DataFrame:
     return report.poll_table(report.list_polls(prepare_polls(book)), book.races)
+
+
+def _means(polls: DataFrame, as_of: date) -> DataFrame:
+    return by_option(daily_states(model_input(polls, as_of), last_day_only=True))
+
+
+def _export(spark: SparkSession, output_dir: str | None, tables: DataFrame) -> DataFrame:
+    (folder,) = publish(spark, output_dir, csv=WideCsvTable(tables)).folders("csv")
+    return read_wide_csv(spark, folder)

@@ -19,4 +19,6 @@ CONCENTRATION = 5000
 # The quantiles that bound a 95% interval.
 INTERVAL = (0.025, 0.975)
 
+# Random draws per race and day, and whole paths per race; a path costs far more than a draw.
 N_DRAWS = 1000
+N_PATHS = 100

@@ -1,4 +1,4 @@
-"""The report archive: a folder for each report date, and in it a folder for each table, race and kind."""
+"""The report archive: a folder for each report date, and in it a folder for each table, kind and race."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -14,6 +14,7 @@ from polltide.sources.store import Store, Table
 
 _DATE_PREFIX = "as_of="
 _MAX_SLUG_LENGTH = 64
+_POLLS_PER_FILE = 100_000
 
 
 class ReportArchive:
@@ -46,11 +47,13 @@ class ReportArchive:
         return reduce(DataFrame.unionByName, parts)
 
 
-def race_folders(rows: DataFrame, races: DataFrame, sort_by: Sequence[str] = ()) -> Table:
-    """Lay a table out as ``race_id=…/kind_slug=…``, adding each race's ``sheet`` and ``kind``.
+def race_folders(rows: DataFrame, races: DataFrame, numbered_by: str | None = None) -> Table:
+    """Lay a table out as ``kind_slug=…/race_id=…``, adding each race's ``sheet`` and ``kind``.
 
     Only a plain slug goes into the path; the names themselves stay in the files, whatever they contain.
+    A table that grows with the polls names the column that numbers them, so a large race gets many files.
     """
     slug = F.substring(snake_case(F.col("kind")), 1, _MAX_SLUG_LENGTH).alias("kind_slug")
     named = join_lookup(rows, races.select("race_id", "sheet", "kind", slug), ["race_id"])
-    return Table(named, sort_by, folders=["race_id", "kind_slug"])
+    numbers = [numbered_by] if numbered_by else []
+    return Table(named, numbers, ["kind_slug", "race_id"], [f"{name} div {_POLLS_PER_FILE}" for name in numbers])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polltide.operators.joins import join_lookup
+from polltide.operators.partitioning import spread
 from polltide.sources.files import Folder
 from polltide.sources.scratch import output_folder
 
@@ -37,21 +38,22 @@ class Table:
     """Rows to publish, with their layout on disk.
 
     ``sort_by`` orders each file, so that Parquet statistics let a reader skip to one race or sheet without
-    there being a file for each. ``folders`` gives each combination of those columns a folder of its own.
+    there being a file for each. ``folders`` gives each combination of those columns a folder of its own,
+    which is written by one task for each value of the SQL expressions ``split_by``.
     If the written rows repeat a value of the ``unique`` columns, nothing is published.
     """
 
     rows: DataFrame
     sort_by: Sequence[str] = ()
     folders: Sequence[str] = ()
+    split_by: Sequence[str] = ()
     unique: Sequence[str] = ()
 
     def write(self, path: str) -> None:
         """Write the rows to a path that doesn't exist yet."""
         rows = self.rows
         if self.folders:
-            # One file for each small folder, while a large one is split over several tasks.
-            rows = rows.hint("rebalance", *self.folders)
+            rows = spread(rows, *self.folders, *map(F.expr, self.split_by))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.folders, *self.sort_by)
         rows.write.partitionBy(*self.folders).parquet(path)
@@ -63,8 +65,8 @@ class Table:
 
     def describe(self) -> dict:
         """What a commit records about the table, so that it reads back alike even when it is empty."""
-        schema = self.rows.schema.jsonValue()
-        return {"schema": schema, "sort_by": list(self.sort_by), "folders": list(self.folders)}
+        layout = {"sort_by": self.sort_by, "folders": self.folders, "split_by": self.split_by}
+        return {"schema": self.rows.schema.jsonValue(), "layout": layout}
 
 
 class Store:
@@ -136,10 +138,7 @@ class Store:
         return {"folder": folder, "tables": {name: table.describe() for name, table in tables.items()}}
 
     def _fold(self, state: dict) -> dict:
-        current = {
-            name: Table(self._read(state, name), layout["sort_by"], layout["folders"])
-            for name, layout in _layouts(state).items()
-        }
+        current = {name: Table(self._read(state, name), **layout) for name, layout in _layouts(state).items()}
         return self._write(state, current)
 
     def _read(self, state: dict, name: str) -> DataFrame:
@@ -172,4 +171,4 @@ def publish(spark: SparkSession, output_dir: str | None, **tables: Table) -> Sto
 
 def _layouts(state: dict) -> dict[str, dict]:
     described = (item for version in state["versions"] for item in version["tables"].items())
-    return {name: layout for name, layout in described if name != _REPLACED_KEYS}
+    return {name: table["layout"] for name, table in described if name != _REPLACED_KEYS}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.functions.csv_text import join_cells, split_cells, split_records, unquote
+from polltide.operators.partitioning import spread
 from polltide.sources.store import Table
 
 # A longer table continues in further parts, each with the header, so that no task holds a whole race.
@@ -14,7 +15,7 @@ PART_ROWS = 50_000
 
 @dataclass(frozen=True)
 class WideCsvTable(Table):
-    """Rows of ``race_id``, ``row_no``, ``labels`` and ``cells``, published as ``race_id=…/part=…/*.csv``."""
+    """Rows of ``race_id``, ``row_no``, ``labels`` and ``cells``, published as CSV under ``race_id=…/part=…``."""
 
     def write(self, path: str) -> None:
         """Write one file per race and part to a path that doesn't exist yet."""
@@ -26,9 +27,9 @@ class WideCsvTable(Table):
             "row_no",
             F.concat_ws("\n", header, join_cells(F.col("cells"))).alias("record"),
         )
-        files = records.repartition("race_id", "part").sortWithinPartitions("race_id", "part", "row_no")
-        # The records are finished text, so the writer's own quoting is switched off.
-        files.drop("row_no").write.partitionBy("race_id", "part").csv(path, quote="", lineSep="\n")
+        files = spread(records, "race_id", "part").sortWithinPartitions("race_id", "part", "row_no")
+        # Spark's CSV writer has one header for all files, so the finished records go out as text.
+        files.drop("row_no").write.partitionBy("race_id", "part").text(path, lineSep="\n")
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
