@@ -1,0 +1,13 @@
+"""Keeping a costly expression from being evaluated many times."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """Generator: ``value`` itself, as a column that later filters can't look through.
+
+    Spark moves a filter below a projection by pasting the projected expression into every place that names
+    it, whatever that costs. It does not move filters on a generator's output.
+    """
+    return F.explode(F.array(value))

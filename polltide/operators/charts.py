@@ -52,7 +52,8 @@ def outlook_bands(estimate: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     ahead = estimate.where("est_date >= run_date")
     short_name = F.coalesce("short_name", "option")
     label = F.concat(whole_percent(F.col("mean")).cast("string"), F.lit(" % "), short_name)
-    return join_lookup(ahead, first_rule_values(rules, "short_name"), ["race_id", "option"], "left").select(
+    short_names = first_rule_values(rules.where("new_text IS NOT NULL"), "short_name")
+    return join_lookup(ahead, short_names, ["race_id", "option"], "left").select(
         key, "est_date", "option", short_name.alias("short_name"), "colour", "mean", "q025", "q975",
         F.when(F.col("est_date") == F.col("run_date"), label).alias("label"),
     )
@@ -65,9 +66,9 @@ def contender_chances(wins: DataFrame, races: DataFrame, colours: DataFrame, key
     """
     listed = F.struct(F.col("option"), F.col("prob"))
     charts = wins.groupBy(*dict.fromkeys([key, "race_id"]), "horizon").agg(F.collect_list(listed).alias("wins"))
-    options = F.array_union(F.col("wins.option"), required_names())
+    options = F.coalesce(F.array_union("wins.option", required_names()), "wins.option")
     chances = (
-        join_lookup(charts, races.select("race_id", "contenders"), ["race_id"])
+        join_lookup(charts, races.select("race_id", "contenders"), ["race_id"], "left")
         .select(key, "horizon", F.map_from_entries("wins").alias("probs"), F.explode(options).alias("option"))
         .where(~F.col("option").isin(*CATCH_ALL))
         .withColumn("prob", F.coalesce(F.try_element_at("probs", "option"), F.lit(0.0)))

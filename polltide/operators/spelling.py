@@ -8,6 +8,7 @@ An equi-join on the pieces finds those candidates, and misses none.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.functions.binding import computed_once
 from polltide.functions.text import fold_name
 from polltide.operators.joins import join_lookup
 from polltide.operators.sheet import required_names
@@ -25,8 +26,8 @@ def known_names(races: DataFrame, rules: DataFrame) -> DataFrame:
 def suggest_aliases(spellings: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each harmonised spelling that isn't known, the nearest known name within ``max_distance`` edits."""
     unknown = join_lookup(spellings, known.withColumnRenamed("name", "renamed"), ["race_id", "renamed"], "anti")
-    probes = _probes(unknown.withColumn("folded", fold_name(F.col("raw_option"))), max_distance)
-    pieces = _pieces(known.withColumn("folded_name", fold_name(F.col("name"))), max_distance)
+    probes = _probes(unknown.withColumn("folded", computed_once(fold_name(F.col("raw_option")))), max_distance)
+    pieces = _pieces(known.withColumn("folded_name", computed_once(fold_name(F.col("name")))), max_distance)
     nearest = (
         probes.join(pieces, _PIECE_KEY)
         .withColumn("distance", F.levenshtein("folded", "folded_name"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.functions.binding import computed_once
 from polltide.functions.csv_text import split_cells, unquote
 from polltide.functions.text import snake_case, unique_names
 from polltide.operators.joins import join_lookup
@@ -53,7 +54,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select("*", F.posexplode(F.when(F.col("n_columns") > 0, F.split("body", r"\r?\n"))).alias("index", "line"))
         .where("index > 0 AND line != ''")
-        .withColumn("cells", split_cells(F.col("line")))
+        .withColumn("cells", computed_once(split_cells(F.col("line"))))
     )
     reason = F.when(F.col("cells").isNull(), "quoting").when(F.size("cells") != F.col("n_columns"), "cell_count")
     return lines.select(

@@ -9,6 +9,7 @@ from polltide.operators.audit import doubled_cells
 from polltide.operators.polls import POLL, prepare_polls, to_long
 from polltide.operators.sheet import select_race_rows, type_sheet
 from polltide.settings import AS_OF
+from polltide.sources.scratch import materialise
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import read_table
 from polltide.sources.workbook import Workbook
@@ -16,7 +17,7 @@ from polltide.sources.workbook import Workbook
 
 def poll_totals_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add up each poll's shares, and publish those that miss 100 as proposals for the deny list."""
-    totals = quality.poll_totals(_prepared(spark, data_dir))
+    totals = materialise(quality.poll_totals(_prepared(spark, data_dir)))
     publish(spark, output_dir, deny_proposals=Table(quality.deny_proposals(totals), POLL))
     return totals
 

@@ -10,8 +10,8 @@ WITH row_fates AS (
                     SELECT match_text FROM race_rules u WHERE u.race_id = r.race_id AND rule_kind = 'deny_poll')
                 THEN 'deny_poll'
                 WHEN if(kind = 'party', party, candidate) IS NULL THEN 'no_option'
-                WHEN if(kind = 'party', party, candidate) IN (
-                    SELECT match_text FROM race_rules u WHERE u.race_id = r.race_id AND rule_kind = 'deny_option')
+                WHEN if(kind = 'party', party, regexp_replace(candidate, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
+                IN (SELECT match_text FROM race_rules u WHERE u.race_id = r.race_id AND rule_kind = 'deny_option')
                 THEN 'deny_option' END AS fate,
            1 AS n_rows
     FROM races r JOIN poll_sheet s USING (sheet)

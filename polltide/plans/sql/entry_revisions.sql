@@ -4,9 +4,11 @@ WITH pairs AS (
     FROM (SELECT DISTINCT entry_id, form_id, entry_at FROM entry_parties)
     QUALIFY previous_entry_id IS NOT NULL
 ), newer AS (
-    SELECT p.*, party, pct AS new_pct, true AS in_new FROM pairs p JOIN entry_parties v ON v.entry_id = p.entry_id
+    SELECT p.*, party, pct AS new_pct, true AS in_new
+    FROM pairs p JOIN entry_parties v ON v.entry_id = p.entry_id
 ), older AS (
-    SELECT p.*, party, pct AS old_pct, true AS in_old FROM pairs p JOIN entry_parties v ON v.entry_id = previous_entry_id
+    SELECT p.*, party, pct AS old_pct, true AS in_old
+    FROM pairs p JOIN entry_parties v ON v.entry_id = previous_entry_id
 )
 SELECT entry_id, party, form_id, previous_entry_id,
        CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed' ELSE 'changed' END AS change,

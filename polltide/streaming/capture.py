@@ -68,7 +68,11 @@ def stream_entry_votes_join(
     )
     lane = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.lit(lanes))
     votes = stream_table(spark, data_dir, "result_votes", files_per_batch).select(
-        F.col("entry_id").alias("vote_entry_id"), F.col("created_at").alias("vote_at"), "party", "pct", lane.alias("vote_lane")
+        F.col("entry_id").alias("vote_entry_id"),
+        F.col("created_at").alias("vote_at"),
+        "party",
+        "pct",
+        lane.alias("vote_lane"),
     )
     if forget_after:
         entries, votes = entries.withWatermark("entry_at", forget_after), votes.withWatermark("vote_at", forget_after)
