@@ -3,7 +3,6 @@
 import argparse
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
@@ -11,25 +10,38 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from polltide import plans, streaming
 from polltide.session import build_session
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import SchemaError
 
 Job = Callable[..., DataFrame]
 
+JOB_MODULES = [
+    "polltide.plans.deliverables",
+    "polltide.plans.ingest",
+    "polltide.plans.cleaning",
+    "polltide.plans.quality",
+    "polltide.plans.estimates",
+    "polltide.plans.insights",
+    "polltide.plans.reports",
+    "polltide.plans.draws",
+    "polltide.plans.capture",
+    "polltide.plans.approval",
+    "polltide.streaming.sheet",
+    "polltide.streaming.capture",
+    "polltide.streaming.draws",
+]
+
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages that turns a session and an input folder into a DataFrame."""
-    found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and "data_dir" in signature.parameters and signature.return_annotation is DataFrame:
-                    found[name] = function
-    return dict(sorted(found.items()))
+    """Every public function of the job modules that returns a DataFrame, by name."""
+    return {
+        name: function
+        for module in JOB_MODULES
+        for name, function in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(function) and function.__module__ == module and not name.startswith("_")
+        if inspect.signature(function).return_annotation is DataFrame
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:

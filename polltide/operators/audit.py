@@ -16,13 +16,14 @@ from polltide.operators.polls import (
     with_poll_key,
 )
 from polltide.operators.sheet import (
+    IN_PERIOD,
+    ON_QUESTION,
     RACE_ROW_COLUMNS,
     pair_with_races,
     required_names,
     rule_texts,
     select_race_rows,
-    type_cells,
-    type_sheet,
+    type_pairs,
 )
 from polltide.sources.scratch import materialise
 from polltide.sources.workbook import Workbook
@@ -115,13 +116,13 @@ def doubled_cells(race_rows: DataFrame) -> DataFrame:
 
 def dropped_rows(book: Workbook, assessed: DataFrame) -> DataFrame:
     """Every row of a race's sheet that doesn't reach its prepared polls, with the first ``reason`` why."""
-    rows = pair_with_races(type_cells(book.sheet), book.races)
+    rows = type_pairs(pair_with_races(book.sheet, book.races))
     rows = flag_matches(rows, rule_texts(book.rules, "deny_poll", "poll_id"), "poll_denied")
     rows = flag_matches(rows, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
     row_fate = (
         F.when(F.col("poll_id").isNull(), "no_id")
-        .when(F.expr("on_question IS NOT TRUE"), "question")
-        .when(F.expr("in_period IS NOT TRUE"), "cutoff")
+        .when(F.expr(f"{ON_QUESTION} IS NOT TRUE"), "question")
+        .when(F.expr(f"{IN_PERIOD} IS NOT TRUE"), "cutoff")
         .when(F.col("poll_denied"), "deny_poll")
         .when(F.col("raw_option").isNull(), "no_option")
         .when(F.col("option_denied"), "deny_option")
@@ -145,7 +146,7 @@ def fate_counts(assessed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def rule_hits(book: Workbook) -> DataFrame:
     """For every rule, the number of its race's rows that it matches or, if it renames, changes."""
-    sheet_rows = pair_with_races(type_sheet(book.sheet), book.races).withColumn("n_rows", F.lit(1))
+    sheet_rows = pair_with_races(book.sheet.where("poll_id IS NOT NULL"), book.races).withColumn("n_rows", F.lit(1))
     spellings = materialise(harmonised_spellings(book))
     matched = (
         _matched_texts(sheet_rows, deny_poll="poll_id", deny_house="house", deny_option="raw_option")

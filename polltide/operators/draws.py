@@ -10,8 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.functions.binding import computed_once
 from polltide.functions.numbers import finite
 from polltide.operators.joins import join_lookup
+from polltide.operators.partitioning import spread
 from polltide.operators.polls import contender
 from polltide.operators.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.settings import INTERVAL
@@ -20,7 +22,7 @@ from polltide.sources.sampler import SamplerDump
 NODE = ["run_id", "position"]
 
 # The sampler labels the share of option k on a day 'x[day,k]', and prefixes every option name.
-NODE_LABEL = r"\Ax\[([1-9][0-9]{0,3}),([1-9][0-9]{0,3})\]\z"
+NODE_LABEL = r"\Ax\[[1-9][0-9]{0,3},[1-9][0-9]{0,3}\]\z"
 OPTION_PREFIX = "can_"
 
 # Up to this many nodes in all runs together are broadcast; at about 100 bytes each, that is 50 MB.
@@ -37,12 +39,13 @@ def decode_nodes(runs: DataFrame) -> DataFrame:
     Other labels are ignored. A label or an option name that repeats counts where it first appears.
     """
     options = F.transform("option_labels", lambda label: F.regexp_replace(label, rf"\A{OPTION_PREFIX}", ""))
-    day, option_no = (F.regexp_extract("label", NODE_LABEL, part).try_cast("int") for part in (1, 2))
+    numbers = F.when(F.col("label").rlike(NODE_LABEL), F.split(F.btrim("label", F.lit("x[]")), ","))
     return (
-        runs.withColumn("options", options)
-        .repartition("run_id")
+        spread(runs, "run_id")
+        .withColumn("options", computed_once(options))
         .select("*", F.posexplode("node_labels").alias("position", "label"))
-        .withColumns({"day": day, "slot": option_no - 1})
+        .withColumn("numbers", computed_once(numbers.cast("array<int>")))
+        .withColumns({"day": F.get("numbers", 0), "slot": F.get("numbers", 1) - 1})
         .withColumns({"option": F.get("options", "slot"), "colour": F.get("colours", "slot")})
         .where(F.array_position("options", F.col("option")) == F.col("slot") + 1)
         .groupBy("run_id", "race_id", "run_date", "horizon", "first_start", "day", "option", "colour")

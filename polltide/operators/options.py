@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polltide.operators.joins import join_lookup
-from polltide.operators.sheet import eligible_rows, required_names, select_race_rows
+from polltide.operators.sheet import (
+    of_allowed_poll,
+    pair_with_races,
+    required_names,
+    select_race_rows,
+    type_pairs,
+    with_allowed_option,
+)
 from polltide.settings import OTHER, UNDECIDED
 from polltide.sources.scratch import materialise
 from polltide.sources.workbook import Workbook
@@ -82,11 +89,13 @@ def harmonised_spellings(book: Workbook) -> DataFrame:
 
 
 def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
-    """Each race's rows with their harmonised names and their place among the contenders.
+    """Each race's typed rows with their harmonised names and their place among the contenders.
 
-    The rules run once per distinct spelling, not once per row. The resulting dictionary is written first,
-    so that its measured size decides between a broadcast and a shuffle of the rows.
+    Everything that depends on a row's names alone is worked out once per distinct combination of them, into
+    a dictionary that also carries the race's settings. One join then takes the rows to their races and
+    options. The dictionary is written first, so that its measured size decides whether it is broadcast.
     """
-    spellings = eligible_rows(book).select(*SPELLING).distinct()
+    names = ["sheet", "party", "candidate"]
+    spellings = with_allowed_option(pair_with_races(book.sheet.select(*names).distinct(), book.races), book.rules)
     dictionary = materialise(place_among_contenders(harmonise(spellings, book.rules), book.races))
-    return join_lookup(select_race_rows(book, verbatim), dictionary, SPELLING)
+    return type_pairs(of_allowed_poll(join_lookup(book.sheet, dictionary, names), book.rules), verbatim)

@@ -25,6 +25,10 @@ RACE_ROW_COLUMNS = [
     "survey_mode", "matchup", "raw_option", "pct", "entered_at",
 ]
 
+# Whether a row answers its race's question and starts in its period; null if it lacks the tested value.
+ON_QUESTION = "(race_question IS NULL OR question = race_question)"
+IN_PERIOD = "(cutoff IS NULL OR start_date > cutoff OR (cutoff_inclusive AND start_date = cutoff))"
+
 
 def type_cells(sheet: DataFrame, verbatim: bool = False) -> DataFrame:
     """Parse the numbers and tidy the names of every row; unreadable numbers become null.
@@ -57,27 +61,21 @@ def required_names() -> Column:
     return F.array_distinct(F.array_compact("contenders"))
 
 
-def pair_with_races(typed: DataFrame, races: DataFrame) -> DataFrame:
-    """Pair each typed row with the races of its sheet, and read it as each race would.
-
-    Adds the race's ``raw_option`` and ``pct`` cells, and whether the row is ``on_question`` and
-    ``in_period``; these two are null where the row lacks the tested value.
-    """
+def pair_with_races(sheet: DataFrame, races: DataFrame) -> DataFrame:
+    """Pair each sheet row with the races of its sheet, adding their settings and the ``raw_option`` each reads."""
     settings = races.select(
-        "race_id", "sheet", "kind", "cutoff", "cutoff_inclusive", "key_with_id",
+        "race_id", "sheet", "cutoff", "cutoff_inclusive", "key_with_id",
         F.col("question").alias("race_question"),
+        (F.col("kind") == PARTY_KIND).alias("by_party"),
     )
-    by_party = F.col("kind") == PARTY_KIND
-    return join_lookup(typed, settings, ["sheet"]).withColumns(
-        {
-            "raw_option": F.when(by_party, F.col("party")).otherwise(F.col("candidate")),
-            "pct": F.when(by_party, F.col("pct_party")).otherwise(F.col("pct_candidate")),
-            "on_question": F.expr("race_question IS NULL OR question = race_question"),
-            "in_period": F.expr(
-                "cutoff IS NULL OR start_date > cutoff OR (cutoff_inclusive AND start_date = cutoff)"
-            ),
-        }
-    )
+    raw_option = F.when(F.col("by_party"), F.col("party")).otherwise(trim_space(F.col("candidate")))
+    return join_lookup(sheet, settings, ["sheet"]).withColumn("raw_option", raw_option)
+
+
+def type_pairs(pairs: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Type rows that are paired with a race, adding the ``pct`` that the race reads."""
+    share = F.when(F.col("by_party"), F.col("pct_party")).otherwise(F.col("pct_candidate"))
+    return type_cells(pairs.withColumn("pct", parse_number(share)), verbatim)
 
 
 def rule_texts(rules: DataFrame, kind: str, column: str) -> DataFrame:
@@ -85,18 +83,23 @@ def rule_texts(rules: DataFrame, kind: str, column: str) -> DataFrame:
     return rules.where(F.col("rule_kind") == kind).select("race_id", F.col("match_text").alias(column))
 
 
-def eligible_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
-    """Each race's rows that answer its question, start in its period and name an option."""
-    paired = pair_with_races(type_sheet(book.sheet, verbatim), book.races)
-    return paired.where("on_question AND in_period AND raw_option IS NOT NULL")
+def with_allowed_option(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pairs that name an option which their race doesn't deny."""
+    denied = rule_texts(rules, "deny_option", "raw_option")
+    return join_lookup(pairs.where("raw_option IS NOT NULL"), denied, denied.columns, "left_anti")
+
+
+def of_allowed_poll(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pairs that answer their race's question, start in its period and have an id it doesn't deny."""
+    denied = rule_texts(rules, "deny_poll", "poll_id")
+    eligible = pairs.where(f"poll_id IS NOT NULL AND {ON_QUESTION} AND {IN_PERIOD}")
+    return join_lookup(eligible, denied, denied.columns, "left_anti")
 
 
-def select_race_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
-    """The eligible rows whose poll and option the race doesn't deny, with its ``key_with_id``."""
-    rows = eligible_rows(book, verbatim).select(*RACE_ROW_COLUMNS, "key_with_id")
-    for kind, column in (("deny_poll", "poll_id"), ("deny_option", "raw_option")):
-        rows = join_lookup(rows, rule_texts(book.rules, kind, column), ["race_id", column], "left_anti")
-    return rows
+def select_race_rows(book: Workbook) -> DataFrame:
+    """The typed rows that each race takes from its sheet, with the race's ``key_with_id``."""
+    pairs = with_allowed_option(of_allowed_poll(pair_with_races(book.sheet, book.races), book.rules), book.rules)
+    return type_pairs(pairs).select(*RACE_ROW_COLUMNS, "key_with_id")
 
 
 def touched_races(book: Workbook) -> DataFrame:

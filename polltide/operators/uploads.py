@@ -37,9 +37,8 @@ NATIONAL_SHEET, NATIONAL_DATA_COLUMNS = "Nacional", 17
 
 def clean_headers(uploads: DataFrame) -> DataFrame:
     """Every header cell of every upload, as typed and as a unique snake-case name."""
-    named = uploads.select("upload_id", _header().alias("header")).withColumn(
-        "names", unique_names(F.transform("header", snake_case))
-    )
+    named = _with_header(uploads).withColumn("names", F.transform("header", snake_case))
+    named = named.withColumn("names", unique_names(F.col("names")))
     return named.select("upload_id", F.posexplode(F.arrays_zip("header", "names"))).selectExpr(
         "upload_id", "pos + 1 AS position", "col.header AS raw_header", "col.names AS clean_name"
     )
@@ -113,11 +112,12 @@ def _resent(uploads: DataFrame) -> DataFrame:
     return join_lookup(files, firsts, ["sheet", "digest"]).selectExpr("upload_id", "upload_id > first_id AS resent")
 
 
-def _header() -> Column:
-    """The unquoted cells of an upload's first line; none if it is empty or wrongly quoted."""
+def _with_header(uploads: DataFrame) -> DataFrame:
+    """Add ``header``, the unquoted cells of the first line; it has none if that is empty or wrongly quoted."""
     first_line = F.regexp_extract("body", r"\A\x{FEFF}?+([^\n]*?)(?:\r?\n|\z)", 1)
-    cells = F.when(first_line != "", F.transform(split_cells(first_line), unquote))
-    return F.coalesce(cells, F.array().cast("array<string>"))
+    cells = F.when(F.col("first_line") != "", F.transform(split_cells(F.col("first_line")), unquote))
+    header = F.coalesce(cells, F.array().cast("array<string>"))
+    return uploads.withColumn("first_line", computed_once(first_line)).withColumn("header", header)
 
 
 def _with_layout(uploads: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def _with_layout(uploads: DataFrame) -> DataFrame:
     width = F.when(F.col("sheet") == NATIONAL_SHEET, NATIONAL_DATA_COLUMNS).otherwise(DATA_COLUMNS)
     meanings = F.map_from_arrays(F.lit(list(COLUMN_OF_HEADER)), F.lit(list(COLUMN_OF_HEADER.values())))
     columns = F.transform(F.slice("header", 1, width), lambda cell: F.try_element_at(meanings, snake_case(cell)))
-    return uploads.withColumn("header", _header()).withColumns({"n_columns": F.size("header"), "columns": columns})
+    headed = _with_header(uploads).withColumn("n_columns", F.size("header"))
+    return headed.withColumn("columns", computed_once(columns))
 
 
 def _cell(name: str) -> Column:

@@ -27,8 +27,8 @@ def polls_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def polls_clean_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare party polls with their texts as typed, skipping missing shares instead of voiding the option."""
-    book = Workbook.read(spark, data_dir)
-    return to_long(prepare_polls(book.with_races(book.races.where(F.col("kind") == PARTY_KIND)), verbatim=True))
+    book = Workbook.read(spark, data_dir).races_where(F.col("kind") == PARTY_KIND)
+    return to_long(prepare_polls(book, verbatim=True))
 
 
 def race_rows(spark: SparkSession, data_dir: str) -> DataFrame:

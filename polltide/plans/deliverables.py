@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.model import forecast
@@ -33,9 +33,10 @@ def all_races_daily_report(
     *,
     as_of: date = AS_OF,
     race_ids: Sequence[int] | None = None,
+    poll_store: str | None = None,
 ) -> DataFrame:
     """Publish the day's full report for every race, or the listed ones, and return a status line per race."""
-    book = Workbook.read(spark, data_dir).only_races(race_ids)
+    book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
     tables = report_tables(book, as_of, election=True)
     if race_ids is None:
@@ -52,9 +53,10 @@ def party_race_deliverable(
     *,
     as_of: date = AS_OF,
     race_ids: Sequence[int] | None = None,
+    poll_store: str | None = None,
 ) -> DataFrame:
     """Publish the reports of party races, which have no forecast, and return today's shares."""
-    book = _read_races(spark, data_dir, race_ids, F.col("kind") == PARTY_KIND)
+    book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids).races_where(F.col("kind") == PARTY_KIND)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
     store.replace(book.races, report_tables(book, as_of, election=False))
     asked = store.read("check_option_counts").selectExpr("race_id", "option", "n_rows AS n_asked")
@@ -69,9 +71,10 @@ def candidate_race_deliverable(
     *,
     as_of: date = AS_OF,
     race_ids: Sequence[int] | None = None,
+    poll_store: str | None = None,
 ) -> DataFrame:
     """Publish the reports of candidate races, and return today's shares with the chances on election day."""
-    book = _read_races(spark, data_dir, race_ids, F.col("kind") != PARTY_KIND)
+    book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids).races_where(F.col("kind") != PARTY_KIND)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
     store.replace(book.races, report_tables(book, as_of, election=True))
     chances = store.read("election_win_table").selectExpr("race_id", "option", "prob AS win_prob")
@@ -124,11 +127,6 @@ def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str,
     }
 
 
-def _read_races(spark: SparkSession, data_dir: str, race_ids: Sequence[int] | None, of_kind: Column) -> Workbook:
-    book = Workbook.read(spark, data_dir).only_races(race_ids)
-    return book.with_races(book.races.where(of_kind))
-
-
 def _published_tallies(store: Store) -> DataFrame:
     return report.poll_tallies(store.read("polls_clean").select(*POLL, "start_date", "end_date").distinct())
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.model import forecast, inputs, paths
-from polltide.model.inputs import ModelInput, model_input
+from polltide.model.inputs import model_input
 from polltide.model.posterior import ESTIMATE_COLUMNS, WIN_COLUMNS, by_option, draw_shares, summarise
 from polltide.model.walk import daily_states
 from polltide.operators.capture import assemble_base, base_polls
 from polltide.operators.polls import POLL, prepare_polls
 from polltide.operators.sheet import touched_races
+from polltide.plans.loading import load_model_input, load_polls
 from polltide.settings import AS_OF, CONCENTRATION, N_DRAWS, N_PATHS
 from polltide.sources.capture import Capture
 from polltide.sources.scratch import materialise, output_folder
@@ -49,18 +50,32 @@ def run_model(
 
 
 def vote_share_estimate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    concentration: int = CONCENTRATION,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Publish each option's vote share on every day of every race, with a 95% interval."""
-    store = run_model(spark, data_dir, output_dir, polls=_prepared(spark, data_dir), horizon=as_of)
+    polls = load_polls(spark, data_dir, clean_dir)
+    store = run_model(spark, data_dir, output_dir, polls=polls, horizon=as_of, concentration=concentration)
     return store.read("estimate").select(*ESTIMATE_COLUMNS)
 
 
 def win_probability(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    concentration: int = CONCENTRATION,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Publish each option's probability of being in first place on every day of every race."""
-    store = run_model(spark, data_dir, output_dir, polls=_prepared(spark, data_dir), horizon=as_of)
+    polls = load_polls(spark, data_dir, clean_dir)
+    store = run_model(spark, data_dir, output_dir, polls=polls, horizon=as_of, concentration=concentration)
     return store.read("estimate").select(*WIN_COLUMNS)
 
 
@@ -75,7 +90,7 @@ def model_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Place each poll on the model's day axis and fill in its sample size; publish the polls left out."""
-    polls = _prepared(spark, data_dir)
+    polls = load_polls(spark, data_dir)
     prepared = model_input(polls, as_of)
     publish(spark, output_dir, left_out=Table(inputs.polls_left_out(polls, prepared, as_of), POLL))
     return prepared.polls.selectExpr(*POLL, "first_start", "end_day", "field_days", "n", "n_imputed AS imputed")
@@ -83,14 +98,15 @@ def model_polls(
 
 def model_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Complete each poll's share vector: option means for gaps, a floor for zeros, then normalise."""
-    return inputs.poll_shares(_model_input(spark, data_dir, as_of)).select(*POLL, "option", "pct", "imputed", "share")
+    shares = inputs.poll_shares(load_model_input(spark, data_dir, as_of))
+    return shares.select(*POLL, "option", "pct", "imputed", "share")
 
 
 def model_poll_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the bundle that an outside sampler takes: each race's poll matrix, colours and starting shares."""
-    matrix = inputs.poll_matrix(_model_input(spark, data_dir, as_of))
+    matrix = inputs.poll_matrix(load_model_input(spark, data_dir, as_of))
     equal_shares = F.array_repeat(1 / F.size("options"), F.size("options")).alias("starting_shares")
     races = matrix.where("row_no = 1").select("race_id", "horizon", "n_days", "options", "colours", equal_shares)
     polls = Table(matrix.drop("horizon", "colours"), ["race_id", "row_no"])
@@ -99,17 +115,17 @@ def model_poll_matrix(
 
 def model_day_grid(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Lay out every modelled day of each race, and show how much fieldwork covers it."""
-    return inputs.day_coverage(_model_input(spark, data_dir, as_of)).drop("horizon")
+    return inputs.day_coverage(load_model_input(spark, data_dir, as_of)).drop("horizon")
 
 
 def effective_counts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Spread each poll's respondents over its field days, to get every option's daily evidence."""
-    return inputs.evidence_grid(_model_input(spark, data_dir, as_of)).select(*RACE_DAY, "option", "respondents")
+    return inputs.evidence_grid(load_model_input(spark, data_dir, as_of)).select(*RACE_DAY, "option", "respondents")
 
 
 def state_forward(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Track each option's share day by day from past evidence only."""
-    states = daily_states(_model_input(spark, data_dir, as_of))
+    states = daily_states(load_model_input(spark, data_dir, as_of))
     return by_option(states, "forward").select(*RACE_DAY, "option", "est_date", "weight", "mean")
 
 
@@ -147,7 +163,7 @@ def posterior_draws(
     all_days: bool = False,
 ) -> DataFrame:
     """Draw every race's vote shares for the report date; with ``all_days``, also publish every day's draws."""
-    states = daily_states(_model_input(spark, data_dir, as_of), last_day_only=not all_days)
+    states = daily_states(load_model_input(spark, data_dir, as_of), last_day_only=not all_days)
     columns = ["race_id", "sim", "option", "day", "colour", "theta"]
     if all_days:
         publish(spark, output_dir, draws=Table(draw_shares(states, n_draws, seed).select(*columns), RACE_DAY))
@@ -158,7 +174,7 @@ def posterior_joint_paths(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n_paths: int = N_PATHS, seed: int = 0
 ) -> DataFrame:
     """Sample whole day-to-day share paths of every race from the exact model, with its concentration."""
-    return paths.sample_paths(_model_input(spark, data_dir, as_of), n_paths, seed).drop("horizon")
+    return paths.sample_paths(load_model_input(spark, data_dir, as_of), n_paths, seed).drop("horizon")
 
 
 def share_trends(
@@ -171,7 +187,8 @@ def share_trends(
     seed: int = 0,
 ) -> DataFrame:
     """Tell how far each option really moved in the last ``n_days``, which daily intervals alone can't."""
-    return paths.trends(paths.sample_paths(_model_input(spark, data_dir, as_of), n_paths, seed), n_days).drop("horizon")
+    sampled = paths.sample_paths(load_model_input(spark, data_dir, as_of), n_paths, seed)
+    return paths.trends(sampled, n_days).drop("horizon")
 
 
 def changed_races_refresh(
@@ -205,14 +222,6 @@ def changed_races_refresh(
     )
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_polls(Workbook.read(spark, data_dir))
-
-
-def _model_input(spark: SparkSession, data_dir: str, as_of: date) -> ModelInput:
-    return model_input(_prepared(spark, data_dir), as_of)
-
-
 def _smoothed(book: Workbook, as_of: date) -> DataFrame:
     options = by_option(daily_states(model_input(prepare_polls(book), as_of)), backward=F.col("backward"))
     return options.select(*RACE_DAY, "option", "est_date", "backward", "weight", "mean", "sd")

@@ -6,11 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from polltide.model import evaluation, houses
-from polltide.model.inputs import ModelInput, model_input
 from polltide.model.walk import daily_states
 from polltide.operators.polls import prepare_polls
 from polltide.operators.sheet import type_sheet
 from polltide.operators.sheet_profile import candidate_premiums
+from polltide.plans.loading import load_model_input, load_polls
 from polltide.settings import AS_OF
 from polltide.sources.scratch import materialise
 from polltide.sources.store import Table, publish
@@ -24,17 +24,17 @@ def rolling_poll_average(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, window_days: int = 14
 ) -> DataFrame:
     """Give a plain size-weighted moving average of each race's polls, as a cross-check on the model."""
-    return evaluation.rolling_average(_model_input(spark, data_dir, as_of), window_days).drop("horizon")
+    return evaluation.rolling_average(load_model_input(spark, data_dir, as_of), window_days).drop("horizon")
 
 
 def poll_residuals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Compare every poll with the estimate for its field days, and flag outliers for the deny list."""
-    return evaluation.residuals(_model_input(spark, data_dir, as_of))
+    return evaluation.residuals(load_model_input(spark, data_dir, as_of))
 
 
 def lead_changes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Split each race's estimated history into spells with the same front-runner."""
-    return evaluation.leader_spells(daily_states(_model_input(spark, data_dir, as_of))).drop("horizon")
+    return evaluation.leader_spells(daily_states(load_model_input(spark, data_dir, as_of))).drop("horizon")
 
 
 def concentration_fit(
@@ -46,7 +46,7 @@ def concentration_fit(
     candidates: Sequence[int] = CANDIDATE_CONCENTRATIONS,
 ) -> DataFrame:
     """Learn how fast opinion moves in each race, and publish the concentration that predicts its polls best."""
-    scored = evaluation.score_concentrations(_model_input(spark, data_dir, as_of), candidates)
+    scored = evaluation.score_concentrations(load_model_input(spark, data_dir, as_of), candidates)
     scores = materialise(scored.selectExpr("race_id", "concentration AS alpha", "n_polls AS n_scored", "mse", "chosen"))
     publish(spark, output_dir, concentration=Table(scores.where("chosen").drop("chosen"), ["race_id"]))
     return scores
@@ -56,7 +56,7 @@ def estimate_backtest(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
     """Replay the model on the Mondays of past weeks, and score it against the polls of each week."""
     this_monday = as_of - timedelta(days=as_of.weekday())
     mondays = [this_monday - timedelta(weeks=back) for back in range(1, n_weeks + 1)]
-    return evaluation.replay(prepare_polls(Workbook.read(spark, data_dir)), mondays, test_days=7)
+    return evaluation.replay(load_polls(spark, data_dir), mondays, test_days=7)
 
 
 def house_effects(
@@ -78,7 +78,3 @@ def house_effects(
 def party_candidate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far candidates run ahead of their parties in polls that asked both questions."""
     return candidate_premiums(type_sheet(read_table(spark, data_dir, "poll_sheet")))
-
-
-def _model_input(spark: SparkSession, data_dir: str, as_of: date) -> ModelInput:
-    return model_input(prepare_polls(Workbook.read(spark, data_dir)), as_of)

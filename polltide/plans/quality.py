@@ -8,6 +8,7 @@ from polltide.operators import quality, sheet_profile
 from polltide.operators.audit import doubled_cells
 from polltide.operators.polls import POLL, prepare_polls, to_long
 from polltide.operators.sheet import select_race_rows, type_sheet
+from polltide.plans.loading import load_polls
 from polltide.settings import AS_OF
 from polltide.sources.scratch import materialise
 from polltide.sources.store import Table, publish
@@ -17,14 +18,14 @@ from polltide.sources.workbook import Workbook
 
 def poll_totals_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add up each poll's shares, and publish those that miss 100 as proposals for the deny list."""
-    totals = materialise(quality.poll_totals(_prepared(spark, data_dir)))
+    totals = materialise(quality.poll_totals(load_polls(spark, data_dir)))
     publish(spark, output_dir, deny_proposals=Table(quality.deny_proposals(totals), POLL))
     return totals
 
 
 def option_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many of a race's prepared polls carry each option, most frequent first."""
-    return quality.option_counts(_prepared(spark, data_dir))
+    return quality.option_counts(load_polls(spark, data_dir))
 
 
 def unmapped_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,32 +36,32 @@ def unmapped_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells of each race's prepared polls, column by column."""
-    return quality.missing_cells(to_long(_prepared(spark, data_dir)), "race_id")
+    return quality.missing_cells(to_long(load_polls(spark, data_dir)), "race_id")
 
 
 def future_dates_check(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find prepared polls whose fieldwork or publication is dated after the report date."""
-    return quality.future_dates(_prepared(spark, data_dir), as_of)
+    return quality.future_dates(load_polls(spark, data_dir), as_of)
 
 
 def field_days_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each race's polls by length of fieldwork, which brings mistyped dates to the top."""
-    return quality.longest_fieldwork(_prepared(spark, data_dir))
+    return quality.longest_fieldwork(load_polls(spark, data_dir))
 
 
 def field_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distribution of fieldwork lengths in each race."""
-    return quality.fieldwork_lengths(_prepared(spark, data_dir))
+    return quality.fieldwork_lengths(load_polls(spark, data_dir))
 
 
 def polls_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each race's polls per start date, to help choose a cutoff."""
-    return quality.start_date_counts(_prepared(spark, data_dir))
+    return quality.start_date_counts(load_polls(spark, data_dir))
 
 
 def mode_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each race's polls down by survey mode and quality."""
-    return quality.mode_counts(_prepared(spark, data_dir))
+    return quality.mode_counts(load_polls(spark, data_dir))
 
 
 def duplicate_poll_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +89,5 @@ def republished_poll_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_profile.republished_groups(_typed(spark, data_dir))
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_polls(Workbook.read(spark, data_dir))
-
-
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_sheet(read_table(spark, data_dir, "poll_sheet"))

@@ -11,6 +11,7 @@ touching it. Nothing is ever overwritten or deleted. One job at a time may write
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,7 @@ from polltide.sources.scratch import output_folder
 MAX_VERSIONS = 16
 _PARALLEL_WRITES = 6
 _REPLACED_KEYS = "replaced-keys"
+_VERSION_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,14 @@ class Store:
         versions = self._state()["versions"]
         return [f"{self.root}/{each['folder']}/{name}" for each in versions if name in each["tables"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced or abandoned writes, which a retention job may clear once no one reads them."""
+        state = self._state()
+        current = {version["folder"] for version in state["versions"]}
+        written = filter(None, map(_VERSION_FOLDER.fullmatch, Folder(self.spark, self.root).names()))
+        finished = [match[0] for match in written if int(match[1]) <= state["number"]]
+        return [f"{self.root}/{folder}" for folder in finished if folder not in current]
+
     def read(self, name: str) -> DataFrame:
         """The table as of the latest commit. Later commits don't change the returned frame."""
         return self._read(self._state(), name)

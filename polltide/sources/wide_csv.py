@@ -34,9 +34,11 @@ class WideCsvTable(Table):
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read such tables back as one ``cell`` per race, ``row_no`` and ``position``, under its ``label``."""
-    files = spark.read.schema("value string, race_id bigint, part bigint").text(path, wholetext=True)
+    # Declared as text, which is all that this source accepts when there is no folder to take them from.
+    files = spark.read.schema("value string, race_id string, part string").text(path, wholetext=True)
     rows = (
-        files.select("race_id", "part", split_records(F.col("value")).alias("records"))
+        files.withColumns({name: F.col(name).cast("bigint") for name in ("race_id", "part")})
+        .withColumn("records", split_records(F.col("value")))
         .withColumn("labels", split_cells(F.get("records", 0)))
         .select("race_id", "part", "labels", F.posexplode_outer("records").alias("index", "record"))
         .where("index > 0")

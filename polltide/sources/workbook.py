@@ -7,7 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.sources.tables import read_table
+from polltide.sources.store import Store
+from polltide.sources.tables import conform, read_table
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,16 @@ class Workbook:
     rules: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """Read the three tables, failing if one doesn't match its declared schema."""
-        return cls(*(read_table(spark, data_dir, table) for table in ("poll_sheet", "races", "race_rules")))
+    def read(cls, spark: SparkSession, data_dir: str, poll_store: str | None = None) -> Self:
+        """Read the three tables, failing if one doesn't match its declared schema.
+
+        With ``poll_store``, the sheet rows come from the store at that path, into which uploads are merged.
+        """
+        if poll_store:
+            sheet = conform(Store(spark, poll_store).read("poll_sheet"), "poll_sheet")
+        else:
+            sheet = read_table(spark, data_dir, "poll_sheet")
+        return cls(sheet, read_table(spark, data_dir, "races"), read_table(spark, data_dir, "race_rules"))
 
     def with_sheet(self, sheet: DataFrame) -> Self:
         """The same races and rules over other sheet rows."""
@@ -31,6 +39,10 @@ class Workbook:
         """The same rows and rules for other races."""
         return replace(self, races=races)
 
+    def races_where(self, condition: Column) -> Self:
+        """Only the races that meet a condition."""
+        return self.with_races(self.races.where(condition))
+
     def rows_where(self, condition: Column) -> Self:
         """Only the sheet rows that meet a condition."""
         return self.with_sheet(self.sheet.where(condition))

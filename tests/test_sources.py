@@ -91,6 +91,9 @@ def test_a_failed_write_exposes_none_of_its_tables(store, table):
     assert tuples_of(store.read("first")) == [(1, "old")]
     store.replace_all({"first": table((1, "new"))})
     assert (store.tables(), tuples_of(store.read("first"))) == (["first"], [(1, "new")])
+    (current,) = store.folders("first")
+    assert len(store.superseded_folders()) == 2
+    assert not current.startswith(tuple(store.superseded_folders()))
 
 
 def test_a_repeated_key_blocks_the_commit(store, table):
