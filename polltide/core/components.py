@@ -8,8 +8,8 @@ neighbours are only ever reduced to their minimum, so no task has to hold a comp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polltide.operators.joins import join_lookup
-from polltide.sources.scratch import materialise
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import materialise
 
 
 def connected_components(links: DataFrame, scope: str) -> DataFrame:

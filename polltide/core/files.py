@@ -20,6 +20,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith("."))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._system.exists(self._path_type(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._system.open(self._path_type(self._path, name))

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polltide.operators.joins import join_lookup
-from polltide.sources.scratch import materialise
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import materialise
 
 
 def number_rows(

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.model.inputs import FIELD_WINDOW, RUN, ModelInput, each_field_day, model_input, poll_shares
 from polltide.model.posterior import by_option
 from polltide.model.walk import daily_states
-from polltide.operators.joins import join_lookup
 from polltide.operators.polls import POLL, explode_answers
 from polltide.settings import CATCH_ALL
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.model.inputs import RUN, ModelInput, model_input
 from polltide.operators.charts import contender_chances
-from polltide.operators.joins import join_lookup
-from polltide.operators.report import option_colours
+from polltide.operators.points import option_colours
 
 TODAY, ELECTION = "today", "election"
 

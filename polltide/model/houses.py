@@ -9,9 +9,9 @@ two joins, and only a few sums per step leave the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polltide.operators.joins import join_lookup
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import materialise
 from polltide.operators.polls import contender, pct_of
-from polltide.sources.scratch import materialise
 
 
 def lead_cells(polls: DataFrame, races: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import flag_matches, join_lookup
+from polltide.core.numbering import number_rows
+from polltide.core.partitioning import spread
+from polltide.core.scratch import materialise
 from polltide.functions.numbers import exact, rounded_mean
-from polltide.operators.joins import flag_matches, join_lookup
-from polltide.operators.numbering import number_rows
 from polltide.operators.polls import POLL, pct_of
-from polltide.sources.scratch import materialise
 
 RUN = ["race_id", "horizon"]
 FIELD_WINDOW = ["end_day", "field_days"]
@@ -133,12 +134,15 @@ def daily_evidence(inputs: ModelInput) -> DataFrame:
     """The ``respondents`` that each run's options get on every day that a poll covers.
 
     Polls with the same field window are added up before the window is spread over its days. From there on,
-    a run's size depends on its calendar and ballot, no longer on how many polls it has.
+    a run's size depends on its calendar and ballot, no longer on how many polls it has, and it stays in one task.
     """
-    return (
+    windows = (
         poll_shares(inputs)
         .groupBy(*RUN, "n_days", *FIELD_WINDOW, "slot")
         .agg(F.sum(F.col("n") / F.col("field_days") * F.col("share")).alias("respondents"))
+    )
+    return (
+        spread(windows, *RUN)
         .select("*", each_field_day())
         .groupBy(*RUN, "n_days", "day", "slot")
         .agg(F.sum("respondents").alias("respondents"))

@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.model.inputs import RUN, ModelInput, daily_evidence, est_date
 from polltide.model.tasks import ship_with_tasks
-from polltide.operators.joins import join_lookup
-from polltide.operators.partitioning import spread
 from polltide.settings import CONCENTRATION
 
 ship_with_tasks(__name__)
@@ -32,7 +31,7 @@ def daily_states(
     ``forward`` holds the evidence up to and including the day, ``backward`` what later days add, and
     ``weights`` their sum. ``concentration`` may be a generator, to walk each run once per value.
     """
-    walks = spread(daily_evidence(inputs).withColumn("concentration", F.lit(concentration)), *_WALK_KEY)
+    walks = daily_evidence(inputs).withColumn("concentration", F.lit(concentration))
 
     def walk(cells: pa.Table) -> pa.Table:
         states = _walk_run(cells)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_as_of, join_lookup
+from polltide.core.numbering import number_rows
 from polltide.functions.labels import whole_text, with_percent_sign
 from polltide.functions.numbers import exact, finite
-from polltide.operators.joins import join_as_of, join_lookup
-from polltide.operators.numbering import number_rows
 from polltide.operators.polls import POLL, contender, pct_of
 
 # The leader that each column of the approval sheet rates.

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import flag_matches, join_lookup
+from polltide.core.scratch import materialise
 from polltide.functions.numbers import exact, strict_sum
-from polltide.operators.joins import flag_matches, join_lookup
 from polltide.operators.options import apply_rule, harmonised_rows, harmonised_spellings, renaming_chains
 from polltide.operators.polls import (
     KEPT,
@@ -25,7 +26,6 @@ from polltide.operators.sheet import (
     select_race_rows,
     type_pairs,
 )
-from polltide.sources.scratch import materialise
 from polltide.sources.workbook import Workbook
 
 

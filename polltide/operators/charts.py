@@ -7,10 +7,10 @@ and option, with ``run_date``, ``colour``, ``mean``, ``q025`` and ``q975``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.functions.labels import tenths_text, with_percent_sign
 from polltide.functions.numbers import whole_percent
 from polltide.functions.text import wrap_words
-from polltide.operators.joins import join_lookup
 from polltide.operators.options import first_rule_values
 from polltide.operators.sheet import required_names
 from polltide.settings import CATCH_ALL

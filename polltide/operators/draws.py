@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polltide.functions.binding import computed_once
+from polltide.core.binding import computed_once
+from polltide.core.joins import join_lookup
+from polltide.core.partitioning import spread
+from polltide.core.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.functions.numbers import finite
-from polltide.operators.joins import join_lookup
-from polltide.operators.partitioning import spread
 from polltide.operators.polls import contender
-from polltide.operators.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.settings import INTERVAL
 from polltide.sources.sampler import SamplerDump
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.operators.joins import join_lookup
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import materialise
 from polltide.operators.sheet import (
     of_allowed_poll,
     pair_with_races,
@@ -13,7 +14,6 @@ from polltide.operators.sheet import (
     with_allowed_option,
 )
 from polltide.settings import OTHER, UNDECIDED
-from polltide.sources.scratch import materialise
 from polltide.sources.workbook import Workbook
 
 SPELLING = ["race_id", "raw_option"]

@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import flag_matches
+from polltide.core.numbering import number_rows
+from polltide.core.scratch import materialise
 from polltide.functions.dates import repaired_start
 from polltide.functions.numbers import exact
-from polltide.operators.joins import flag_matches
-from polltide.operators.numbering import number_rows
 from polltide.operators.options import harmonised_rows
 from polltide.operators.sheet import QUALITY, rule_texts
 from polltide.sources.workbook import Workbook
@@ -134,6 +135,11 @@ def prepare_polls(book: Workbook, verbatim: bool = False) -> DataFrame:
     return kept_polls(assess_polls(book, verbatim))
 
 
+def stored_polls(book: Workbook) -> DataFrame:
+    """The prepared polls as a working table, for steps that read them more than once, as the model does."""
+    return materialise(prepare_polls(book))
+
+
 def explode_answers(polls: DataFrame) -> DataFrame:
     """One row per poll and option, with ``option``, ``pct`` and ``colour`` in place of ``answers``."""
     answered = polls.select("*", F.explode("answers").alias("option", "answer"))

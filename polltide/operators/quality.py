@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
+from polltide.core.numbering import number_rows
 from polltide.functions.numbers import exact, total_status
-from polltide.operators.joins import join_lookup
-from polltide.operators.numbering import number_rows
 from polltide.operators.polls import POLL, explode_answers
 from polltide.operators.sheet import required_names
 from polltide.settings import CATCH_ALL

@@ -1,4 +1,8 @@
-"""The tables of a race's report: poll points, the formatted poll table, the result row and the headlines."""
+"""The tables of a race's report: the formatted polls, the model's result row, the annex and the headlines.
+
+Races have different options, so the tables come in two forms. The *common* form has five share columns that
+mean the same in every race. The *wide* form has a column per option, as arrays of ``labels`` and ``cells``.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -6,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
+from polltide.core.numbering import number_rows
 from polltide.functions.dates import cover_date_text, long_date_text, short_date_text
 from polltide.functions.labels import tenths_text, thousands_text, with_percent_sign
 from polltide.functions.numbers import exact, whole_percent
-from polltide.operators.joins import join_lookup
-from polltide.operators.numbering import number_rows
-from polltide.operators.polls import POLL, contender, explode_answers, pct_of
+from polltide.operators.points import point_pct, race_ballots, with_ballot
+from polltide.operators.polls import POLL, contender
 from polltide.settings import OTHER, UNDECIDED
 
 PAGE_ROWS = 10
@@ -22,7 +27,7 @@ RESULT_HOUSE = "RESULTADO"
 SHARE_TEXTS = ["first_share", "second_share", "lead_text", "third_share", "undecided_share", "other_share"]
 DETAIL_TEXTS = ["end_text", "n_text", "error_text", "survey_mode"]
 
-# The headings of an exported poll table's fixed columns.
+# The headings of the wide form's fixed columns.
 HEADINGS = {
     "number_text": "N°",
     "house": "Casa Encuestadora",
@@ -34,66 +39,94 @@ HEADINGS = {
 }
 
 
-def option_colours(polls: DataFrame) -> DataFrame:
-    """Every option that a race's polls have, with its colour."""
-    return explode_answers(polls).select("race_id", "option", "colour").distinct()
+def list_polls(polls: DataFrame) -> DataFrame:
+    """Add ``row_no``, a poll's place in its race's table, which runs from the oldest to the newest."""
+    return number_rows(polls, ["race_id"], ["end_date", "poll_no"], "row_no")
 
 
-def _ballots(polls: DataFrame, races: DataFrame) -> DataFrame:
-    """Per race with polls: its ``contenders``, ``zero_fill`` and ``ballot``, a map of its options to colours."""
-    ballot = F.map_from_entries(F.collect_list(F.struct("option", "colour")))
-    ballots = option_colours(polls).groupBy("race_id").agg(ballot.alias("ballot"))
-    return ballots.join(races.select("race_id", "contenders", "zero_fill"), "race_id")
+def poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
+    """The listed polls as formatted rows, in the common form."""
+    return _poll_texts(listed, races).select(*POLL, "row_no", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
 
 
-def _point_pct(option: Column) -> Column:
-    """A poll's share of one of its race's options, where a gap is 0 if the race fills gaps."""
-    return F.coalesce(pct_of(option), F.when(F.col("zero_fill") & F.map_contains_key("ballot", option), 0.0))
+def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
+    """The listed polls as formatted rows, in the wide form."""
+    return _widen(_poll_texts(listed, races), ["house"])
 
 
-def chart_points(polls: DataFrame, races: DataFrame) -> DataFrame:
-    """One chart point for every poll and every option of its race."""
-    polled = F.map_contains_key("answers", F.col("option"))
-    return (
-        join_lookup(polls, _ballots(polls, races), ["race_id"])
-        .select("*", F.explode("ballot").alias("option", "colour"))
-        .select(
-            *POLL,
-            "option",
-            F.col("end_date").alias("point_date"),
-            polled.alias("polled"),
-            _point_pct(F.col("option")).alias("pct"),
-            F.when(polled | F.col("zero_fill"), F.col("colour")).alias("colour"),
-            "quality",
-        )
+def result_rows(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each estimate's option means as one row of whole percentages; the lead is taken after rounding.
+
+    An estimate is identified by ``race_id`` and any further ``keys``.
+    """
+    rows = _result_texts(means, races.select("race_id", "contenders"), keys)
+    return rows.select("race_id", *keys, "house", *SHARE_TEXTS)
+
+
+def annex_pages(listed: DataFrame, means: DataFrame, races: DataFrame) -> DataFrame:
+    """Each race's poll table followed by the unnumbered result row of its ``means``, cut into pages."""
+    annex = _stack(listed, races, _result_texts(means, races.select("race_id", "contenders")))
+    places = F.col("row_no").alias("position"), page_of(F.col("row_no"))
+    return annex.select("race_id", *places, "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
+
+
+def wide_annex(listed: DataFrame, means: DataFrame, races: DataFrame, omitted: Sequence[str] = ()) -> DataFrame:
+    """The annex in the wide form, without columns for the ``omitted`` options."""
+    annex = _stack(listed, races, _result_texts(means, race_ballots(listed, races)))
+    return _widen(annex, ["number_text", "house"], omitted)
+
+
+def page_of(row_no: Column) -> Column:
+    """The annex page that a row falls on."""
+    return F.ceil(row_no / PAGE_ROWS).alias("page")
+
+
+def poll_tallies(polls: DataFrame) -> DataFrame:
+    """Per race with polls: how many there are, the first start of fieldwork and the last end."""
+    return polls.groupBy("race_id").agg(
+        F.count("*").alias("n_polls"),
+        F.min("start_date").alias("first_start"),
+        F.max("end_date").alias("last_poll"),
     )
 
 
-def list_polls(polls: DataFrame) -> DataFrame:
-    """Add ``row_no``, a poll's place in its race's table, which runs from the oldest to the newest."""
-    return number_rows(polls, ["race_id"], ["end_date", "poll_no"], "row_no")
+def headlines(polls: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
+    """For every race, the figures and Spanish date lines of its report's cover and headings."""
+    return races.join(poll_tallies(polls), "race_id", "left").select(
+        "race_id",
+        F.coalesce("n_polls", F.lit(0)).alias("n_polls"),
+        "first_start",
+        "last_poll",
+        long_date_text(F.col("last_poll")).alias("last_poll_text"),
+        cover_date_text(F.lit(as_of)).alias("cover_date"),
+        F.concat_ws(" ", F.lit("ENCUESTAS"), F.upper("sheet"), F.year("election_date")).alias("title"),
+    )
+
 
+def _share_texts(
+    options: str, figure: Callable[[Column], Column], text: Callable[[Column], Column]
+) -> dict[str, Column]:
+    """The common form's share columns, the lead, and ``share_texts`` for every key of the map ``options``."""
 
-def _share_texts(figure: Callable[[Column], Column], text: Callable[[Column], Column]) -> dict[str, Column]:
-    """The five share columns and the lead, given each option's ``figure`` and how a figure reads."""
-    options = {
-        "first_share": contender(1),
-        "second_share": contender(2),
-        "third_share": contender(3),
-        "undecided_share": F.lit(UNDECIDED),
-        "other_share": F.lit(OTHER),
+    def shown(option: Column) -> Column:
+        return with_percent_sign(text(figure(option)))
+
+    return {
+        "first_share": shown(contender(1)),
+        "second_share": shown(contender(2)),
+        "third_share": shown(contender(3)),
+        "undecided_share": shown(F.lit(UNDECIDED)),
+        "other_share": shown(F.lit(OTHER)),
+        "lead_text": text(figure(contender(1)) - figure(contender(2))),
+        "share_texts": F.transform_values(options, lambda option, _: shown(option)),
     }
-    shares = {name: with_percent_sign(text(figure(option))) for name, option in options.items()}
-    return {**shares, "lead_text": text(figure(contender(1)) - figure(contender(2)))}
 
 
-def _with_texts(listed: DataFrame, races: DataFrame) -> DataFrame:
-    return join_lookup(listed, _ballots(listed, races), ["race_id"]).withColumns(
+def _poll_texts(listed: DataFrame, races: DataFrame) -> DataFrame:
+    return with_ballot(listed, races).withColumns(
         {
-            **_share_texts(lambda option: exact(_point_pct(option)), tenths_text),
-            "share_texts": F.transform_values(
-                "ballot", lambda option, _: with_percent_sign(tenths_text(_point_pct(option)))
-            ),
+            **_share_texts("ballot", lambda option: exact(point_pct(option)), tenths_text),
+            "number_text": F.col("row_no").cast("string"),
             "end_text": short_date_text(F.col("end_date")),
             "n_text": thousands_text(F.col("n_resp")),
             "error_text": with_percent_sign(tenths_text(F.col("margin_error"))),
@@ -101,19 +134,27 @@ def _with_texts(listed: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
-    """The listed polls as formatted rows, in columns that all races share."""
-    return _with_texts(listed, races).select(*POLL, "row_no", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
+def _result_texts(means: DataFrame, race_columns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    figures = F.map_from_entries(F.collect_list(F.struct("option", whole_percent(F.col("mean")))))
+    estimates = means.groupBy("race_id", *keys).agg(figures.alias("figures"))
+    return join_lookup(estimates, race_columns, ["race_id"]).withColumns(
+        {
+            **_share_texts("figures", lambda option: F.try_element_at("figures", option), lambda n: n.cast("string")),
+            **dict.fromkeys(["number_text", *DETAIL_TEXTS], F.lit("")),
+            "house": F.lit(RESULT_HOUSE),
+        }
+    )
 
 
-def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
-    """The listed polls with a column for each option of their race, as arrays of ``labels`` and ``cells``."""
-    return _widen(_with_texts(listed, races), ["house"])
+def _stack(listed: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
+    """The polls' rows, and after each race's last one its result row."""
+    next_rows = listed.groupBy("race_id").agg((F.count("*") + 1).alias("row_no"))
+    return _poll_texts(listed, races).unionByName(results.join(next_rows, "race_id"), allowMissingColumns=True)
 
 
 def _widen(rows: DataFrame, leading: Sequence[str], omitted: Sequence[str] = ()) -> DataFrame:
     """Order the columns: the lead follows the two favourites, and unexpected options come last of all."""
-    options = F.filter(F.map_keys("ballot"), lambda option: ~option.isin(*omitted))
+    options = F.array_except(F.map_keys("ballot"), F.lit(list(omitted)).cast("array<string>"))
     favourites = F.array_intersect(F.slice("contenders", 1, 2), options)
     expected = F.array_intersect(F.concat("contenders", F.lit([UNDECIDED, OTHER])), options)
     placed = rows.withColumns(
@@ -137,70 +178,3 @@ def _widen(rows: DataFrame, leading: Sequence[str], omitted: Sequence[str] = ())
     labels = in_order(lambda name: F.lit(HEADINGS[name]), F.col)
     cells = in_order(F.col, lambda names: F.transform(names, lambda name: F.try_element_at("share_texts", name)))
     return placed.select("race_id", "row_no", labels.alias("labels"), cells.alias("cells"))
-
-
-def _with_result_texts(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    figures = F.map_from_entries(F.collect_list(F.struct("option", whole_percent(F.col("mean")))))
-    estimates = means.groupBy("race_id", *keys).agg(figures.alias("figures"))
-    return join_lookup(estimates, races, ["race_id"]).withColumns(
-        {
-            **_share_texts(lambda option: F.try_element_at("figures", option), lambda figure: figure.cast("string")),
-            "share_texts": F.transform_values("figures", lambda _, figure: with_percent_sign(figure)),
-            "house": F.lit(RESULT_HOUSE),
-        }
-    )
-
-
-def result_rows(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each estimate's option means as one row of whole percentages; the lead is taken after rounding.
-
-    An estimate is identified by ``race_id`` and any further ``keys``.
-    """
-    rows = _with_result_texts(means, races.select("race_id", "contenders"), keys)
-    return rows.select("race_id", *keys, "house", *SHARE_TEXTS)
-
-
-def _annex(listed: DataFrame, means: DataFrame, races: DataFrame, race_columns: DataFrame) -> DataFrame:
-    polls = _with_texts(listed, races).withColumn("number_text", F.col("row_no").cast("string"))
-    last_rows = listed.groupBy("race_id").agg((F.count("*") + 1).alias("row_no")).join(race_columns, "race_id")
-    blanks = dict.fromkeys(["number_text", *DETAIL_TEXTS], F.lit(""))
-    return polls.unionByName(_with_result_texts(means, last_rows).withColumns(blanks), allowMissingColumns=True)
-
-
-def page_of(row_no: Column) -> Column:
-    """The annex page that a row falls on."""
-    return F.ceil(row_no / PAGE_ROWS).alias("page")
-
-
-def annex_pages(listed: DataFrame, means: DataFrame, races: DataFrame) -> DataFrame:
-    """Each race's poll table followed by the unnumbered result row of its ``means``, cut into pages."""
-    annex = _annex(listed, means, races, races.select("race_id", "contenders"))
-    places = F.col("row_no").alias("position"), page_of(F.col("row_no"))
-    return annex.select("race_id", *places, "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
-
-
-def wide_annex(listed: DataFrame, means: DataFrame, races: DataFrame, omitted: Sequence[str] = ()) -> DataFrame:
-    """The annex in the form of :func:`wide_poll_table`, without columns for the ``omitted`` options."""
-    return _widen(_annex(listed, means, races, _ballots(listed, races)), ["number_text", "house"], omitted)
-
-
-def poll_tallies(polls: DataFrame) -> DataFrame:
-    """Per race with polls: how many there are, the first start of fieldwork and the last end."""
-    return polls.groupBy("race_id").agg(
-        F.count("*").alias("n_polls"),
-        F.min("start_date").alias("first_start"),
-        F.max("end_date").alias("last_poll"),
-    )
-
-
-def headlines(polls: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
-    """For every race, the figures and Spanish date lines of its report's cover and headings."""
-    return races.join(poll_tallies(polls), "race_id", "left").select(
-        "race_id",
-        F.coalesce("n_polls", F.lit(0)).alias("n_polls"),
-        "first_start",
-        "last_poll",
-        long_date_text(F.col("last_poll")).alias("last_poll_text"),
-        cover_date_text(F.lit(as_of)).alias("cover_date"),
-        F.concat_ws(" ", F.lit("ENCUESTAS"), F.upper("sheet"), F.year("election_date")).alias("title"),
-    )

@@ -6,9 +6,9 @@ Every step here is a projection, a filter or a join with a standing table, so al
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.functions.numbers import parse_count, parse_number, parse_tenths
 from polltide.functions.text import sentence_case, strip_accents, trim_space
-from polltide.operators.joins import join_lookup
 from polltide.settings import PARTY_KIND
 from polltide.sources.workbook import Workbook
 

@@ -1,13 +1,15 @@
 """Questions that the sheets answer on their own, before any race's settings apply."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.core.components import connected_components
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import materialise
 from polltide.functions.numbers import parse_number
-from polltide.operators.components import connected_components
-from polltide.operators.joins import join_lookup
 
 NUMERIC_COLUMNS = ["n_resp", "margin_error", "pct_party", "pct_candidate"]
+_FIELDWORK = ["house", "start_date", "end_date"]
 
 # What is typed into a numeric cell when the house didn't state the figure.
 NOT_STATED = "NE"
@@ -18,8 +20,7 @@ _SKETCH_BITS = 14
 
 def id_inventory(typed: DataFrame) -> DataFrame:
     """Each sheet's poll ids, with the questions and distinct fieldworks entered under them."""
-    fieldwork = F.struct("house", "start_date", "end_date")
-    uses = typed.groupBy("sheet", "poll_id", "question", fieldwork.alias("fieldwork")).agg(
+    uses = typed.groupBy("sheet", "poll_id", "question", F.struct(*_FIELDWORK).alias("fieldwork")).agg(
         F.count("*").alias("n_rows"), F.min("entered_at").alias("first"), F.max("entered_at").alias("last")
     )
     return uses.groupBy("sheet", "poll_id").agg(
@@ -68,15 +69,18 @@ def monthly_coverage(typed: DataFrame) -> DataFrame:
 
 
 def candidate_premiums(typed: DataFrame) -> DataFrame:
-    """How far each candidate runs ahead of their party, over the surveys that asked about both."""
-    survey_party = ["sheet", "poll_id", "party"]
-    rows = typed.where("party IS NOT NULL").withColumn("party", F.replace("party", F.lit("_"), F.lit("-")))
-    parties = rows.groupBy(*survey_party).agg(F.avg("pct_party").alias("party_pct")).dropna()
-    candidates = (
-        rows.groupBy(*survey_party, "candidate").agg(F.avg("pct_candidate").alias("candidate_pct")).dropna()
-    )
+    """How far each candidate runs ahead of their party, over the polls that asked about both."""
+    same_party = Window.partitionBy("sheet", "poll_id", "party")
     return (
-        join_lookup(candidates, parties, survey_party)
+        typed.where("party IS NOT NULL")
+        .groupBy("sheet", "poll_id", F.replace("party", F.lit("_"), F.lit("-")).alias("party"), "candidate")
+        .agg(
+            F.avg("pct_candidate").alias("candidate_pct"),
+            F.sum("pct_party").alias("party_sum"),
+            F.count("pct_party").alias("party_rows"),
+        )
+        .withColumn("party_pct", F.try_divide(*(F.sum(name).over(same_party) for name in ("party_sum", "party_rows"))))
+        .dropna(subset=["candidate", "candidate_pct", "party_pct"])
         .groupBy("sheet", "party", "candidate")
         .agg(
             F.count("*").alias("n_surveys"),
@@ -90,25 +94,21 @@ def candidate_premiums(typed: DataFrame) -> DataFrame:
 def republished_groups(typed: DataFrame) -> DataFrame:
     """Group each sheet's poll ids that share a source address or a fieldwork, directly or through others.
 
-    ``typed`` must include ``source_url``. Ids that share a trait are linked to the first of them rather than
-    to each other, so there are never more links than traits.
+    Ids that share a trait are linked to the first of them, not to each other, so links never outnumber traits.
     """
     address = F.when(F.col("source_url") != "", F.to_json(F.struct("source_url")))
     fieldwork = F.when(
         F.expr("house IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL AND n_resp IS NOT NULL"),
-        F.to_json(F.struct("house", "start_date", "end_date", "n_resp")),
-    )
-    traits = (
-        typed.select("sheet", "poll_id", "source_url", "house", "start_date", "end_date", "n_resp")
-        .distinct()
-        .select("sheet", "poll_id", F.explode(F.array_compact(F.array(address, fieldwork))).alias("trait"))
+        F.to_json(F.struct(*_FIELDWORK, "n_resp")),
     )
+    polls = materialise(typed.select("sheet", "poll_id", "source_url", *_FIELDWORK, "n_resp").distinct())
+    traits = polls.select("sheet", "poll_id", F.explode(F.array_compact(F.array(address, fieldwork))).alias("trait"))
     firsts = traits.groupBy("sheet", "trait").agg(F.min("poll_id").alias("low"))
     links = join_lookup(traits, firsts, ["sheet", "trait"]).selectExpr("sheet", "poll_id AS high", "low")
     copies = connected_components(links, "sheet").selectExpr("sheet", "high AS poll_id", "low AS group_id")
     sizes = copies.groupBy("sheet", "group_id").agg(F.count("*").alias("n_copies"))
     grouped = (
-        typed.select("sheet", "poll_id")
+        polls.select("sheet", "poll_id")
         .distinct()
         .join(copies, ["sheet", "poll_id"], "left")
         .withColumn("group_id", F.coalesce("group_id", "poll_id"))

@@ -8,9 +8,9 @@ An equi-join on the pieces finds those candidates, and misses none.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.functions.binding import computed_once
+from polltide.core.binding import computed_once
+from polltide.core.joins import join_lookup
 from polltide.functions.text import fold_name
-from polltide.operators.joins import join_lookup
 from polltide.operators.sheet import required_names
 
 _PIECE_KEY = ["race_id", "length", "piece_no", "piece"]

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.functions.binding import computed_once
+from polltide.core.binding import computed_once
+from polltide.core.joins import join_lookup
+from polltide.core.partitioning import spread
 from polltide.functions.csv_text import split_cells, unquote
 from polltide.functions.text import snake_case, unique_names
-from polltide.operators.joins import join_lookup
 
 # The sheet column that each cleaned header stands for.
 COLUMN_OF_HEADER = {
@@ -34,6 +35,9 @@ _DATE_COLUMNS = ("pub_date", "start_date", "end_date")
 DATA_COLUMNS = 27
 NATIONAL_SHEET, NATIONAL_DATA_COLUMNS = "Nacional", 17
 
+# A file arrives as one value. Its lines are dealt out in blocks, so that a huge one is parsed by many tasks.
+_LINES_PER_BLOCK = 1000
+
 
 def clean_headers(uploads: DataFrame) -> DataFrame:
     """Every header cell of every upload, as typed and as a unique snake-case name."""
@@ -53,6 +57,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select("*", F.posexplode(F.when(F.col("n_columns") > 0, F.split("body", r"\r?\n"))).alias("index", "line"))
         .where("index > 0 AND line != ''")
+        .transform(spread, "upload_id", F.expr(f"index div {_LINES_PER_BLOCK}"))
         .withColumn("cells", computed_once(split_cells(F.col("line"))))
     )
     reason = F.when(F.col("cells").isNull(), "quoting").when(F.size("cells") != F.col("n_columns"), "cell_count")

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup, keep_latest
+from polltide.core.scratch import materialise, output_folder
 from polltide.operators import capture
-from polltide.operators.joins import join_lookup, keep_latest
 from polltide.sources.capture import Capture
-from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store, Table, publish
-from polltide.sources.tables import read_table
+from polltide.sources.tables import read_tables
 
 # The entries before this moment make up the first load of the results table.
 FIRST_LOAD_END = datetime(2024, 5, 1, tzinfo=UTC)
@@ -29,7 +29,7 @@ def relational_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each correction of a form's result changed, party by party."""
-    return capture.revisions(*_entries_and_votes(spark, data_dir))
+    return capture.revisions(*read_tables(spark, data_dir, "result_entries", "result_votes"))
 
 
 def form_results_merge(
@@ -39,7 +39,7 @@ def form_results_merge(
 
     An empty store is first loaded with the earlier entries.
     """
-    entries, votes = _entries_and_votes(spark, data_dir)
+    entries, votes = read_tables(spark, data_dir, "result_entries", "result_votes")
     store = Store(spark, output_folder(spark, output_dir), ["form_id"])
     is_new = F.col("created_at") >= F.lit(since)
     if not store.tables():
@@ -60,7 +60,3 @@ def merge_results(store: Store, load: DataFrame) -> None:
         reloaded = candidates.select("entry_id").distinct()
         candidates = candidates.unionByName(stored.join(reloaded, "entry_id", "left_anti"))
     store.replace(forms, {"results": Table(keep_latest(candidates, ["form_id"], F.col("entry_at")), ["form_id"])})
-
-
-def _entries_and_votes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "result_entries"), read_table(spark, data_dir, "result_votes")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from polltide.operators import audit
 from polltide.operators.options import harmonised_spellings
+from polltide.operators.points import chart_points
 from polltide.operators.polls import POLL, assess_polls, identify_polls, kept_polls, prepare_polls, to_long
-from polltide.operators.report import chart_points
 from polltide.operators.sheet import RACE_ROW_COLUMNS, select_race_rows
 from polltide.operators.spelling import known_names, suggest_aliases
 from polltide.settings import PARTY_KIND

@@ -5,20 +5,22 @@ All of a run's tables are committed together: readers see the previous report or
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.concurrency import side_by_side
+from polltide.core.scratch import materialise, output_folder
 from polltide.model import forecast
 from polltide.model.inputs import RUN, polls_left_out
 from polltide.model.posterior import ESTIMATE_COLUMNS, summarise
 from polltide.model.walk import daily_states
 from polltide.operators import audit, charts, quality, report
+from polltide.operators.points import chart_points
 from polltide.operators.polls import POLL, assess_polls, kept_polls, to_long
 from polltide.settings import AS_OF, PARTY_KIND
 from polltide.sources.reports import ReportArchive, race_folders
-from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store, Table
 from polltide.sources.workbook import Workbook
 
@@ -86,35 +88,45 @@ def report_tables(book: Workbook, as_of: date, election: bool) -> dict[str, Tabl
     """Every table of the races' reports; with ``election``, also the forecast for election day."""
     assessed = assess_polls(book)
     polls = materialise(report.list_polls(kept_polls(assessed)))
-    horizons = forecast.race_horizons(book.races, as_of, election)
+    modelled, cleaned, checked = side_by_side(
+        polls.sparkSession,
+        partial(_model_tables, polls, book.races, as_of, election),
+        partial(_poll_tables, polls, assessed, book, as_of),
+        partial(_check_tables, polls, book.races, as_of),
+    )
+    return cleaned | modelled | checked
+
+
+def _model_tables(polls: DataFrame, races: DataFrame, as_of: date, election: bool) -> dict[str, Table]:
+    horizons = forecast.race_horizons(races, as_of, election)
     inputs = forecast.input_for_horizons(polls, horizons)
     summary = summarise(daily_states(inputs).join(horizons, RUN))
     estimate = materialise(summary.select("run", "horizon", *ESTIMATE_COLUMNS, "prob"))
     today = estimate.where(F.col("run") == forecast.TODAY).withColumn("run_date", F.lit(as_of))
-
-    records = {
-        "polls_clean": to_long(polls),
-        "dropped_rows": audit.dropped_rows(book, assessed),
-        "polls_left_out": polls_left_out(polls, inputs, as_of),
-        "estimate": estimate,
-        **_check_tables(polls, book.races, as_of),
-    }
-    annex = report.annex_pages(polls, today.where("est_date = horizon"), book.races)
-    main_chart = charts.layered(charts.estimate_lines(today, "race_id"), report.chart_points(polls, book.races))
-    pages = {
-        "headlines": race_folders(report.headlines(polls, book.races, as_of), book.races),
-        "annex": race_folders(annex, book.races, "position"),
-        "chart_estimate": race_folders(main_chart, book.races, "poll_no"),
+    main_chart = charts.layered(charts.estimate_lines(today, "race_id"), chart_points(polls, races))
+    tables = {
+        "annex": race_folders(report.annex_pages(polls, today.where("est_date = horizon"), races), races, "position"),
+        "chart_estimate": race_folders(main_chart, races, "poll_no"),
+        "estimate": _by_race(estimate),
+        "polls_left_out": _by_race(polls_left_out(polls, inputs, as_of)),
     }
     if election:
-        chances = forecast.election_chances(estimate.where(F.col("run") == forecast.ELECTION), polls, book.races)
-        records["election_win_table"] = chances
-        pages["chart_win_probability"] = race_folders(charts.win_bars(chances, "race_id"), book.races)
-    return {**{name: Table(rows, ["race_id"]) for name, rows in records.items()}, **pages}
+        chances = forecast.election_chances(estimate.where(F.col("run") == forecast.ELECTION), polls, races)
+        tables["election_win_table"] = _by_race(chances)
+        tables["chart_win_probability"] = race_folders(charts.win_bars(chances, "race_id"), races)
+    return tables
 
 
-def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str, DataFrame]:
+def _poll_tables(polls: DataFrame, assessed: DataFrame, book: Workbook, as_of: date) -> dict[str, Table]:
     return {
+        "dropped_rows": _by_race(audit.dropped_rows(book, assessed)),
+        "polls_clean": _by_race(to_long(polls)),
+        "headlines": race_folders(report.headlines(polls, book.races, as_of), book.races),
+    }
+
+
+def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str, Table]:
+    checks = {
         "check_totals": quality.poll_totals(polls),
         "check_option_counts": quality.option_counts(polls),
         "check_stray_options": quality.stray_options(polls, races),
@@ -125,6 +137,11 @@ def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str,
         "check_start_dates": quality.start_date_counts(polls),
         "check_modes": quality.mode_counts(polls),
     }
+    return {name: _by_race(rows) for name, rows in checks.items()}
+
+
+def _by_race(rows: DataFrame) -> Table:
+    return Table(rows, ["race_id"])
 
 
 def _published_tallies(store: Store) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polltide.core.scratch import materialise
 from polltide.operators import charts, draws
 from polltide.operators.report import SHARE_TEXTS, result_rows
 from polltide.sources.sampler import SamplerDump
-from polltide.sources.scratch import materialise
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import read_table
 

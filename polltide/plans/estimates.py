@@ -5,17 +5,17 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.scratch import materialise, output_folder
 from polltide.model import forecast, inputs, paths
 from polltide.model.inputs import model_input
 from polltide.model.posterior import ESTIMATE_COLUMNS, WIN_COLUMNS, by_option, draw_shares, summarise
 from polltide.model.walk import daily_states
 from polltide.operators.capture import assemble_base, base_polls
-from polltide.operators.polls import POLL, prepare_polls
+from polltide.operators.polls import POLL, stored_polls
 from polltide.operators.sheet import touched_races
 from polltide.plans.loading import load_model_input, load_polls
 from polltide.settings import AS_OF, CONCENTRATION, N_DRAWS, N_PATHS
 from polltide.sources.capture import Capture
-from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store, Table, publish
 from polltide.sources.workbook import Workbook
 
@@ -138,7 +138,7 @@ def estimate_two_horizons(spark: SparkSession, data_dir: str, *, as_of: date = A
     """Estimate every race for the report date and for election day, to show how uncertainty grows."""
     book = Workbook.read(spark, data_dir)
     horizons = forecast.race_horizons(book.races, as_of, election=True)
-    states = daily_states(forecast.input_for_horizons(prepare_polls(book), horizons), last_day_only=True)
+    states = daily_states(forecast.input_for_horizons(stored_polls(book), horizons), last_day_only=True)
     estimate = by_option(states.join(horizons, inputs.RUN))
     return estimate.select("race_id", "run", "option", "horizon", "n_polls", "n_days", "mean", "sd")
 
@@ -146,7 +146,7 @@ def estimate_two_horizons(spark: SparkSession, data_dir: str, *, as_of: date = A
 def election_day_win_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each contender's probability of winning on election day."""
     book = Workbook.read(spark, data_dir)
-    polls = prepare_polls(book)
+    polls = stored_polls(book)
     prepared = forecast.input_for_horizons(polls, forecast.race_horizons(book.races, election=True))
     chances = forecast.election_chances(summarise(daily_states(prepared, last_day_only=True)), polls, book.races)
     return chances.withColumnRenamed("horizon", "election_date")
@@ -223,5 +223,5 @@ def changed_races_refresh(
 
 
 def _smoothed(book: Workbook, as_of: date) -> DataFrame:
-    options = by_option(daily_states(model_input(prepare_polls(book), as_of)), backward=F.col("backward"))
+    options = by_option(daily_states(model_input(stored_polls(book), as_of)), backward=F.col("backward"))
     return options.select(*RACE_DAY, "option", "est_date", "backward", "weight", "mean", "sd")

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polltide.core.scratch import materialise
 from polltide.model import evaluation, houses
 from polltide.model.walk import daily_states
 from polltide.operators.polls import prepare_polls
@@ -12,7 +13,6 @@ from polltide.operators.sheet import type_sheet
 from polltide.operators.sheet_profile import candidate_premiums
 from polltide.plans.loading import load_model_input, load_polls
 from polltide.settings import AS_OF
-from polltide.sources.scratch import materialise
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import read_table
 from polltide.sources.workbook import Workbook

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polltide.core.scratch import materialise
 from polltide.model.inputs import ModelInput, model_input
-from polltide.operators.polls import from_long, prepare_polls
-from polltide.sources.scratch import materialise
+from polltide.operators.polls import from_long, stored_polls
 from polltide.sources.store import Store
 from polltide.sources.workbook import Workbook
 
@@ -15,7 +15,7 @@ def load_polls(spark: SparkSession, data_dir: str, clean_dir: str | None = None)
     """One row per prepared poll: as published under ``clean_dir`` if that is given, else cleaned afresh."""
     if clean_dir:
         return materialise(from_long(Store(spark, clean_dir).read("polls_clean")))
-    return prepare_polls(Workbook.read(spark, data_dir))
+    return stored_polls(Workbook.read(spark, data_dir))
 
 
 def load_model_input(spark: SparkSession, data_dir: str, as_of: date) -> ModelInput:

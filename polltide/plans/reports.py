@@ -6,16 +6,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.scratch import output_folder
 from polltide.functions.dates import utc_date
 from polltide.model import forecast
 from polltide.model.inputs import model_input
 from polltide.model.posterior import by_option, summarise
 from polltide.model.walk import daily_states
 from polltide.operators import charts, report
-from polltide.operators.polls import prepare_polls
+from polltide.operators.points import chart_points
+from polltide.operators.polls import prepare_polls, stored_polls
 from polltide.settings import AS_OF
 from polltide.sources.reports import ReportArchive, race_folders
-from polltide.sources.scratch import output_folder
 from polltide.sources.store import Table, publish
 from polltide.sources.wide_csv import WideCsvTable, read_wide_csv
 from polltide.sources.workbook import Workbook
@@ -69,15 +70,15 @@ def report_kpis(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> D
 def chart_poll_of_polls(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Prepare each race's main chart in one table: the model's lines and bands, and the polls as points."""
     book = Workbook.read(spark, data_dir)
-    polls = prepare_polls(book)
+    polls = stored_polls(book)
     estimate = summarise(daily_states(model_input(polls, as_of))).withColumn("run_date", F.lit(as_of))
-    return charts.layered(charts.estimate_lines(estimate, "race_id"), report.chart_points(polls, book.races))
+    return charts.layered(charts.estimate_lines(estimate, "race_id"), chart_points(polls, book.races))
 
 
 def chart_election_outlook(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Prepare each race's outlook chart: the model's widening bands from the report date to election day."""
     book = Workbook.read(spark, data_dir)
-    inputs = forecast.input_for_horizons(prepare_polls(book), forecast.race_horizons(book.races, election=True))
+    inputs = forecast.input_for_horizons(stored_polls(book), forecast.race_horizons(book.races, election=True))
     estimate = summarise(daily_states(inputs).where(F.col("est_date") >= as_of))
     return charts.outlook_bands(estimate.withColumn("run_date", F.lit(as_of)), book.rules, "race_id")
 

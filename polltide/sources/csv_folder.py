@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.operators.numbering import number_rows
+from polltide.core.numbering import number_rows
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """The report archive: a folder for each report date, and in it a folder for each table, kind and race."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.files import Folder
+from polltide.core.joins import join_lookup
 from polltide.functions.text import snake_case
-from polltide.operators.joins import join_lookup
-from polltide.sources.files import Folder
 from polltide.sources.store import Store, Table
 
 _DATE_PREFIX = "as_of="

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polltide.sources.tables import read_table
+from polltide.sources.tables import read_tables
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class SamplerDump:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read both tables, failing if one doesn't match its declared schema."""
-        return cls(read_table(spark, data_dir, "sampler_runs"), read_table(spark, data_dir, "sampler_chains"))
+        return cls(*read_tables(spark, data_dir, "sampler_runs", "sampler_chains"))
 
     def draws(self) -> DataFrame:
         """Each draw once; a resumed sampler sends some of them again."""

@@ -13,24 +13,23 @@ touching it. Nothing is ever overwritten or deleted. One job at a time may write
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from polltide.operators.joins import join_lookup
-from polltide.operators.partitioning import spread
-from polltide.sources.files import Folder
-from polltide.sources.scratch import output_folder
+from polltide.core.concurrency import side_by_side
+from polltide.core.files import Folder
+from polltide.core.joins import join_lookup
+from polltide.core.partitioning import spread
+from polltide.core.scratch import output_folder
 
 # After this many partial writes they are folded into one, which keeps reading cheap.
 MAX_VERSIONS = 16
-_PARALLEL_WRITES = 6
 _REPLACED_KEYS = "replaced-keys"
 _VERSION_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{8}")
 
@@ -126,25 +125,27 @@ class Store:
         self._commit(state)
 
     def _state(self) -> dict:
-        commits = self._commits.names()
-        if not commits:
+        number = self._count_commits()
+        if not number:
             return {"number": 0, "batch_id": -1, "keys": self.keys, "versions": []}
-        state = json.loads(self._commits.read_text(commits[-1]))
+        state = json.loads(self._commits.read_text(_commit_name(number)))
         return {**state, "keys": self.keys or state["keys"]}
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last; a stream makes too many to list."""
+        beyond = 1
+        while self._commits.has(_commit_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._commits.has(_commit_name(number)))
+
     def _commit(self, state: dict) -> None:
         number = state["number"] + 1
-        self._commits.publish_text(f"{number:09d}.json", json.dumps({**state, "number": number}))
+        self._commits.publish_text(_commit_name(number), json.dumps({**state, "number": number}))
 
     def _write(self, state: dict, tables: Mapping[str, Table]) -> dict:
         folder = f"v{state['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(table.write), f"{self.root}/{folder}/{name}")
-                for name, table in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        writes = [partial(table.write, f"{self.root}/{folder}/{name}") for name, table in tables.items()]
+        side_by_side(self.spark, *writes)
         return {"folder": folder, "tables": {name: table.describe() for name, table in tables.items()}}
 
     def _fold(self, state: dict) -> dict:
@@ -179,6 +180,10 @@ def publish(spark: SparkSession, output_dir: str | None, **tables: Table) -> Sto
     return store
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:09d}.json"
+
+
 def _layouts(state: dict) -> dict[str, dict]:
     described = (item for version in state["versions"] for item in version["tables"].items())
     return {name: table["layout"] for name, table in described if name != _REPLACED_KEYS}

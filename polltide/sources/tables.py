@@ -1,10 +1,17 @@
 """Input tables, read as batches or streams and held to their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from polltide.core.concurrency import side_by_side
 from polltide.sources.schemas import SCHEMAS
 
+# A stream works off a backlog in batches of this size. Spark doesn't split hot keys in a stateful stream, so
+# this is also the most that one of them can bring to a task.
+BATCH_BYTES = 2 * 1024**3
+
 # Types within one family are converted on reading, since exporting tools choose freely among them.
 _TYPE_FAMILIES = (T.IntegralType, T.FractionalType, (T.TimestampType, T.TimestampNTZType))
 
@@ -34,13 +41,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several tables, listing their files side by side."""
+    return side_by_side(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has now and gets later."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema).options(**limit)
     # A file stream takes a plain path to be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

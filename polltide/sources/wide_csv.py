@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.partitioning import spread
 from polltide.functions.csv_text import join_cells, split_cells, split_records, unquote
-from polltide.operators.partitioning import spread
 from polltide.sources.store import Table
 
 # A longer table continues in further parts, each with the header, so that no task holds a whole race.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.sources.store import Store
-from polltide.sources.tables import conform, read_table
+from polltide.sources.tables import conform, read_tables
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,8 @@ class Workbook:
         """
         if poll_store:
             sheet = conform(Store(spark, poll_store).read("poll_sheet"), "poll_sheet")
-        else:
-            sheet = read_table(spark, data_dir, "poll_sheet")
-        return cls(sheet, read_table(spark, data_dir, "races"), read_table(spark, data_dir, "race_rules"))
+            return cls(sheet, *read_tables(spark, data_dir, "races", "race_rules"))
+        return cls(*read_tables(spark, data_dir, "poll_sheet", "races", "race_rules"))
 
     def with_sheet(self, sheet: DataFrame) -> Self:
         """The same races and rules over other sheet rows."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
+from polltide.core.scratch import output_folder
 from polltide.operators.capture import with_party_colour
-from polltide.operators.joins import join_lookup
-from polltide.sources.scratch import output_folder
 from polltide.sources.store import Store
 from polltide.sources.tables import read_table, stream_table
 from polltide.streaming.sinks import AppendedTable, merging, run_streams

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polltide.core.scratch import materialise, output_folder
 from polltide.operators.draws import NODE, decode_nodes, with_winners
-from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store
 from polltide.sources.tables import read_table, stream_table
 from polltide.streaming.copies import without_copies

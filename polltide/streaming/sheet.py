@@ -9,16 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.scratch import materialise, output_folder
 from polltide.functions.dates import utc_date, week_start
 from polltide.functions.numbers import exact, strict_sum, total_status
 from polltide.model.inputs import model_input
 from polltide.model.posterior import by_option
 from polltide.model.walk import daily_states
 from polltide.operators.options import place_among_contenders, rename_options
-from polltide.operators.polls import POLL_KEY, prepare_polls, with_poll_key
+from polltide.operators.polls import POLL_KEY, stored_polls, with_poll_key
 from polltide.operators.sheet import TYPED_COLUMNS, required_names, select_race_rows, touched_races, type_sheet
 from polltide.settings import AS_OF
-from polltide.sources.scratch import materialise, output_folder
 from polltide.sources.store import Store
 from polltide.sources.tables import stream_table
 from polltide.sources.workbook import Workbook
@@ -181,7 +181,7 @@ def stream_estimate_refresh(
 
     def refresh(new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         races = materialise(touched_races(book.with_sheet(new_rows)))
-        polls = prepare_polls(book.with_sheet(received.read()).with_races(races))
+        polls = stored_polls(book.with_sheet(received.read()).with_races(races))
         estimate = by_option(daily_states(model_input(polls, as_of), last_day_only=True))
         return races, estimate.select("race_id", "option", "n_polls", "mean", "sd")
 

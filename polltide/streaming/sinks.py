@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from polltide.sources.scratch import materialise, scratch_scope
+from polltide.core.scratch import materialise, scratch_scope
 from polltide.sources.store import Store, Table
 
 

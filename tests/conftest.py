@@ -3,7 +3,6 @@
 import os
 import shutil
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import pytest
@@ -14,6 +13,7 @@ from polltide.session import build_session
 from polltide.sources.schemas import SCHEMAS
 from tests.support.odd_rows import odd_tables
 from tests.support.results import Expected, Rows, rows_of
+from tests.support.runs import shared_runs
 from tests.support.tables import write_tables
 
 
@@ -50,6 +50,6 @@ def expected(sample_dir: str) -> Expected:
 
 
 @pytest.fixture(scope="session")
-def result(spark: SparkSession, sample_dir: str) -> Callable[[str], Rows]:
+def result(spark: SparkSession, sample_dir: str, request: pytest.FixtureRequest) -> Callable[[str], Rows]:
     """The rows that a job returns for the sample tables; each job runs once for all tests."""
-    return cache(lambda name: rows_of(jobs()[name](spark, sample_dir)))
+    return shared_runs(request, list(jobs()), lambda name: rows_of(jobs()[name](spark, sample_dir)))

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from polltide.operators.components import connected_components
-from polltide.operators.joins import flag_matches, join_as_of, join_lookup, keep_latest
-from polltide.operators.numbering import number_rows
-from polltide.operators.quantiles import quantiles_by_ranking, quantiles_by_sorting
+from polltide.core.components import connected_components
+from polltide.core.joins import flag_matches, join_as_of, join_lookup, keep_latest
+from polltide.core.numbering import number_rows
+from polltide.core.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.operators.spelling import suggest_aliases
 from tests.support.cluster import many_partitions
 from tests.support.results import rows_of, tuples_of

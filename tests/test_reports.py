@@ -9,7 +9,7 @@ from polltide.settings import AS_OF
 from polltide.sources import wide_csv
 from polltide.sources.reports import ReportArchive
 from polltide.sources.store import Store
-from tests.support.results import Expected, assert_same_rows, grouped, keyed, only, rows_of, tuples_of
+from tests.support.results import Expected, assert_same_rows, grouped, only, rows_of, tuples_of
 from tests.support.tables import may, poll, race, rules, write_tables
 
 

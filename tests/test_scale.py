@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from polltide.cli import jobs
+from polltide.core.joins import join_lookup
+from polltide.core.numbering import number_rows
 from polltide.operators import draws
-from polltide.operators.joins import join_lookup
-from polltide.operators.numbering import number_rows
 from polltide.operators.sheet import select_race_rows
 from polltide.sources.workbook import Workbook
 from tests.support.cluster import final_plan, many_partitions, session_settings

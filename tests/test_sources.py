@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from polltide.core.files import Folder
+from polltide.core.scratch import materialise, scratch_folder, scratch_scope
 from polltide.operators.capture import assemble_base
 from polltide.sources import store as store_module
 from polltide.sources.capture import Capture
-from polltide.sources.files import Folder
 from polltide.sources.reports import ReportArchive
-from polltide.sources.scratch import materialise, scratch_folder, scratch_scope
 from polltide.sources.store import Store, Table
 from polltide.sources.tables import SchemaError, conform, read_table
 from tests.support.results import assert_same_rows, rows_of, tuples_of
