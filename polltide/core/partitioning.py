@@ -1,12 +1,31 @@
-"""Control over parallelism where a row's size says little about its cost."""
+"""Control over how rows are dealt out to tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions.
+    """Partition by ``keys`` over all shuffle partitions, or over the cores of an untuned local session.
 
     Adaptive execution merges partitions by their bytes. That starves steps in which few bytes mean much
     work, such as a model run or a file to be opened, so here the number of partitions is fixed instead.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = frame.sparkSession
+    untuned = runs_locally(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    n_partitions = spark.sparkContext.defaultParallelism if untuned else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return frame.repartition(n_partitions, *keys)
+
+
+def cluster(frame: DataFrame, *keys: str) -> DataFrame:
+    """Bring neighbouring ``keys`` together in ranges of similar size, so that each key ends up in few files.
+
+    Rows with equal keys are told apart by the partition they came from, so even a pile of copies is split.
+    """
+    return frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin").drop("_origin")

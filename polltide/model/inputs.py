@@ -135,17 +135,18 @@ def daily_evidence(inputs: ModelInput) -> DataFrame:
 
     Polls with the same field window are added up before the window is spread over its days. From there on,
     a run's size depends on its calendar and ballot, no longer on how many polls it has, and it stays in one task.
+    The sums are decimal, so every figure built on them is the same to the last bit in any row order.
     """
     windows = (
         poll_shares(inputs)
         .groupBy(*RUN, "n_days", *FIELD_WINDOW, "slot")
-        .agg(F.sum(F.col("n") / F.col("field_days") * F.col("share")).alias("respondents"))
+        .agg(F.sum(exact(F.col("n") / F.col("field_days") * F.col("share"))).alias("respondents"))
     )
     return (
         spread(windows, *RUN)
         .select("*", each_field_day())
         .groupBy(*RUN, "n_days", "day", "slot")
-        .agg(F.sum("respondents").alias("respondents"))
+        .agg(F.sum("respondents").cast("double").alias("respondents"))
     )
 
 

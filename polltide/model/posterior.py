@@ -90,10 +90,8 @@ def draw_shares(states: DataFrame, n_draws: int = N_DRAWS, seed: int = 0) -> Dat
                     }
                 )
 
-    # Seven significant digits hide the order in which Spark happened to add the evidence up.
-    weights = F.transform("weights", lambda weight: F.format_string("%.6e", weight).cast("double"))
     stream = F.xxhash64(F.lit(seed).cast("bigint"), *RUN, "day")
-    keyed = states.select(*RUN, "day", "options", "colours", weights.alias("weights"), stream.alias("stream"))
+    keyed = states.select(*RUN, "day", "options", "colours", "weights", stream.alias("stream"))
     return (
         spread(keyed, *RUN, "day")
         .mapInArrow(draw, _DRAWS_SCHEMA)

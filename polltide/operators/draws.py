@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from polltide.core.binding import computed_once
 from polltide.core.joins import join_lookup
-from polltide.core.partitioning import spread
+from polltide.core.partitioning import cluster, spread
 from polltide.core.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.functions.numbers import finite
 from polltide.operators.polls import contender
@@ -67,9 +67,19 @@ def _with_reading_list(draws: DataFrame, runs: DataFrame, items: DataFrame, item
     return join_lookup(draws, lists.hint("broadcast" if n_nodes <= MAX_BROADCAST_NODES else "merge"), ["run_id"])
 
 
-def node_values(dump: SamplerDump, nodes: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """One ``theta`` per draw and node that has one, with the node's position and the given ``labels``."""
-    listed = _with_reading_list(dump.draws(), dump.runs, nodes, F.struct("position", *labels))
+def node_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
+    """One ``theta`` per draw and node that has one, with the node's position."""
+    return _read_values(_with_reading_list(dump.draws(), dump.runs, nodes, F.struct("position")))
+
+
+def labelled_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
+    """One ``theta`` per draw and node that has one, with the node's labels. A run's rows lie together."""
+    labels = F.struct("position", "day", "option", "est_date", "colour")
+    draws = cluster(dump.draws(), "run_id", "sim")
+    return _read_values(_with_reading_list(draws, dump.runs, nodes, labels)).drop("position")
+
+
+def _read_values(listed: DataFrame) -> DataFrame:
     values = listed.select("run_id", "sim", "thetas", F.inline("wanted"))
     return values.withColumn("theta", theta_at(F.col("position"))).where("theta IS NOT NULL").drop("thetas")
 

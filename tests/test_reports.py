@@ -115,6 +115,12 @@ def test_wide_annex_is_a_csv_table_that_ends_with_the_result_row(spark, two_race
     assert (table.count(), table.columns[:3]) == (11, ["N°", "Casa Encuestadora", "Ana"])
 
 
+def test_an_export_without_polls_reads_back_empty(spark, tmp_path):
+    rows = spark.createDataFrame([], "race_id bigint, row_no bigint, labels array<string>, cells array<string>")
+    wide_csv.WideCsvTable(rows).write(str(tmp_path / "csv"))
+    assert wide_csv.read_wide_csv(spark, str(tmp_path / "csv")).isEmpty()
+
+
 def test_a_rerun_replaces_only_its_own_races(spark, two_races, tmp_path):
     root = str(tmp_path / "reports")
     status = deliverables.all_races_daily_report(spark, two_races, root)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from polltide.cli import jobs
 from polltide.core.joins import join_lookup
 from polltide.core.numbering import number_rows
+from polltide.core.partitioning import cluster
 from polltide.operators import draws
 from polltide.operators.sheet import select_race_rows
 from polltide.sources.workbook import Workbook
@@ -44,6 +45,14 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, lopsided):
     assert max(loads) < 15_000
 
 
+def test_clustering_keeps_keys_together_but_splits_a_pile_of_copies(spark, lopsided):
+    with many_partitions(spark):
+        placed = cluster(lopsided, "key").withColumn("task", F.spark_partition_id())
+        tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(0) >= 3
+    assert max(tasks.values()) <= 2
+
+
 def test_the_sheet_scan_skips_free_text_and_other_races_sheets(spark, sample_dir, capsys):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(select_race_rows(Workbook.read(spark, sample_dir).only_races([1])), capsys)
