@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
@@ -56,6 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output-dir", help="folder to publish to; without it nothing is kept")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag, value = f"--{parameter.name.replace('_', '-')}", _value_options(parameter.annotation)
@@ -67,7 +71,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     job, n_shown, output_dir = options.pop("job"), options.pop("show"), options.pop("output_dir")
-    spark = build_session()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("polltide").setLevel(logging.INFO)
+    spark = build_session(conf=dict(options.pop("conf")))
     try:
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, output_dir=output_dir, **options)
@@ -91,6 +97,11 @@ def _value_options(annotation: type) -> dict:
     return {"type": {date: date.fromisoformat, datetime: _moment}.get(annotation, annotation)}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _moment(text: str) -> datetime:
     """An ISO timestamp, which is in UTC unless it says otherwise."""
     moment = datetime.fromisoformat(text)

@@ -18,6 +18,10 @@ from polltide.sources.workbook import Workbook
 
 SPELLING = ["race_id", "raw_option"]
 
+# Whether a rule is one that renames, and whether it has the texts to do so.
+RENAMES = "rule_kind IN ('alias', 'contains', 'coalition')"
+USABLE = "match_text != '' AND new_text IS NOT NULL"
+
 
 def renaming_chains(rules: DataFrame) -> DataFrame:
     """Each race's usable alias, contains and coalition rules as one ``chain``, in the order they apply.
@@ -25,9 +29,7 @@ def renaming_chains(rules: DataFrame) -> DataFrame:
     Only these rules are gathered, since each acts on the result of the one before. They follow the names on
     a ballot, whereas deny lists grow with the polls and are therefore always joined row by row.
     """
-    usable = rules.where(
-        "rule_kind IN ('alias', 'contains', 'coalition') AND match_text != '' AND new_text IS NOT NULL"
-    )
+    usable = rules.where(f"{RENAMES} AND {USABLE}")
     rule = F.struct("rule_id", "rule_kind", "match_text", "new_text")
     return usable.groupBy("race_id").agg(F.sort_array(F.collect_list(rule)).alias("chain"))
 

@@ -73,8 +73,9 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
-    """The well-formed lines that name a poll."""
-    return lines.where(_is_accepted()).drop("line", "reason")
+    """The well-formed lines that name a poll, as sheet rows entered at the time of their upload."""
+    rows = lines.where(_is_accepted()).drop("line", "reason").withColumnRenamed("uploaded_at", "entered_at")
+    return rows.withColumns(dict.fromkeys(["source_url", "notes"], F.lit(None).cast("string")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from polltide.operators import audit
 from polltide.operators.options import harmonised_spellings
 from polltide.operators.points import chart_points
 from polltide.operators.polls import POLL, assess_polls, identify_polls, kept_polls, prepare_polls, to_long
+from polltide.operators.race_settings import setting_issues
 from polltide.operators.sheet import RACE_ROW_COLUMNS, select_race_rows
 from polltide.operators.spelling import known_names, suggest_aliases
 from polltide.settings import PARTY_KIND
@@ -80,6 +81,11 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rule_hits(Workbook.read(spark, data_dir))
 
 
+def race_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find mistakes in the races and rules: unmatched sheets, rules that harm a contender, clashing rules."""
+    return setting_issues(Workbook.read(spark, data_dir))
+
+
 def alias_suggestions(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
     """Propose the known name that each misspelt option was probably meant to be."""
     book = Workbook.read(spark, data_dir)

@@ -11,6 +11,7 @@ touching it. Nothing is ever overwritten or deleted. One job at a time may write
 """
 
 import json
+import logging
 import re
 import uuid
 from bisect import bisect_left
@@ -28,6 +29,8 @@ from polltide.core.joins import join_lookup
 from polltide.core.partitioning import spread
 from polltide.core.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 # After this many partial writes they are folded into one, which keeps reading cheap.
 MAX_VERSIONS = 16
 _REPLACED_KEYS = "replaced-keys"
@@ -141,6 +144,7 @@ class Store:
     def _commit(self, state: dict) -> None:
         number = state["number"] + 1
         self._commits.publish_text(_commit_name(number), json.dumps({**state, "number": number}))
+        logger.info("Published %s under %s as commit %d", ", ".join(_layouts(state)), self.root, number)
 
     def _write(self, state: dict, tables: Mapping[str, Table]) -> dict:
         folder = f"v{state['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
