@@ -55,4 +55,5 @@ def race_folders(rows: DataFrame, races: DataFrame, numbered_by: str | None = No
     slug = F.substring(snake_case(F.col("kind")), 1, _MAX_SLUG_LENGTH).alias("kind_slug")
     named = join_lookup(rows, races.select("race_id", "sheet", "kind", slug), ["race_id"])
     numbers = [numbered_by] if numbered_by else []
-    return Table(named, numbers, ["kind_slug", "race_id"], [f"{name} div {_POLLS_PER_FILE}" for name in numbers])
+    file_numbers = [f"coalesce({name}, 0) div {_POLLS_PER_FILE}" for name in numbers]
+    return Table(named, sort_by=numbers, folders=["kind_slug", "race_id"], split_by=file_numbers)

@@ -51,7 +51,8 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has now and gets later."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema).options(**limit)
+    # By default Spark skips a file that is dated more than a week before the newest one.
+    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema).options(maxFileAge="36500d", **limit)
     # A file stream takes a plain path to be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
