@@ -1,6 +1,6 @@
 """From hand-typed sheet rows to the typed rows of each race.
 
-Every step here is a projection, a filter or a join with a standing table, so all of them accept streams.
+Rows only pass projections, filters and joins with standing tables on the way, so they may come from a stream.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +51,9 @@ def type_cells(sheet: DataFrame, verbatim: bool = False) -> DataFrame:
     return sheet.withColumns(cells)
 
 
-def type_sheet(sheet: DataFrame, verbatim: bool = False) -> DataFrame:
+def type_sheet(sheet: DataFrame) -> DataFrame:
     """The typed rows that belong to a poll, that is, those with a poll id."""
-    return type_cells(sheet.where("poll_id IS NOT NULL"), verbatim)
+    return type_cells(sheet.where("poll_id IS NOT NULL"))
 
 
 def required_names() -> Column:

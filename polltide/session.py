@@ -11,6 +11,8 @@ RECOMMENDED_CONF = {
     # One sheet or race can hold a large part of all rows: split it even at the price of a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables' repeated texts compress well, so a file's size alone would let too large a table be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # The streams never forget a key, so their state has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
