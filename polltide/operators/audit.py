@@ -146,7 +146,8 @@ def fate_counts(assessed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def rule_hits(book: Workbook) -> DataFrame:
     """For every rule, the number of its race's rows that it matches or, if it renames, changes."""
-    sheet_rows = pair_with_races(book.sheet.where("poll_id IS NOT NULL"), book.races).withColumn("n_rows", F.lit(1))
+    pairs = pair_with_races(book.sheet.where("poll_id IS NOT NULL"), book.races)
+    sheet_rows = type_pairs(pairs).withColumn("n_rows", F.lit(1))
     spellings = materialise(harmonised_spellings(book))
     matched = (
         _matched_texts(sheet_rows, deny_poll="poll_id", deny_house="house", deny_option="raw_option")

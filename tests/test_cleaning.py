@@ -83,3 +83,14 @@ def test_funnel_accounts_for_every_row_and_publishes_the_dropped_ones(spark, dat
     dropped = tuples_of(Store(spark, str(tmp_path)).read("dropped_rows"), "poll_id", "reason")
     assert len(dropped) == 16
     assert {("J", "deny_poll"), (None, "no_id"), ("D", "contenders")} <= set(dropped)
+
+
+def test_rules_are_counted_against_the_tidied_names(spark, data_dir):
+    assert tuples_of(cleaning.rule_usage(spark, data_dir), "rule_kind", "n_rows") == [
+        ("contains", 1),
+        ("deny_house", 2),
+        ("deny_number", 2),
+        ("deny_poll", 2),
+        ("other", 2),
+        ("other", 3),
+    ]
