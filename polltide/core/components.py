@@ -9,37 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
-from polltide.core.scratch import materialise
+from polltide.core.scratch import LoopTable
 
 
-def connected_components(links: DataFrame, scope: str) -> DataFrame:
+def connected_components(links: DataFrame, *scope: str) -> DataFrame:
     """Link every node straight to the smallest node of its component; that node itself gets no row.
 
-    Input and result have the columns ``scope``, ``high`` and ``low``, with ``high >= low``. Nodes of
+    Input and result have any ``scope`` columns, ``high`` and ``low``, with ``high >= low``. Nodes of
     different scopes are different nodes.
     """
-    links = materialise(links.where("high != low").distinct())
-    while not _only_stars(links, scope):
-        links = materialise(_small_star(_large_star(links, scope), scope))
+    table = LoopTable()
+    links = table.advance(links.where("high != low").distinct())
+    while not _only_stars(links, *scope):
+        links = table.advance(_small_star(_large_star(links, *scope), *scope))
     return links
 
 
-def _large_star(links: DataFrame, scope: str) -> DataFrame:
+def _large_star(links: DataFrame, *scope: str) -> DataFrame:
     """Move each link's lower end to that end's own smallest neighbour."""
-    smallest = links.groupBy(scope, F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    moved = join_lookup(links, smallest, [scope, "low"], "left")
-    return moved.select(scope, "high", F.coalesce("smallest", "low").alias("low"))
+    smallest = links.groupBy(*scope, F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    moved = join_lookup(links, smallest, [*scope, "low"], "left")
+    return moved.select(*scope, "high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame, scope: str) -> DataFrame:
+def _small_star(links: DataFrame, *scope: str) -> DataFrame:
     """Keep each node's link to its smallest neighbour, and hand its other lower neighbours to that one."""
-    smallest = links.groupBy(scope, "high").agg(F.min("low").alias("smallest"))
-    handed = join_lookup(links, smallest, [scope, "high"])
-    return handed.selectExpr(scope, "if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    smallest = links.groupBy(*scope, "high").agg(F.min("low").alias("smallest"))
+    handed = join_lookup(links, smallest, [*scope, "high"])
+    return handed.selectExpr(*scope, "if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
-def _only_stars(links: DataFrame, scope: str) -> bool:
+def _only_stars(links: DataFrame, *scope: str) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
-    ends = links.select(scope, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy(scope, "node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n_links"))
+    ends = links.select(*scope, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy(*scope, "node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n_links"))
     return nodes.where("is_high = 1 AND n_links > 1").isEmpty()

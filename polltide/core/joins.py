@@ -5,6 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def fits_broadcast(frame: DataFrame, n_values: Column | None = None) -> bool:
+    """Whether a table is small enough to broadcast, counting ``n_values`` short values a row, or one.
+
+    This runs a job, so ``frame`` should be cheap to read, such as a working table.
+    """
+    total = frame.agg(F.count("*") if n_values is None else F.sum(n_values)).first()[0]
+    return (total or 0) <= MAX_BROADCAST_VALUES
+
+
+def broadcast_if_small(frame: DataFrame, n_values: Column | None = None) -> DataFrame:
+    """Mark a table for broadcast if ``fits_broadcast`` says so; a larger one is joined through a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame, n_values) else frame
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with few rows per key onto one in which a key may be hot. Null keys equal each other.

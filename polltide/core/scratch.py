@@ -15,9 +15,7 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach. It lasts as long as the application or the open scope."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
-    _made_in_scope.get([]).append(folder)
-    return folder.location
+    return _new_folder(spark).location
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -45,7 +43,31 @@ def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     later steps read single columns, and tells Spark the true size when it decides whether to broadcast.
     """
     spark = spark or frame.sparkSession
-    path = scratch_folder(spark)
+    return _write_and_read(frame, spark, scratch_folder(spark))
+
+
+class LoopTable:
+    """The working table of an iteration. Only its latest version takes up space."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Materialise the next version, which may build on the previous one, and then remove the previous one."""
+        previous, self._folder = self._folder, _new_folder(frame.sparkSession)
+        latest = _write_and_read(frame, frame.sparkSession, self._folder.location)
+        if previous:
+            previous.remove()
+        return latest
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def _write_and_read(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

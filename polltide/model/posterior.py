@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polltide.core.partitioning import spread
+from polltide.core.tasks import ship_with_tasks
 from polltide.model.dirichlet import share_quantile, win_chances
 from polltide.model.inputs import RUN
-from polltide.model.tasks import ship_with_tasks
 from polltide.settings import INTERVAL, N_DRAWS
 
 ship_with_tasks(__name__)

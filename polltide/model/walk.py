@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
+from polltide.core.tasks import ship_with_tasks
 from polltide.model.inputs import RUN, ModelInput, daily_evidence, est_date
-from polltide.model.tasks import ship_with_tasks
 from polltide.settings import CONCENTRATION
 
 ship_with_tasks(__name__)
