@@ -11,16 +11,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions, or the cores of a local session in which nobody has set it."""
+    untuned = runs_locally(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    return spark.sparkContext.defaultParallelism if untuned else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, or over the cores of an untuned local session.
+    """Partition by ``keys`` over the whole ``shuffle_width``.
 
     Adaptive execution merges partitions by their bytes. That starves steps in which few bytes mean much
     work, such as a model run or a file to be opened, so here the number of partitions is fixed instead.
     """
-    spark = frame.sparkSession
-    untuned = runs_locally(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    n_partitions = spark.sparkContext.defaultParallelism if untuned else int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return frame.repartition(n_partitions, *keys)
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
 def cluster(frame: DataFrame, *keys: str) -> DataFrame:
