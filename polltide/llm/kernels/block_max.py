@@ -28,8 +28,9 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 64):
         filled = np.flatnonzero(np.diff(vectors.offsets))
-        # Rows with the same first term share blocks, which keeps most other terms out of those.
-        self._rows = filled[np.argsort(vectors.terms[vectors.offsets[filled]], kind="stable")]
+        # Rows that begin alike share blocks, which keeps other terms out of those and the maxima tight.
+        firsts = vectors.offsets[filled]
+        self._rows = filled[np.lexsort((vectors.weights[firsts], vectors.terms[firsts]))]
         self._block_rows = block_rows
         self._n_blocks = -(-len(filled) // block_rows)
         places = np.zeros(len(vectors.offsets) - 1, np.int64)

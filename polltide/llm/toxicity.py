@@ -2,8 +2,9 @@
 
 Over all words, a text's nearest examples would be those on its topic, since abuse is a few words in hundreds.
 So the vectors are taken over the terms that the labels show to mark toxicity. A term is a word or its first few
-letters, which lets inflected forms meet. The nearest examples vote, the nearer the more, and a logistic curve
-fitted to the examples' own leave-one-out votes turns the vote into a probability.
+letters, which lets inflected forms meet. All other words count as one further term, so a vector also tells how
+dense the marks are. The nearest examples vote, the nearer the more, and a logistic curve fitted to the examples'
+own leave-one-out votes turns the vote into a probability.
 """
 
 from dataclasses import dataclass, replace
@@ -19,9 +20,9 @@ from polltide.core.partitioning import spread
 from polltide.core.scratch import materialise, scratch_scope
 from polltide.llm.batches import Columns, batch_function, broadcast_object, map_slices, per_document, whole_text
 from polltide.llm.kernels.block_max import BlockMaxIndex, SparseRows
-from polltide.llm.kernels.ragged import offsets_of, opens_run, pack_lists, pack_records, ranges, unpack_lists
+from polltide.llm.kernels.ragged import pack_lists, pack_records, row_numbers, unpack_lists
 from polltide.llm.kernels.top_k import TopK
-from polltide.llm.kernels.words import Words, positions_in, split_alphabetic
+from polltide.llm.kernels.words import positions_in, split_alphabetic
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
@@ -30,6 +31,8 @@ N_NEIGHBOURS = 15
 _STEM_LENGTHS = range(3, 9)
 # A term's likelihood-ratio statistic must reach this, which chance does once in ten thousand times.
 _MIN_EVIDENCE = 15.1
+# A neighbour weighs 1 at cosine distance 0, and about half as much at this distance.
+_HALF_DISTANCE = 0.1
 # The weight of an imagined clean neighbour, so that a few distant examples don't carry the vote.
 _DOUBT = 0.5
 _FIELDS = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
@@ -37,20 +40,20 @@ _FIELDS = "score double, evidence array<struct<doc_id: long, toxic: int, cosine:
 
 @dataclass(frozen=True)
 class Vectoriser:
-    """The chosen terms and their inverse document frequencies."""
+    """The chosen terms, most telling first, and the inverse document frequencies of those and of all other words."""
 
     terms: pa.Array
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of (1 + log count) * idf. A text without any of the terms has an empty one."""
-        words = split_alphabetic(texts)
-        terms, spellings = _terms(words.vocabulary)
-        numbers = positions_in(terms, self.terms)
-        rows, columns, counts = _count_terms(words, numbers[numbers >= 0], spellings[numbers >= 0])
-        weights = (1 + np.log(counts)) * self.idf[columns]
-        norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
-        return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, weights / norms[rows])
+        """The texts' unit vectors. A text without any of the chosen terms has an empty one."""
+        return self.weigh(_count_terms(texts, self.terms))
+
+    def weigh(self, counts: SparseRows) -> SparseRows:
+        """From counts to unit vectors of (1 + log count) * idf."""
+        rows = row_numbers(counts.offsets)
+        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
+        return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,11 @@ class ToxicityModel:
     curve: tuple[float, float] = (0.0, 0.0)
 
     def votes(self, nearest: TopK) -> np.ndarray:
-        """The toxic share of each text's neighbours, weighted by squared cosine."""
+        """The toxic share of each text's neighbours, weighted by inverse distance."""
         texts, examples, cosines = nearest.matches()
-        toxic = np.bincount(texts, cosines**2 * self.toxic[examples], len(nearest.ids))
-        return toxic / (np.bincount(texts, cosines**2, len(nearest.ids)) + _DOUBT)
+        weights = cosines / (1 + (1 - cosines) / _HALF_DISTANCE)
+        toxic = np.bincount(texts, weights * self.toxic[examples], len(nearest.ids))
+        return toxic / (np.bincount(texts, weights, len(nearest.ids)) + _DOUBT)
 
     def predict(self, texts: pa.Array) -> Columns:
         """The score of each text, and its nearest examples."""
@@ -95,18 +99,20 @@ def train_toxicity_model(
     """
     with scratch_scope():
         examples = materialise(_examples(docs, labels, max_examples))
-        vectoriser = _choose_terms(examples, max_terms)
+        terms = _choose_terms(examples, max_terms)
 
         def describe(texts: pa.Array) -> Columns:
-            offsets, terms, weights = vectoriser.vectors(texts)
-            return {"terms": pack_lists(terms, offsets), "weights": pack_lists(weights, offsets)}
+            offsets, numbers, counts = _count_terms(texts, terms)
+            return {"numbers": pack_lists(numbers, offsets), "counts": pack_lists(counts, offsets)}
 
-        vector = batch_function(describe, "terms array<long>, weights array<double>")("text").alias("vector")
-        table = examples.select("doc_id", "toxic", vector).select("doc_id", "toxic", "vector.*").toArrow()
+        found = batch_function(describe, "numbers array<long>, counts array<long>")("text").alias("found")
+        table = examples.select("doc_id", "toxic", found).select("doc_id", "toxic", "found.*").toArrow()
     table = table.sort_by("doc_id")
-    terms, offsets = unpack_lists(table["terms"])
-    vectors = SparseRows(offsets, terms, unpack_lists(table["weights"])[0])
-    index = BlockMaxIndex(vectors, len(vectoriser.terms))
+    numbers, offsets = unpack_lists(table["numbers"])
+    n_with_term = np.bincount(numbers, minlength=len(terms) + 1)[:-1]
+    vectoriser = Vectoriser(terms, np.append(1 + np.log((len(table) + 1) / (n_with_term + 1)), 1))
+    vectors = vectoriser.weigh(SparseRows(offsets, numbers, unpack_lists(table["counts"])[0]))
+    index = BlockMaxIndex(vectors, len(vectoriser.idf))
     model = ToxicityModel(vectoriser, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), n_neighbours)
     others = index.search(vectors, n_neighbours, excluded=np.arange(len(table)))
     return replace(model, curve=_fit_curve(model.votes(others), model.toxic))
@@ -133,17 +139,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> Vectoriser:
-    """The terms whose examples are toxic more often than not, and far more often than chance explains."""
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    partial_counts = map_slices(examples, _document_frequencies, "term string, n long, n_toxic long")
-    terms = partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The terms whose words are in toxic examples more often than not, and far more often than chance explains."""
+    partial_counts = map_slices(examples, _count_uses, "term string, n long, n_toxic long")
+    terms = materialise(partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")))
+    totals = terms.where(F.col("term").endswith(" ")).agg(F.sum("n"), F.sum("n_toxic")).first()
+    n_all, n_toxic = (float(total or 0) for total in totals)
     n, toxic = F.col("n"), F.col("n_toxic")
     apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_all - n)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
     telling = terms.where((2 * toxic > n) & (toxic * n_all > n * n_toxic) & (evidence >= _MIN_EVIDENCE))
-    chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()
-    return Vectoriser(chosen["term"].combine_chunks(), 1 + np.log(n_all / chosen["n"].to_numpy()))
+    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
 def _log_likelihood(n_toxic: Column, n: Column) -> Column:
@@ -152,14 +158,19 @@ def _log_likelihood(n_toxic: Column, n: Column) -> Column:
     return toxic + clean - both
 
 
-def _document_frequencies(examples: pa.RecordBatch) -> Columns:
+def _count_uses(examples: pa.RecordBatch) -> Columns:
+    """How many words each term stands for in all examples and in the toxic ones. A text's repeats don't count."""
     words = split_alphabetic(examples["text"])
+    rows, used, _ = _count_pairs(words.texts, words.codes)
     terms, spellings = _terms(words.vocabulary)
     terms = terms.dictionary_encode()
-    rows, columns, _ = _count_terms(words, terms.indices.to_numpy(), spellings)
-    toxic = columns[examples["toxic"].to_numpy()[rows] == 1]
-    n, n_toxic = (np.bincount(found, minlength=len(terms.dictionary)) for found in (columns, toxic))
-    return {"term": terms.dictionary, "n": n, "n_toxic": n_toxic}
+
+    def by_term(codes: np.ndarray) -> np.ndarray:
+        uses = np.bincount(codes, minlength=len(words.vocabulary))
+        return np.bincount(terms.indices.to_numpy(), uses[spellings]).astype(np.int64)
+
+    is_toxic = examples["toxic"].to_numpy()[rows] == 1
+    return {"term": terms.dictionary, "n": by_term(used), "n_toxic": by_term(used[is_toxic])}
 
 
 def _terms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -173,13 +184,22 @@ def _terms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(terms), np.concatenate(spellings)
 
 
-def _count_terms(words: Words, numbers: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, term and count in ascending order, given which term ``numbers`` belong to which ``spellings``."""
-    n_terms = np.bincount(spellings, minlength=len(words.vocabulary))
-    found = numbers[np.argsort(spellings)][ranges(offsets_of(n_terms)[words.codes], n_terms[words.codes])]
-    pairs = np.sort(np.repeat(words.texts, n_terms[words.codes]) << 32 | found)
-    firsts = np.flatnonzero(opens_run(pairs))
-    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+def _count_terms(texts: pa.Array, chosen: pa.Array) -> SparseRows:
+    """Count each word under its most telling term, or under the number after all terms if it has none."""
+    words = split_alphabetic(texts)
+    terms, spellings = _terms(words.vocabulary)
+    numbers = positions_in(terms, chosen)
+    best = np.full(len(words.vocabulary), len(chosen))
+    np.minimum.at(best, spellings[numbers >= 0], numbers[numbers >= 0])
+    rows, columns, counts = _count_pairs(words.texts, best[words.codes])
+    marked = np.isin(rows, rows[columns < len(chosen)])
+    return SparseRows(np.searchsorted(rows[marked], np.arange(len(texts) + 1)), columns[marked], counts[marked])
+
+
+def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, and how often each occurs."""
+    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
