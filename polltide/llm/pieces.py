@@ -164,7 +164,11 @@ class PieceCodec:
         offsets, n_pieces = list_offsets(id_lists), len(self._lengths)
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < n_pieces), ids, self._unknown_id)
-        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        is_control = self._is_control[ids]
+        # A control id breaks a character that it stands in, so the next byte must not complete it.
+        after = np.flatnonzero(is_control[:-1]) + 1
+        ids[after[np.isin(ids[after], self._byte_ids[0x80:0xC0])]] = self._byte_ids[0xFF]
+        visible = np.append(np.flatnonzero(~is_control), len(ids))
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += n_pieces
         data, piece_offsets = unpack_strings(self._surfaces.take(ids))
