@@ -88,3 +88,20 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+LICENSE_MENTIONS = rf"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest([CASE
+        WHEN words[i + 1:i + 2] = ['mit', 'license'] THEN 'mit'
+        WHEN words[i + 1:i + 2] = ['apache', 'license'] THEN 'apache'
+        WHEN words[i + 1:i + 3] = ['general', 'public', 'license'] THEN 'gpl'
+    END FOR i IN range(len(words))]) AS label
+    FROM docs
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(start) AS first_word, max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN (SELECT * FROM places WHERE label IS NOT NULL) USING (doc_id)
+GROUP BY doc_id, len(words)
+"""
