@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage that holds small control files."""
+    """A folder on the cluster's storage, and the small control files in it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
@@ -24,6 +24,10 @@ class Folder:
         """Whether an entry exists."""
         return self._system.exists(self._path_type(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files beneath the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._system.open(self._path_type(self._path, name))

@@ -4,10 +4,11 @@ Each write goes to a folder of its own and becomes visible with one small commit
 
     <root>/v000001-3fa2c1d0/<table>/...    a full write
     <root>/v000002-9b07e4aa/<table>/...    new rows for some keys, with the list of those keys
-    <root>/_commits/000000002.json         the folders that make up the current state
+    <root>/_commits/000000002.json         for each table, the versions that make up its current state
 
-A stopped job leaves a folder that no commit names, and a rerun supersedes earlier output without
-touching it. Nothing is ever overwritten or deleted. One job at a time may write to a root.
+A write changes only the tables that it names, so several jobs can share a root, one at a time. A stopped job
+leaves a folder that no commit names, and a rerun supersedes earlier output without touching it. Nothing is ever
+overwritten or deleted.
 """
 
 import json
@@ -26,12 +27,12 @@ from pyspark.sql.types import StructType
 from polltide.core.concurrency import side_by_side
 from polltide.core.files import Folder
 from polltide.core.joins import join_lookup
-from polltide.core.partitioning import spread
+from polltide.core.partitioning import cluster, spread
 from polltide.core.scratch import output_folder
 
 logger = logging.getLogger(__name__)
 
-# After this many partial writes they are folded into one, which keeps reading cheap.
+# A table with more versions than this has its newest ones folded together, which keeps reading cheap.
 MAX_VERSIONS = 16
 _REPLACED_KEYS = "replaced-keys"
 _VERSION_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{8}")
@@ -84,7 +85,7 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of the published tables; none before the first commit."""
-        return sorted(_layouts(self._state()))
+        return sorted(self._state()["tables"])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch is already committed, so that its replay must be skipped."""
@@ -92,45 +93,47 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold current rows of a table, oldest first."""
-        versions = self._state()["versions"]
-        return [f"{self.root}/{each['folder']}/{name}" for each in versions if name in each["tables"]]
+        return [f"{self.root}/{version['folder']}/{name}" for version in self._state()["tables"].get(name, [])]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or abandoned writes, which a retention job may clear once no one reads them."""
         state = self._state()
-        current = {version["folder"] for version in state["versions"]}
+        current = {version["folder"] for versions in state["tables"].values() for version in versions}
         written = filter(None, map(_VERSION_FOLDER.fullmatch, Folder(self.spark, self.root).names()))
         finished = [match[0] for match in written if int(match[1]) <= state["number"]]
         return [f"{self.root}/{folder}" for folder in finished if folder not in current]
 
     def read(self, name: str) -> DataFrame:
         """The table as of the latest commit. Later commits don't change the returned frame."""
-        return self._read(self._state(), name)
+        state = self._state()
+        if name not in state["tables"]:
+            raise FileNotFoundError(f"No table {name} has been published under {self.root}")
+        return self._merge(name, state["tables"][name], state["keys"])
 
     def replace_all(self, tables: Mapping[str, Table]) -> None:
-        """Publish ``tables`` in place of everything stored so far."""
+        """Replace all rows of ``tables`` at once. Other tables stay as they are."""
         state = self._state()
-        self._commit({**state, "versions": [self._write(state, tables)]})
+        state["tables"] |= {name: [version] for name, version in self._write(state, tables).items()}
+        self._commit(state)
 
     def replace(self, keys: DataFrame, tables: Mapping[str, Table], batch_id: int | None = None) -> None:
-        """Replace, in all tables at once, the rows of the given keys; a key without new rows is deleted.
+        """Replace the rows of the given keys in all of ``tables`` at once; a key without new rows is deleted.
 
-        Only the changed rows are written. ``batch_id`` is recorded in the same commit.
+        Only the changed rows are written, and other tables keep those keys. ``batch_id`` goes into the same commit.
         """
         state = self._state()
-        if state["versions"]:
-            tables = {**tables, _REPLACED_KEYS: Table(keys.select(*self.keys).distinct())}
-        state["versions"].append(self._write(state, tables))
+        replaced = keys if any(name in state["tables"] for name in tables) else None
+        for name, version in self._write(state, tables, replaced).items():
+            versions = [*state["tables"].get(name, []), version]
+            state["tables"][name] = self._fold(state, name, versions) if len(versions) > MAX_VERSIONS else versions
         if batch_id is not None:
             state["batch_id"] = batch_id
-        if len(state["versions"]) > MAX_VERSIONS:
-            state["versions"] = [self._fold(state)]
         self._commit(state)
 
     def _state(self) -> dict:
         number = self._count_commits()
         if not number:
-            return {"number": 0, "batch_id": -1, "keys": self.keys, "versions": []}
+            return {"number": 0, "batch_id": -1, "keys": self.keys, "tables": {}}
         state = json.loads(self._commits.read_text(_commit_name(number)))
         return {**state, "keys": self.keys or state["keys"]}
 
@@ -144,37 +147,51 @@ class Store:
     def _commit(self, state: dict) -> None:
         number = state["number"] + 1
         self._commits.publish_text(_commit_name(number), json.dumps({**state, "number": number}))
-        logger.info("Published %s under %s as commit %d", ", ".join(_layouts(state)), self.root, number)
+        logger.info("Commit %d under %s holds %s", number, self.root, ", ".join(state["tables"]))
 
-    def _write(self, state: dict, tables: Mapping[str, Table]) -> dict:
+    def _write(self, state: dict, tables: Mapping[str, Table], replaced: DataFrame | None = None) -> dict[str, dict]:
+        """Write a new folder, and describe the version that it holds of each table."""
         folder = f"v{state['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        writes = [partial(table.write, f"{self.root}/{folder}/{name}") for name, table in tables.items()]
-        side_by_side(self.spark, *writes)
-        return {"folder": folder, "tables": {name: table.describe() for name, table in tables.items()}}
-
-    def _fold(self, state: dict) -> dict:
-        current = {name: Table(self._read(state, name), **layout) for name, layout in _layouts(state).items()}
-        return self._write(state, current)
-
-    def _read(self, state: dict, name: str) -> DataFrame:
-        if name not in _layouts(state):
-            raise FileNotFoundError(f"No table {name} has been published under {self.root}")
-        rows = self._stack(state, name)
-        if len(state["versions"]) > 1:
-            replaced = self._stack(state, _REPLACED_KEYS)
-            latest = replaced.groupBy(*state["keys"]).agg(F.max("_version").alias("_latest"))
-            rows = join_lookup(rows, latest, state["keys"], "left").where("_version >= coalesce(_latest, 0)")
-        return rows.drop("_version", "_latest")
-
-    def _stack(self, state: dict, name: str) -> DataFrame:
-        """The table's rows from all current versions, each marked with the place of its version."""
-        parts = []
-        for place, version in enumerate(state["versions"]):
-            if name in version["tables"]:
-                schema = StructType.fromJson(version["tables"][name]["schema"])
-                part = self.spark.read.schema(schema).parquet(f"{self.root}/{version['folder']}/{name}")
-                parts.append(part.select(*schema.names, F.lit(place).alias("_version")))
-        return reduce(DataFrame.unionByName, parts)
+        keys = {} if replaced is None else {_REPLACED_KEYS: Table(replaced.select(*state["keys"]).distinct())}
+        parts = {**tables, **keys}
+        side_by_side(self.spark, *(partial(part.write, f"{self.root}/{folder}/{name}") for name, part in parts.items()))
+        return {
+            name: {"folder": folder, "parts": {part: parts[part].describe() for part in (name, *keys)}}
+            for name in tables
+        }
+
+    def _fold(self, state: dict, name: str, versions: list[dict]) -> list[dict]:
+        """Fold the newest versions into one, back to the oldest that those after it rival in size.
+
+        Small versions are thus folded with each other, and a large one is rewritten only when the table has
+        changed by as much again. A row is rewritten a logarithmic number of times.
+        """
+        sizes = [Folder(self.spark, f"{self.root}/{version['folder']}/{name}").size() for version in versions]
+        rivalled = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        first = next(rivalled, len(versions) - 2)
+        rows, layout = self._merge(name, versions[first:], state["keys"]), versions[-1]["parts"][name]["layout"]
+        if layout["sort_by"] and not layout["folders"]:
+            rows = cluster(rows, *layout["sort_by"])
+        replaced = self._stack(_REPLACED_KEYS, versions[first:]) if first else None
+        return [*versions[:first], self._write(state, {name: Table(rows, **layout)}, replaced)[name]]
+
+    def _merge(self, name: str, versions: list[dict], keys: list[str]) -> DataFrame:
+        """The rows of these versions that no later one of them replaces."""
+        rows = self._stack(name, versions)
+        if len(versions) > 1:
+            replaced = self._stack(_REPLACED_KEYS, versions[1:])
+            latest = replaced.groupBy(*keys).agg(F.min("_age").alias("_replaced_at"))
+            rows = join_lookup(rows, latest, keys, "left").where("_replaced_at IS NULL OR _age <= _replaced_at")
+        return rows.drop("_age", "_replaced_at")
+
+    def _stack(self, part: str, versions: list[dict]) -> DataFrame:
+        """One part of all these versions, each row with its version's age: 0 for the newest."""
+        frames = []
+        for age, version in enumerate(reversed(versions)):
+            schema = StructType.fromJson(version["parts"][part]["schema"])
+            frame = self.spark.read.schema(schema).parquet(f"{self.root}/{version['folder']}/{part}")
+            frames.append(frame.select(*schema.names, F.lit(age).alias("_age")))
+        return reduce(DataFrame.unionByName, reversed(frames))
 
 
 def publish(spark: SparkSession, output_dir: str | None, **tables: Table) -> Store:
@@ -186,8 +203,3 @@ def publish(spark: SparkSession, output_dir: str | None, **tables: Table) -> Sto
 
 def _commit_name(number: int) -> str:
     return f"{number:09d}.json"
-
-
-def _layouts(state: dict) -> dict[str, dict]:
-    described = (item for version in state["versions"] for item in version["tables"].items())
-    return {name: table["layout"] for name, table in described if name != _REPLACED_KEYS}

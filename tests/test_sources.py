@@ -89,13 +89,41 @@ def test_a_failed_write_exposes_none_of_its_tables(store, table):
     with pytest.raises(PySparkException, match="stopped"):
         store.replace_all({"first": table((1, "new")), "second": failing})
     assert tuples_of(store.read("first")) == [(1, "old")]
-    store.replace_all({"first": table((1, "new"))})
-    assert (store.tables(), tuples_of(store.read("first"))) == (["first"], [(1, "new")])
+    store.replace_all({"first": table((1, "new")), "second": table()})
+    assert (tuples_of(store.read("first")), tuples_of(store.read("second"))) == ([(1, "new")], [])
     (current,) = store.folders("first")
     assert len(store.superseded_folders()) == 2
     assert not current.startswith(tuple(store.superseded_folders()))
 
 
+def test_a_write_leaves_other_tables_alone(store, table):
+    store.replace_all({"mine": table((1, "old"), (2, "old")), "theirs": table((1, "kept"), (2, "kept"))})
+    store.replace(table((1, "")).rows, {"mine": table()})
+    assert tuples_of(store.read("mine")) == [(2, "old")]
+    store.replace_all({"mine": table((3, "new"))})
+    assert tuples_of(store.read("theirs")) == [(1, "kept"), (2, "kept")]
+    assert not store.folders("theirs")[0].startswith(tuple(store.superseded_folders()))
+
+
+def test_small_batches_leave_a_large_base_unwritten(spark, store, table):
+    def wide(start: int) -> Table:
+        return Table(spark.range(start, 30_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), ["key"])
+
+    store.replace_all({"rows": wide(0)})
+    (base,) = store.folders("rows")
+    for key in range(45):
+        # Every third batch deletes its key, and all of them update key 0.
+        store.replace(table((key, ""), (0, "")).rows, {"rows": table((0, str(key)), *[(key, "new")][: key % 3])})
+        assert store.folders("rows")[0] == base and len(store.folders("rows")) <= store_module.MAX_VERSIONS
+    changed = [(0, "44"), *((key, "new") for key in range(45) if key % 3)]
+    assert tuples_of(store.read("rows").where("key < 45")) == changed
+
+    while store.folders("rows")[0] == base:
+        store.replace(wide(45).rows, {"rows": wide(45)})
+    assert tuples_of(store.read("rows").where("key < 45")) == changed
+    assert store.read("rows").count() == 30_000 - 14
+
+
 def test_a_repeated_key_blocks_the_commit(store, table):
     with pytest.raises(ValueError, match="repeats a key"):
         store.replace_all({"rows": table((1, "a"), (1, "b"), unique=["key"])})
