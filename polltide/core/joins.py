@@ -1,11 +1,14 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_VALUES = 1_000_000
+_PUSHED_RANGES = 32
 
 
 def fits_broadcast(frame: DataFrame, n_values: Column | None = None) -> bool:
@@ -41,6 +44,18 @@ def flag_matches(facts: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     return join_lookup(facts, marks, listed.columns, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys``, skipping the files that are far from all of those.
+
+    The first key column, which must not be null, is summed up in a fixed number of ranges. These reach the scan,
+    so a table that is filed by that column is read only where it matters.
+    """
+    first = keys.columns[0]
+    groups = keys.select(first).repartitionByRange(_PUSHED_RANGES, first).groupBy(F.spark_partition_id())
+    ranges = [F.col(first).between(low, high) for _, low, high in groups.agg(F.min(first), F.max(first)).collect()]
+    return join_lookup(rows.where(reduce(or_, ranges, F.lit(False))), keys, keys.columns, "left_semi")
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], stamp: Column) -> DataFrame:
     """Each key's rows with the greatest ``stamp``. Ties all stay; rows with a null stamp never do."""
     latest = rows.groupBy(*keys).agg(F.max(stamp).alias("_stamp"))

@@ -59,24 +59,23 @@ def theta_at(position: Column) -> Column:
     return finite(F.get("thetas", position))
 
 
-def _with_reading_list(draws: DataFrame, runs: DataFrame, items: DataFrame, item: Column) -> DataFrame:
-    """Give every draw the array ``wanted`` of its run's items. It is no longer than the run's labels."""
+def _with_reading_list(draws: DataFrame, nodes: DataFrame, items: DataFrame, item: Column) -> DataFrame:
+    """Give every draw the array ``wanted`` of its run's items, which are made from ``nodes`` and no larger."""
     lists = items.groupBy("run_id").agg(F.collect_list(item).alias("wanted"))
-    # Labels compress so well that the size of their file says little, so they are counted.
-    n_nodes = runs.agg(F.sum(F.size("node_labels"))).first()[0] or 0
-    return join_lookup(draws, lists.hint("broadcast" if n_nodes <= MAX_BROADCAST_NODES else "merge"), ["run_id"])
+    # Nodes compress so well that the size of their file says little, so they are counted.
+    return join_lookup(draws, lists.hint("broadcast" if nodes.count() <= MAX_BROADCAST_NODES else "merge"), ["run_id"])
 
 
 def node_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
     """One ``theta`` per draw and node that has one, with the node's position."""
-    return _read_values(_with_reading_list(dump.draws(), dump.runs, nodes, F.struct("position")))
+    return _read_values(_with_reading_list(dump.draws(), nodes, nodes, F.struct("position")))
 
 
 def labelled_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
     """One ``theta`` per draw and node that has one, with the node's labels. A run's rows lie together."""
     labels = F.struct("position", "day", "option", "est_date", "colour")
     draws = cluster(dump.draws(), "run_id", "sim")
-    return _read_values(_with_reading_list(draws, dump.runs, nodes, labels)).drop("position")
+    return _read_values(_with_reading_list(draws, nodes, nodes, labels)).drop("position")
 
 
 def _read_values(listed: DataFrame) -> DataFrame:
@@ -92,8 +91,24 @@ def misshapen_draws(dump: SamplerDump) -> DataFrame:
 
 
 def node_means(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
-    """The nodes that have draws, with their ``mean``."""
-    return nodes.join(node_values(dump, nodes).groupBy(*NODE).agg(F.avg("theta").alias("mean")), NODE)
+    """The nodes that have draws, with their ``mean``. It is meant for a few nodes of each run.
+
+    Their values are read first, and repeated draws removed only then, so the rest of a draw is never shuffled.
+    """
+    values = _read_values(_with_reading_list(dump.chains, nodes, nodes, F.struct("position"))).distinct()
+    return nodes.join(values.groupBy(*NODE).agg(F.avg("theta").alias("mean")), NODE)
+
+
+def drawn_options(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
+    """Each run's options that have a value in any draw, with their colours. The test stays inside a draw's row."""
+
+    def has_value(option: Column) -> Column:
+        return F.exists(option["positions"], lambda position: theta_at(position).isNotNull())
+
+    options = nodes.groupBy("run_id", "option", "colour").agg(F.collect_list("position").alias("positions"))
+    listed = _with_reading_list(dump.chains, nodes, options, F.struct("option", "colour", "positions"))
+    names = F.transform(F.filter("wanted", has_value), lambda option: option.dropFields("positions"))
+    return listed.select("run_id", names.alias("names")).distinct().select("run_id", F.inline("names")).distinct()
 
 
 def node_summaries(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
@@ -131,10 +146,10 @@ def _exact_quantiles(
     return summaries.withColumnRenamed("n", "n_draws")
 
 
-def with_winners(draws: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_winners(draws: DataFrame, nodes: DataFrame) -> DataFrame:
     """Reduce each draw to ``winners``: the positions of every day's largest values, ties included.
 
-    This is decided inside the draw's row, so it needs no shuffle of values and accepts a stream.
+    This is decided inside the draw's row, so it needs no shuffle of values.
     """
 
     def day_winners(positions: Column) -> Column:
@@ -146,14 +161,14 @@ def with_winners(draws: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFra
         )
 
     days = nodes.groupBy("run_id", "day").agg(F.collect_list("position").alias("positions"))
-    listed = _with_reading_list(draws, runs, days, F.col("positions"))
+    listed = _with_reading_list(draws, nodes, days, F.col("positions"))
     return listed.select("run_id", "sim", F.flatten(F.transform("wanted", day_winners)).alias("winners"))
 
 
 def win_counts(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
     """The nodes that come first on their day in some draw, with ``n_wins`` and their part of the day's wins."""
     # The outer explode keeps Spark from working out the winners a second time just to test for none.
-    wins = with_winners(dump.draws(), dump.runs, nodes).withColumn("position", F.explode_outer("winners"))
+    wins = with_winners(dump.chains, nodes).distinct().withColumn("position", F.explode_outer("winners"))
     counted = nodes.join(wins.groupBy(*NODE).agg(F.count("*").alias("n_wins")), NODE)
     return counted.withColumn("prob", F.col("n_wins") / F.sum("n_wins").over(Window.partitionBy("run_id", "day")))
 
@@ -167,7 +182,7 @@ def lead_summaries(dump: SamplerDump, nodes: DataFrame, races: DataFrame) -> Dat
         .agg(first.alias("first"), second.alias("second"))
     )
     leads = (
-        _with_reading_list(dump.draws(), dump.runs, pairs, F.struct("day", "est_date", "first", "second"))
+        _with_reading_list(dump.draws(), nodes, pairs, F.struct("day", "est_date", "first", "second"))
         .select("run_id", "thetas", F.inline("wanted"))
         .withColumns({side: theta_at(F.col(side)) for side in ("first", "second")})
         .selectExpr("run_id", "day", "est_date", "100 * first - 100 * second AS lead", "first > second AS ahead")

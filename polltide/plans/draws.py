@@ -77,7 +77,7 @@ def chart_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each run's ordered win-probability bars at its horizon, with contenders who never win."""
     dump, nodes = _read(spark, data_dir)
     wins = draws.win_counts(dump, nodes.where("est_date = horizon"))
-    colours = draws.node_means(dump, nodes).select("run_id", "option", "colour").distinct()
+    colours = draws.drawn_options(dump, nodes)
     chances = charts.contender_chances(wins, read_table(spark, data_dir, "races"), colours, "run_id")
     return charts.win_bars(chances, "run_id")
 
@@ -85,4 +85,4 @@ def chart_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read(spark: SparkSession, data_dir: str, wanted: str = "true") -> tuple[SamplerDump, DataFrame]:
     """The dumps, and those of their nodes that meet a condition."""
     dump = SamplerDump.read(spark, data_dir)
-    return dump, draws.decode_nodes(dump.runs).where(wanted)
+    return dump, materialise(draws.decode_nodes(dump.runs).where(wanted))

@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.joins import rows_with_keys
+from polltide.core.scratch import materialise
 from polltide.sources.store import Store
 from polltide.sources.tables import conform, read_tables
 
+# The columns of a sheet that no cleaning step reads.
+FREE_TEXT = ("source_url", "notes")
+
 
 @dataclass(frozen=True)
 class Workbook:
@@ -46,6 +52,15 @@ class Workbook:
         """Only the sheet rows that meet a condition."""
         return self.with_sheet(self.sheet.where(condition))
 
+    def entered_by(self, day: date) -> Self:
+        """Only the sheet rows that had been typed by the end of a day, in UTC."""
+        return self.rows_where(F.col("entered_at") < datetime.combine(day + timedelta(days=1), time(tzinfo=UTC)))
+
+    def extract(self, races: DataFrame) -> Self:
+        """Only these races, with their sheets' rows picked out once into a working table."""
+        rows = rows_with_keys(self.sheet.drop(*FREE_TEXT), races.select("sheet"))
+        return type(self)(materialise(rows), races, rows_with_keys(self.rules, races.select("race_id")))
+
     def only_races(self, race_ids: Sequence[int] | None) -> Self:
         """Only the listed races, or all for None. The scan then skips the other races' sheets."""
         if race_ids is None:

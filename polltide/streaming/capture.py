@@ -1,14 +1,17 @@
 """Following the capture database while results and corrections are saved."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.core.joins import join_lookup
+from polltide.core.joins import broadcast_if_small, join_lookup
+from polltide.core.partitioning import shuffle_width
 from polltide.core.scratch import output_folder
 from polltide.operators.capture import with_party_colour
 from polltide.sources.store import Store
 from polltide.sources.tables import read_table, stream_table
-from polltide.streaming.sinks import AppendedTable, merging, run_streams
+from polltide.streaming.sinks import AppendedTable, lasting_number, merging, run_streams, with_stored_rows
 
 # A vote belongs to its entry if the two were saved at most this far apart.
 PAIRING_WINDOW = "INTERVAL 1 HOUR"
@@ -26,12 +29,9 @@ def stream_latest_entry(
     store = Store(spark, output_folder(spark, output_dir), ["form_id"])
     entries = stream_table(spark, data_dir, "result_entries", files_per_batch).dropna(subset=["form_id", "created_at"])
 
-    def merge(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-        forms = arrived.select("form_id").distinct()
-        known = arrived.withColumn("n_superseded", F.lit(0).cast("bigint"))
-        if store.tables():
-            known = known.unionByName(join_lookup(store.read("entries"), forms, ["form_id"], "left_semi"))
-        return forms, _latest_entries(known)
+    def merge(arrived: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        known = with_stored_rows(arrived.withColumn("n_superseded", F.lit(0).cast("bigint")), store, "entries")
+        return arrived, {"entries": _latest_entries(known)}
 
     run_streams(merging(entries, store, "entries", merge), interval=interval)
     return store.read("entries")
@@ -54,15 +54,17 @@ def stream_entry_votes_join(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    lanes: int = 4,
-    forget_after: str | None = None,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Append each vote to a table together with its entry, whichever of the two is saved first.
 
-    Spark doesn't split hot keys in a join of streams, so an entry's votes are dealt over ``lanes`` and the
-    entry waits in each. That number must stay the same across restarts. Rows wait for ever, unless
-    ``forget_after``, such as '30 days', bounds the state at the price of pairs that arrive even later.
+    Rows wait for their partners for ever, so no pair is lost to lateness. Spark doesn't split hot keys in a join of
+    streams, so an entry's votes are dealt over ``lanes`` and the entry waits in each. More lanes spread a hot entry
+    further but multiply the state; the default grows with the root of the shuffle partitions. The number is fixed
+    when the stream first starts.
     """
+    root = output_folder(spark, output_dir)
+    lanes = lasting_number(spark, root, "lanes", lanes or math.ceil(2 * math.sqrt(shuffle_width(spark))))
     entries = stream_table(spark, data_dir, "result_entries", files_per_batch).select(
         "entry_id", "form_id", F.col("created_at").alias("entry_at"), F.explode(F.lit(list(range(lanes)))).alias("lane")
     )
@@ -74,14 +76,13 @@ def stream_entry_votes_join(
         "pct",
         lane.alias("vote_lane"),
     )
-    if forget_after:
-        entries, votes = entries.withWatermark("entry_at", forget_after), votes.withWatermark("vote_at", forget_after)
     paired = F.expr(
         f"""entry_id = vote_entry_id AND lane = vote_lane
         AND vote_at >= entry_at - {PAIRING_WINDOW} AND vote_at <= entry_at + {PAIRING_WINDOW}"""
     )
-    pairs = with_party_colour(entries.join(votes, paired), read_table(spark, data_dir, "party_colours"))
+    colours = broadcast_if_small(read_table(spark, data_dir, "party_colours"))
+    pairs = with_party_colour(entries.join(votes, paired), colours)
     columns = ["entry_id", "form_id", "entry_at", "vote_at", "party", "pct", "colour"]
-    table = AppendedTable(pairs.select(*columns), output_folder(spark, output_dir), "pairs")
+    table = AppendedTable(pairs.select(*columns), root, "pairs")
     run_streams(table.writer, interval=interval)
     return table.read()

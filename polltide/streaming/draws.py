@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polltide.core.joins import join_lookup
 from polltide.core.scratch import materialise, output_folder
 from polltide.operators.draws import NODE, decode_nodes, with_winners
 from polltide.sources.store import Store
 from polltide.sources.tables import read_table, stream_table
-from polltide.streaming.copies import without_copies
-from polltide.streaming.sinks import run_streams, upserting
+from polltide.streaming.sinks import merging, run_streams, with_stored_rows
 
 # The position, beside those of the nodes, under which a run's draws themselves are counted.
 _ALL_DRAWS = -1
@@ -24,17 +24,26 @@ def stream_win_probability(
 ) -> DataFrame:
     """Keep count of each run's draws and of who wins them at its horizon; return the win probabilities.
 
-    A draw is reduced to its winners before the shuffle, so the state holds a few numbers per draw.
+    A draw is reduced to its winners, and each of those to one bit in a block of 64 draws. A draw that is sent again
+    sets the same bits, so it counts once however late it comes, and a long run spreads over many keys.
     """
-    store = Store(spark, output_folder(spark, output_dir), NODE)
-    runs = read_table(spark, data_dir, "sampler_runs")
-    nodes = materialise(decode_nodes(runs).where("est_date = horizon"))
-    draws = with_winners(stream_table(spark, data_dir, "sampler_chains", files_per_batch), runs, nodes)
-    counted = F.when(F.size("winners") > 0, F.array_append("winners", _ALL_DRAWS))
-    marks = without_copies(draws.select("run_id", "sim", F.explode(counted).alias("position")))
-    run_streams(upserting(marks.groupBy(*NODE).agg(F.count("*").alias("n")), store, "counts"), interval=interval)
-
-    counts = store.read("counts")
+    store = Store(spark, output_folder(spark, output_dir), ["run_id", "block"])
+    nodes = materialise(decode_nodes(read_table(spark, data_dir, "sampler_runs")).where("est_date = horizon"))
+
+    def combined(marks: DataFrame) -> DataFrame:
+        return marks.groupBy(*NODE, "block").agg(F.bit_or("draws").alias("draws"))
+
+    def merge(arrived: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        wanted = join_lookup(nodes, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+        counted = F.when(F.size("winners") > 0, F.array_append("winners", _ALL_DRAWS))
+        marks = with_winners(arrived, wanted).withColumn("position", F.explode(counted))
+        new = materialise(combined(marks.selectExpr(*NODE, "sim >> 6 AS block", "1L << (sim & 63) AS draws")))
+        return new, {"counts": combined(with_stored_rows(new, store, "counts")).withColumn("n", F.bit_count("draws"))}
+
+    chains = stream_table(spark, data_dir, "sampler_chains", files_per_batch)
+    run_streams(merging(chains, store, "counts", merge), interval=interval)
+
+    counts = store.read("counts").groupBy(*NODE).agg(F.sum("n").alias("n"))
     totals = counts.where(F.col("position") == _ALL_DRAWS).selectExpr("run_id", "n AS n_draws")
     prob = F.col("n") / F.sum("n").over(Window.partitionBy("run_id"))
     wins = counts.join(nodes, NODE).join(totals, "run_id")

@@ -2,11 +2,14 @@
 
 Polls are entered weeks late and dates get mistyped, so no job here sets a watermark: nothing is ever dropped
 for being late. Their state has one small entry per poll, week or distinct row.
+
+One sheet may hold most of a batch, and Spark can't split hot keys inside a stateful stream. So the jobs that need
+races and rules join each batch as an ordinary table, and keep their running figures in the store.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.core.scratch import materialise, output_folder
@@ -15,19 +18,22 @@ from polltide.functions.numbers import exact, strict_sum, total_status
 from polltide.model.inputs import model_input
 from polltide.model.posterior import by_option
 from polltide.model.walk import daily_states
-from polltide.operators.options import place_among_contenders, rename_options
+from polltide.operators.options import harmonised_rows
 from polltide.operators.polls import POLL_KEY, stored_polls, with_poll_key
-from polltide.operators.sheet import TYPED_COLUMNS, required_names, select_race_rows, touched_races, type_sheet
+from polltide.operators.sheet import TYPED_COLUMNS, touched_races, type_sheet
 from polltide.settings import AS_OF
 from polltide.sources.store import Store
 from polltide.sources.tables import stream_table
-from polltide.sources.workbook import Workbook
+from polltide.sources.workbook import FREE_TEXT, Workbook
 from polltide.streaming.copies import without_copies
-from polltide.streaming.sinks import AppendedTable, merging, run_streams, upserting
+from polltide.streaming.sinks import AppendedTable, merging, run_streams, upserting, with_stored_rows
 
 # A row entered more than this many days after its fieldwork ended counts as late.
 LATE_AFTER_DAYS = 14
 
+# The folders that received rows are filed in. Rows already received depend on this number.
+SHEET_BUCKETS = 64
+
 # Rows that agree in these raw cells are copies of each other.
 COPY_COLUMNS = [
     "sheet", "poll_id", "house", "start_date", "end_date", "question", "matchup", "candidate", "party",
@@ -118,19 +124,22 @@ def stream_contender_coverage(
     """Announce each poll once its rows have named all of its race's contenders, with the time they had."""
     store = Store(spark, output_folder(spark, output_dir), POLL_KEY)
     book = _streaming_book(spark, data_dir, files_per_batch)
-    # A poll's state is one time per contender, so it doesn't grow with repeated rows.
-    most_required = book.races.agg(F.max(F.size(required_names()))).first()[0] or 1
-    first_named = [
-        F.min(F.when(F.col("contender_no") == place, F.col("entered_at"))) for place in range(1, most_required + 1)
-    ]
-    complete = (
-        with_poll_key(_contender_rows(book))
-        .groupBy(*POLL_KEY, "n_required")
-        .agg(F.min("entered_at").alias("first_entered"), F.array_compact(F.array(*first_named)).alias("named"))
-        .where("size(named) = n_required")
-        .select(*POLL_KEY, F.coalesce(F.array_max("named"), "first_entered").alias("complete_at"))
-    )
-    run_streams(upserting(complete, store, "complete_polls"), interval=interval)
+
+    def first_named(rows: DataFrame) -> DataFrame:
+        """One time per poll and contender, with number 0 for all other options."""
+        return rows.groupBy(*POLL_KEY, "n_required", "contender_no").agg(F.min("entered_at").alias("entered_at"))
+
+    def merge(arrived: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        new = materialise(first_named(with_poll_key(harmonised_rows(book.with_sheet(arrived)))))
+        named = first_named(with_stored_rows(new, store, "named"))
+        named_at = F.when(F.col("contender_no") > 0, F.col("entered_at"))
+        polls = named.groupBy(*POLL_KEY, "n_required").agg(
+            F.count(named_at).alias("n_named"), F.coalesce(F.max(named_at), F.min("entered_at")).alias("complete_at")
+        )
+        complete = polls.where("n_named = n_required").select(*POLL_KEY, "complete_at")
+        return new, {"named": named, "complete_polls": complete}
+
+    run_streams(merging(book.sheet, store, "complete_polls", merge), interval=interval)
     return store.read("complete_polls")
 
 
@@ -144,20 +153,30 @@ def stream_weekly_shares(
 ) -> DataFrame:
     """Keep each contender's average share by week of fieldwork, correcting old weeks as late polls arrive."""
     store = Store(spark, output_folder(spark, output_dir), ["race_id", "week_start", "option"])
-    weeks = (
-        _contender_rows(_streaming_book(spark, data_dir, files_per_batch))
-        .where("contender_no > 0 AND end_date IS NOT NULL AND pct BETWEEN 0 AND 100")
-        .withColumns({"week_start": week_start(F.col("end_date")), "option": F.col("renamed")})
-        .groupBy(*store.keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("pct").alias("mean_pct"),
-            F.min("pct").alias("min_pct"),
-            F.max("pct").alias("max_pct"),
+    book = _streaming_book(spark, data_dir, files_per_batch)
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*store.keys).agg(
+            F.sum("n_rows").alias("n_rows"),
+            exact(F.sum("total")).alias("total"),
+            F.min("min_pct").alias("min_pct"),
+            F.max("max_pct").alias("max_pct"),
         )
-    )
-    run_streams(upserting(weeks, store, "weeks"), interval=interval)
-    return store.read("weeks")
+
+    def merge(arrived: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        pct = F.col("pct")
+        rows = (
+            harmonised_rows(book.with_sheet(arrived))
+            .where("contender_no > 0 AND end_date IS NOT NULL AND pct BETWEEN 0 AND 100")
+            .withColumns({"week_start": week_start(F.col("end_date")), "option": F.col("renamed")})
+            .withColumns({"n_rows": F.lit(1), "total": exact(pct), "min_pct": pct, "max_pct": pct})
+        )
+        new = materialise(combined(rows))
+        mean = F.col("total").cast("double") / F.col("n_rows")
+        return new, {"weeks": combined(with_stored_rows(new, store, "weeks")).withColumn("mean_pct", mean)}
+
+    run_streams(merging(book.sheet, store, "weeks", merge), interval=interval)
+    return store.read("weeks").select(*store.keys, "n_rows", "mean_pct", "min_pct", "max_pct")
 
 
 def stream_estimate_refresh(
@@ -172,18 +191,20 @@ def stream_estimate_refresh(
     """Keep every race's current estimate fresh, recomputing the races that each batch of rows touches.
 
     A late row can complete or disqualify an old poll, so one stream keeps all rows in a table, and a second
-    follows that table and estimates the touched races from all their rows.
+    follows that table and estimates the touched races from all their rows. The table is filed in buckets by sheet,
+    and a batch reads only the buckets of its own sheets.
     """
     root = output_folder(spark, output_dir)
     book = _streaming_book(spark, data_dir, files_per_batch)
-    received = AppendedTable(book.sheet.drop("source_url", "notes"), root, "received")
+    received = AppendedTable(book.sheet.withColumn("bucket", _sheet_bucket()), root, "received", ["bucket"])
     store = Store(spark, f"{root}/as_of={as_of}", ["race_id"])
 
-    def refresh(new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def refresh(new_rows: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         races = materialise(touched_races(book.with_sheet(new_rows)))
-        polls = stored_polls(book.with_sheet(received.read()).with_races(races))
-        estimate = by_option(daily_states(model_input(polls, as_of), last_day_only=True))
-        return races, estimate.select("race_id", "option", "n_polls", "mean", "sd")
+        buckets = [bucket for (bucket,) in races.select(_sheet_bucket()).distinct().collect()]
+        touched = book.with_sheet(received.read().where(F.col("bucket").isin(buckets))).extract(races)
+        estimate = by_option(daily_states(model_input(stored_polls(touched), as_of), last_day_only=True))
+        return races, {"estimate": estimate.select("race_id", "option", "n_polls", "mean", "sd")}
 
     run_streams(received.writer)
     refreshing = merging(received.stream(), store, "estimate", refresh)
@@ -192,9 +213,9 @@ def stream_estimate_refresh(
 
 
 def _streaming_book(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> Workbook:
-    return Workbook.read(spark, data_dir).with_sheet(stream_table(spark, data_dir, "poll_sheet", files_per_batch))
+    rows = stream_table(spark, data_dir, "poll_sheet", files_per_batch)
+    return Workbook.read(spark, data_dir).with_sheet(rows.drop(*FREE_TEXT))
 
 
-def _contender_rows(book: Workbook) -> DataFrame:
-    """Race rows with their place among the contenders. A stream has no dictionary, so each row is renamed."""
-    return place_among_contenders(rename_options(select_race_rows(book), book.rules), book.races)
+def _sheet_bucket() -> Column:
+    return F.pmod(F.hash("sheet"), F.lit(SHEET_BUCKETS))

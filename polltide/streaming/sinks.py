@@ -5,11 +5,13 @@ where it stopped. Without an ``interval`` it catches up with its input and retur
 '1 minute', it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from polltide.core.files import Folder
+from polltide.core.joins import rows_with_keys
 from polltide.core.scratch import materialise, scratch_scope
 from polltide.sources.store import Store, Table
 
@@ -17,13 +19,12 @@ from polltide.sources.store import Store, Table
 class AppendedTable:
     """A Parquet table that a stream appends to. Spark's own file log hides half-written batches."""
 
-    def __init__(self, rows: DataFrame, root: str, name: str):
+    def __init__(self, rows: DataFrame, root: str, name: str, folders: Sequence[str] = ()):
         self._spark: SparkSession = rows.sparkSession
         self._schema = rows.schema
         self._path = f"{root}/{name}"
-        self.writer = rows.writeStream.format("parquet").options(
-            path=self._path, checkpointLocation=f"{root}/_progress/{name}"
-        )
+        writer = rows.writeStream.format("parquet").partitionBy(*folders)
+        self.writer = writer.options(path=self._path, checkpointLocation=f"{root}/_progress/{name}")
 
     def read(self) -> DataFrame:
         """The rows appended so far."""
@@ -35,17 +36,20 @@ class AppendedTable:
 
 
 def merging(
-    rows: DataFrame, store: Store, name: str, merge: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    rows: DataFrame, store: Store, name: str, merge: Callable[[DataFrame], tuple[DataFrame, Mapping[str, DataFrame]]]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to ``merge``, which returns the keys to replace and their new rows."""
+    """A writer that hands each batch to ``merge``, which returns the keys to replace and each table's new rows.
+
+    Within ``merge`` the batch is an ordinary table, so Spark splits hot keys in its joins as it does in any batch job.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Even a replayed batch is computed in full, since that is what advances the stream's state.
             changes = materialise(batch, store.spark)
             if not store.has_batch(batch_id):
-                keys, new_rows = merge(changes)
-                store.replace(keys, {name: Table(new_rows)}, batch_id)
+                keys, tables = merge(changes)
+                store.replace(keys, {table: Table(new, store.keys) for table, new in tables.items()}, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
@@ -53,7 +57,22 @@ def merging(
 
 def upserting(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
     """A writer that stores each changed row of a streaming aggregate in place of its earlier version."""
-    return merging(rows, store, name, lambda changes: (changes, changes))
+    return merging(rows, store, name, lambda changes: (changes, {name: changes}))
+
+
+def with_stored_rows(arrived: DataFrame, store: Store, name: str) -> DataFrame:
+    """A batch's rows together with the stored rows that have the same keys, in the batch's columns."""
+    if name not in store.tables():
+        return arrived
+    return arrived.unionByName(rows_with_keys(store.read(name), arrived.select(*store.keys)).select(*arrived.columns))
+
+
+def lasting_number(spark: SparkSession, root: str, name: str, initial: int) -> int:
+    """A number that a stream's state depends on. It is recorded with the progress when the stream first starts."""
+    progress = Folder(spark, f"{root}/_progress")
+    if not progress.has(name):
+        progress.publish_text(name, str(initial))
+    return int(progress.read_text(name))
 
 
 def run_streams(*writers: DataStreamWriter, interval: str | None = None) -> None:

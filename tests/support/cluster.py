@@ -1,10 +1,21 @@
 """Making small test data take the plans that large data takes."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from io import StringIO
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from polltide.core import scratch
+
+EAGER_SKEW_SPLITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -33,3 +44,18 @@ def final_plan(frame: DataFrame, capsys) -> str:
     frame.collect()
     frame.explain()
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def record_working_table_plans(patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that from now on receives the plan that each working table is computed with."""
+    plans, write = [], scratch._write_and_read
+
+    def explain_and_write(frame: DataFrame, *target) -> DataFrame:
+        frame.collect()
+        with redirect_stdout(StringIO()) as plan:
+            frame.explain()
+        plans.append(plan.getvalue())
+        return write(frame, *target)
+
+    patch.setattr(scratch, "_write_and_read", explain_and_write)
+    return plans

@@ -4,22 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from polltide.cli import jobs
-from polltide.core.joins import join_lookup
+from polltide.core.joins import join_lookup, rows_with_keys
 from polltide.core.numbering import number_rows
 from polltide.core.partitioning import cluster
+from polltide.core.scratch import materialise
 from polltide.operators import draws
 from polltide.operators.sheet import select_race_rows
+from polltide.sources.sampler import SamplerDump
 from polltide.sources.workbook import Workbook
-from tests.support.cluster import final_plan, many_partitions, session_settings
+from tests.support.cluster import EAGER_SKEW_SPLITS, final_plan, many_partitions, session_settings
 from tests.support.results import assert_same_rows, rows_of
 
-EAGER_SKEW_SPLITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 @pytest.fixture
 def lopsided(spark):
@@ -75,3 +70,21 @@ def test_results_are_the_same_beyond_the_size_limits(name, spark, sample_dir, ex
     monkeypatch.setattr(draws, "MAX_BROADCAST_NODES", 10)
     with many_partitions(spark):
         assert_same_rows(rows_of(jobs()[name](spark, sample_dir)), expected(name))
+
+
+def test_wanted_keys_reach_the_scan(spark, capsys):
+    rows, keys = materialise(spark.range(1000)), spark.range(0, 1000, 7)
+    assert rows_with_keys(rows, keys).count() == keys.count()
+    assert rows_with_keys(rows, keys.limit(0)).isEmpty()
+    plan = final_plan(rows_with_keys(rows, spark.range(7, 8)), capsys)
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in plan
+
+
+@pytest.mark.parametrize("step", [draws.node_means, draws.win_counts, draws.drawn_options])
+def test_whole_draws_are_never_sorted_or_shuffled_for_a_few_of_their_values(step, spark, sample_dir, capsys):
+    dump = SamplerDump.read(spark, sample_dir)
+    step(dump, materialise(draws.decode_nodes(dump.runs))).explain("formatted")
+    operators = [text for text in capsys.readouterr().out.split("\n\n") if "thetas#" in text]
+    kinds = {text.split()[1] for text in operators}
+    assert "Scan" in kinds and kinds <= {"Scan", "Filter", "Project", "BroadcastHashJoin", "Generate"}
+    assert ("Generate" in kinds) == (step is draws.node_means)
