@@ -41,8 +41,9 @@ def strip_accents(text: Column) -> Column:
 
 
 def sentence_case(text: Column) -> Column:
-    """Put the first character in upper case and the rest in lower case."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    """Put the first letter in upper case, even after blanks or signs, and the rest in lower case."""
+    first = F.regexp_instr(text, F.lit(r"\p{L}"))
+    return F.concat(F.upper(F.left(text, first)), F.lower(F.substr(text, first + 1)))
 
 
 def fold_name(text: Column) -> Column:

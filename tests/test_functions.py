@@ -32,6 +32,7 @@ def test_accents_go_whether_composed_or_not(check):
 
 def test_sentence_case_is_not_title_case(check):
     check(text.sentence_case, "string", [("panel EN Línea", "Panel en línea"), ("él", "Él"), ("", "")])
+    check(text.sentence_case, "string", [(" telefónica", " Telefónica"), ("(2) WEB", "(2) Web"), ("12", "12")])
 
 
 def test_snake_case_is_idempotent(check):
