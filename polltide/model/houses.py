@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
-from polltide.core.scratch import materialise
+from polltide.core.scratch import LoopTable, materialise
 from polltide.operators.polls import contender, pct_of
 
 
@@ -33,7 +33,8 @@ def fit_house_effects(cells: DataFrame, penalty: float, tolerance: float) -> Dat
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
-    houses = materialise(
+    table = LoopTable()
+    houses = table.advance(
         _against_race_mean(cells, "lead")
         .groupBy("house")
         .agg(
@@ -47,7 +48,8 @@ def fit_house_effects(cells: DataFrame, penalty: float, tolerance: float) -> Dat
     # The recurrence of Chronopoulos and Gear (1989), which gets all of a step's sums from one pass.
     previous_fit = step = float("inf")
     while True:
-        houses = materialise(_with_response(houses.withColumn("trial", F.expr("residual / diagonal")), cells, penalty))
+        trial = houses.withColumn("trial", F.expr("residual / diagonal"))
+        houses = table.advance(_with_response(trial, cells, penalty))
         worst, fit, curvature = houses.selectExpr(
             "max(abs(residual))", "sum(trial * residual)", "sum(trial * response)"
         ).first()

@@ -49,7 +49,7 @@ def clean_headers(uploads: DataFrame) -> DataFrame:
 
 
 def parse_lines(uploads: DataFrame) -> DataFrame:
-    """Every non-empty data line with its sheet columns, and the ``reason`` if it has to be rejected."""
+    """Every non-empty data line with its sheet columns, and its text and the ``reason`` if it has to be rejected."""
     # The first header for a column wins, so later repeats of a name need no suffix here.
     places = F.transform(F.lit(EXPECTED_COLUMNS), lambda name: F.array_position("columns", name).cast("int"))
     lines = (
@@ -67,7 +67,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
         "sheet",
         *(_cell(name).alias(name) for name in EXPECTED_COLUMNS),
         "uploaded_at",
-        "line",
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
     )
 
