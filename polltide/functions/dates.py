@@ -42,6 +42,11 @@ def long_date_text(day: Column) -> Column:
     return F.concat(_day_and_month(day), F.lit(" "), F.year(day).cast("string"))
 
 
+def spoken_date_text(day: Column) -> Column:
+    """A date like 'el 2 de junio'."""
+    return F.concat(F.lit("el "), F.dayofmonth(day).cast("string"), F.lit(" de "), _pick(MONTHS, F.month(day)))
+
+
 def cover_date_text(day: Column) -> Column:
     """A date like 'LUNES 20 DE MAYO DE 2024'."""
     weekday = _pick(WEEKDAYS, F.weekday(day) + 1)

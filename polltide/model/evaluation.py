@@ -60,10 +60,10 @@ def residuals(inputs: ModelInput) -> DataFrame:
     )
 
 
-def leader_spells(states: DataFrame) -> DataFrame:
-    """Each run's days cut into the longest stretches that have one front-runner."""
-    day, history = Window.partitionBy(*RUN, "day"), Window.partitionBy(*RUN).orderBy("day")
-    leaders = (
+def daily_leaders(states: DataFrame) -> DataFrame:
+    """Each state's front-runner and its mean. Catch-all options can't lead, and a tie goes to the first name."""
+    day = Window.partitionBy(*RUN, "day")
+    return (
         by_option(states.repartition(*RUN))
         .where(~F.col("option").isin(*CATCH_ALL))
         .withColumn("top", F.max("mean").over(day))
@@ -71,8 +71,14 @@ def leader_spells(states: DataFrame) -> DataFrame:
         .groupBy(*RUN, "day", "est_date")
         .agg(F.min("option").alias("leader"), F.min_by("mean", "option").alias("mean"))
     )
+
+
+def leader_spells(states: DataFrame) -> DataFrame:
+    """Each run's days cut into the longest stretches that have one front-runner."""
+    history = Window.partitionBy(*RUN).orderBy("day")
     return (
-        leaders.withColumn("takes_over", ~F.lag("leader").over(history).eqNullSafe(F.col("leader")))
+        daily_leaders(states)
+        .withColumn("takes_over", ~F.lag("leader").over(history).eqNullSafe(F.col("leader")))
         .withColumn("spell_no", F.count_if("takes_over").over(history).cast("int"))
         .groupBy(*RUN, "spell_no", "leader")
         .agg(

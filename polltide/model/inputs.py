@@ -39,47 +39,71 @@ def model_input(polls: DataFrame, horizon: date | Column) -> ModelInput:
     ``horizon`` is one date for all, or a column if races differ or a poll is listed for several horizons.
     """
     usable = polls.withColumn("horizon", F.lit(horizon)).where("end_date < horizon")
-    runs = materialise(_describe_runs(usable))
+    runs = materialise(describe_runs(option_sums(usable)))
+    return ModelInput(runs, place_polls(usable, runs))
+
+
+def place_polls(polls: DataFrame, runs: DataFrame) -> DataFrame:
+    """Put the polls of each run on its day axis, and fill in their missing sizes and shares."""
 
     def completed(option: Column, fill: Column) -> Column:
-        pct = F.coalesce(_usable(pct_of(option)), fill)
-        return F.when(pct == 0, ZERO_FLOOR).otherwise(pct)
+        return above_zero(F.coalesce(usable_pct(pct_of(option)), fill))
 
-    placed = join_lookup(usable, runs, RUN).withColumns(
+    return join_lookup(polls, runs, RUN).withColumns(
         {
             # No poll may end before the longest fieldwork could, so that none reaches back beyond day 1.
             "end_day": F.greatest(F.datediff("end_date", "first_start") + 1, "longest_field"),
-            "n": F.coalesce(_stated_size(), "mean_size"),
-            "n_imputed": _stated_size().isNull(),
+            "n": F.coalesce(stated_size(), "mean_size"),
+            "n_imputed": stated_size().isNull(),
             "pcts": F.zip_with("options", "mean_pcts", completed),
         }
     )
-    return ModelInput(runs, placed)
 
 
-def _stated_size() -> Column:
+def stated_size() -> Column:
+    """A poll's sample size, or null if it gives none that makes sense."""
     return F.when(F.col("n_resp") >= 1, F.col("n_resp"))
 
 
-def _usable(pct: Column) -> Column:
+def usable_pct(pct: Column) -> Column:
+    """A share, or null if it is negative."""
     return F.when(pct >= 0, pct)
 
 
-def _describe_runs(polls: DataFrame) -> DataFrame:
-    """One row per run that has a stated sample size, from a single pass over the polls' answers."""
-    pct = _usable(F.col("answer.pct"))
-    options = (
+def above_zero(pct: Column) -> Column:
+    """A share, or the floor in place of 0."""
+    return F.when(pct == 0, ZERO_FLOOR).otherwise(pct)
+
+
+def option_sums(polls: DataFrame, *keys: str) -> DataFrame:
+    """All that :func:`describe_runs` needs to know, by run, option and any further keys, from a single pass."""
+    pct = usable_pct(F.col("answer.pct"))
+    return (
         polls.select("*", F.posexplode("answers").alias("index", "option", "answer"))
-        .groupBy(*RUN, "option", F.col("answer.colour").alias("colour"))
+        .groupBy(*RUN, *keys, "option", F.col("answer.colour").alias("colour"))
         .agg(
             F.min("start_date").alias("first_start"),
             F.max("field_days").alias("longest_field"),
             F.count_if(F.col("index") == 0).alias("n_polls"),
-            F.sum(_stated_size()).alias("size_sum"),
-            F.count(_stated_size()).alias("n_sizes"),
-            rounded_mean(F.sum(exact(pct)), F.count(pct), places=1).cast("double").alias("mean_pct"),
+            F.sum(stated_size()).alias("size_sum"),
+            F.count(stated_size()).alias("n_sizes"),
+            F.sum(exact(pct)).alias("pct_sum"),
+            F.count(pct).alias("n_pcts"),
         )
     )
+
+
+def merge_option_sums(parts: DataFrame) -> DataFrame:
+    """Combine :func:`option_sums` of several sets of polls into one row per run and option."""
+    added = (F.sum(name).alias(name) for name in ("n_polls", "size_sum", "n_sizes", "pct_sum", "n_pcts"))
+    return parts.groupBy(*RUN, "option", "colour").agg(
+        F.min("first_start").alias("first_start"), F.max("longest_field").alias("longest_field"), *added
+    )
+
+
+def describe_runs(sums: DataFrame) -> DataFrame:
+    """One row per run that has a stated sample size."""
+    options = sums.withColumn("mean_pct", rounded_mean(F.col("pct_sum"), F.col("n_pcts"), places=1).cast("double"))
     modelled = F.when(F.col("mean_pct").isNotNull(), F.struct("option", "colour", "mean_pct"))
     runs = options.groupBy(*RUN).agg(
         F.min("first_start").alias("first_start"),
@@ -115,7 +139,7 @@ def poll_shares(inputs: ModelInput) -> DataFrame:
         inputs.polls.withColumn("total", total)
         .select("*", F.posexplode("options").alias("slot", "option"))
         .withColumns(
-            {"pct": pct, "imputed": _usable(pct_of(F.col("option"))).isNull(), "share": pct / F.col("total")}
+            {"pct": pct, "imputed": usable_pct(pct_of(F.col("option"))).isNull(), "share": pct / F.col("total")}
         )
     )
 

@@ -18,10 +18,13 @@ ship_with_tasks(__name__)
 
 ESTIMATE_COLUMNS = ["race_id", "day", "option", "est_date", "colour", "mean", "q025", "q975"]
 WIN_COLUMNS = ["race_id", "day", "option", "est_date", "colour", "prob"]
+DRAW_COLUMNS = ["race_id", "day", "option", "est_date", "colour", "thetas", "mean", "q025", "q975", "prob"]
 
 # The quadratures take this many weights at a time, which keeps their grids in the processor's cache.
 _WEIGHTS_PER_PASS = 1024
-_DRAWS_SCHEMA = "race_id bigint, horizon date, day int, option string, colour string, thetas array<double>"
+_DRAWS_SCHEMA = """
+    race_id bigint, horizon date, day int, est_date date, option string, colour string, thetas array<double>,
+    mean double, q025 double, q975 double, prob double"""
 
 
 def by_option(states: DataFrame, weights: str = "weights", **figures: Column) -> DataFrame:
@@ -68,7 +71,16 @@ def _per_state(figure: Callable[[np.ndarray], np.ndarray]) -> Column:
 
 
 def draw_shares(states: DataFrame, n_draws: int = N_DRAWS, seed: int = 0) -> DataFrame:
-    """``n_draws`` random share vectors for every state, as one ``theta`` per ``sim`` and option.
+    """:func:`draw_lists` as one ``theta`` per ``sim`` and option."""
+    lists = draw_lists(states, n_draws, seed)
+    draws = lists.select(*RUN, "day", "option", "colour", F.posexplode("thetas").alias("sim", "theta"))
+    return draws.withColumn("sim", F.col("sim") + 1)
+
+
+def draw_lists(states: DataFrame, n_draws: int = N_DRAWS, seed: int = 0) -> DataFrame:
+    """``n_draws`` random share vectors for every state, as each option's list of ``thetas``.
+
+    ``mean``, ``q025``, ``q975`` and ``prob`` are counted from these very draws; tied options each get a first place.
 
     Each state has its own random stream, made from the seed and its key. Draws therefore don't depend on
     partitioning, on retried tasks or on which other days and races are drawn. Days are independent.
@@ -79,22 +91,23 @@ def draw_shares(states: DataFrame, n_draws: int = N_DRAWS, seed: int = 0) -> Dat
             for row in range(batch.num_rows):
                 weights = batch["weights"][row].as_py()
                 generator = np.random.default_rng(batch["stream"][row].as_py() % 2**64)
-                thetas = generator.dirichlet(weights, n_draws).T.ravel()
+                thetas = np.ascontiguousarray(generator.dirichlet(weights, n_draws).T.clip(0, 1))
+                wins = np.count_nonzero(thetas == thetas.max(axis=0), axis=1)
                 offsets = np.arange(0, thetas.size + 1, n_draws, dtype=np.int32)
                 yield pa.record_batch(
                     {
-                        **{name: pa.repeat(batch[name][row], len(weights)) for name in (*RUN, "day")},
+                        **{name: pa.repeat(batch[name][row], len(weights)) for name in (*RUN, "day", "est_date")},
                         "option": batch["options"][row].values,
                         "colour": batch["colours"][row].values,
-                        "thetas": pa.ListArray.from_arrays(offsets, thetas),
+                        "thetas": pa.ListArray.from_arrays(offsets, thetas.ravel()),
+                        "mean": thetas.mean(axis=1),
+                        **dict(zip(("q025", "q975"), np.quantile(thetas, INTERVAL, axis=1))),
+                        "prob": wins / wins.sum(),
                     }
                 )
 
+    if n_draws < 1:
+        raise ValueError("n_draws must be positive")
     stream = F.xxhash64(F.lit(seed).cast("bigint"), *RUN, "day")
-    keyed = states.select(*RUN, "day", "options", "colours", "weights", stream.alias("stream"))
-    return (
-        spread(keyed, *RUN, "day")
-        .mapInArrow(draw, _DRAWS_SCHEMA)
-        .select(*RUN, "day", "option", "colour", F.posexplode("thetas").alias("sim", "theta"))
-        .withColumn("sim", F.col("sim") + 1)
-    )
+    keyed = states.select(*RUN, "day", "est_date", "options", "colours", "weights", stream.alias("stream"))
+    return spread(keyed, *RUN, "day").mapInArrow(draw, _DRAWS_SCHEMA)

@@ -17,6 +17,7 @@ from polltide.operators.polls import (
     with_poll_key,
 )
 from polltide.operators.sheet import (
+    ELIGIBLE,
     IN_PERIOD,
     ON_QUESTION,
     RACE_ROW_COLUMNS,
@@ -115,26 +116,33 @@ def doubled_cells(race_rows: DataFrame) -> DataFrame:
 
 
 def dropped_rows(book: Workbook, assessed: DataFrame) -> DataFrame:
-    """Every row of a race's sheet that doesn't reach its prepared polls, with the first ``reason`` why."""
-    rows = type_pairs(pair_with_races(book.sheet, book.races))
-    rows = flag_matches(rows, rule_texts(book.rules, "deny_poll", "poll_id"), "poll_denied")
-    rows = flag_matches(rows, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
-    row_fate = (
+    """Every row of a race's sheet that doesn't reach its prepared polls, with the first ``reason`` why.
+
+    Most are lost to their race's own settings. Those are set aside before the joins with rules and polls.
+    """
+    pairs = pair_with_races(book.sheet, book.races)
+    early_fate = (
         F.when(F.col("poll_id").isNull(), "no_id")
         .when(F.expr(f"{ON_QUESTION} IS NOT TRUE"), "question")
         .when(F.expr(f"{IN_PERIOD} IS NOT TRUE"), "cutoff")
-        .when(F.col("poll_denied"), "deny_poll")
+    )
+    early = type_pairs(pairs.withColumn("reason", early_fate))
+
+    rows = type_pairs(pairs.where(ELIGIBLE)).withColumn("typed_id", F.col("poll_id"))
+    rows = flag_matches(rows, rule_texts(book.rules, "deny_poll", "poll_id"), "poll_denied")
+    rows = flag_matches(rows, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
+    failed = assessed.where(F.col("fate") != KEPT).withColumn("start_date", F.col("raw_start"))
+    late_fate = (
+        F.when(F.col("poll_denied"), "deny_poll")
         .when(F.col("raw_option").isNull(), "no_option")
         .when(F.col("option_denied"), "deny_option")
+        .otherwise(F.col("fate"))
     )
-    keyed = with_poll_key(rows.withColumns({"row_fate": row_fate, "typed_id": F.col("poll_id")}))
-    failed = assessed.where(F.col("fate") != KEPT).withColumn("start_date", F.col("raw_start"))
-    return (
-        join_lookup(keyed, failed.select(*POLL_KEY, "fate"), POLL_KEY, "left")
-        .withColumns({"reason": F.coalesce("row_fate", "fate"), "poll_id": F.col("typed_id")})
-        .where("reason IS NOT NULL")
-        .select(*RACE_ROW_COLUMNS, "sheet", "question", "reason")
+    late = join_lookup(with_poll_key(rows), failed.select(*POLL_KEY, "fate"), POLL_KEY, "left").withColumns(
+        {"reason": late_fate, "poll_id": F.col("typed_id")}
     )
+    columns = [*RACE_ROW_COLUMNS, "sheet", "question", "reason"]
+    return early.select(*columns).unionByName(late.select(*columns)).where("reason IS NOT NULL")
 
 
 def fate_counts(assessed: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -144,6 +152,32 @@ def fate_counts(assessed: DataFrame, dropped: DataFrame) -> DataFrame:
     return kept.unionByName(lost).groupBy("race_id", "fate").agg(F.sum("n_rows").alias("n_rows"))
 
 
+def poll_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare two assessments, of which the later saw all rows of the earlier, for the polls that either keeps.
+
+    Polls are matched by what identifies them and not by number, since new polls move the numbers of others.
+    """
+
+    def outcomes(assessed: DataFrame) -> DataFrame:
+        shares = F.sort_array(F.map_entries(F.transform_values("answers", lambda _, answer: answer["pct"])))
+        identified = assessed.withColumn("start_date", F.col("raw_start"))
+        return identified.select(*POLL_KEY, "poll_no", "fate", shares.alias("shares"))
+
+    renamed = {"poll_no": "previous_no", "fate": "previous_fate", "shares": "previous_shares"}
+    is_kept, was_kept = F.col("fate") == KEPT, F.col("previous_fate").eqNullSafe(KEPT)
+    change = (
+        F.when(~was_kept, "added")
+        .when(~is_kept, "removed")
+        .when(F.col("shares") != F.col("previous_shares"), "revised")
+        .otherwise("same")
+    )
+    return (
+        join_lookup(outcomes(later), outcomes(earlier).withColumnsRenamed(renamed), POLL_KEY, "left")
+        .where(is_kept | was_kept)
+        .select(*POLL, "poll_id", "house", "previous_no", "previous_fate", "fate", change.alias("change"))
+    )
+
+
 def rule_hits(book: Workbook) -> DataFrame:
     """For every rule, the number of its race's rows that it matches or, if it renames, changes."""
     pairs = pair_with_races(book.sheet.where("poll_id IS NOT NULL"), book.races)

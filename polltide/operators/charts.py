@@ -4,6 +4,8 @@
 and option, with ``run_date``, ``colour``, ``mean``, ``q025`` and ``q975``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from polltide.functions.numbers import whole_percent
 from polltide.functions.text import wrap_words
 from polltide.operators.options import first_rule_values
 from polltide.operators.sheet import required_names
-from polltide.settings import CATCH_ALL
+from polltide.settings import CATCH_ALL, MARKER_DATE, MARKER_LABEL
 
 # Characters per line in the labels at the end of a chart's lines.
 LABEL_WIDTH = 10
+# The height of the marker's label, as a multiple of the chart's highest mean.
+MARKER_HEIGHT = 1.4
 
 
 def estimate_lines(estimate: DataFrame, key: str) -> DataFrame:
@@ -35,8 +39,11 @@ def estimate_lines(estimate: DataFrame, key: str) -> DataFrame:
     return lines.withColumn("label", label).withColumn("label_wrapped", wrap_words(F.col("label"), LABEL_WIDTH))
 
 
-def layered(lines: DataFrame, points: DataFrame) -> DataFrame:
-    """The races' estimate lines and poll points as the two layers of one table."""
+def layered(lines: DataFrame, points: DataFrame, settings: DataFrame, marker_date: date = MARKER_DATE) -> DataFrame:
+    """The races' estimate lines, poll points and marker as the layers of one table.
+
+    A race with an estimate gets the marker, a labelled vertical line, if its report ``settings`` ask for it.
+    """
     drawn = lines.selectExpr(
         "race_id", "'estimate' AS layer", "est_date AS chart_date", "option", "colour", "pct", "pct_low", "pct_high",
         "label_wrapped AS label",
@@ -44,7 +51,10 @@ def layered(lines: DataFrame, points: DataFrame) -> DataFrame:
     polled = points.selectExpr(
         "race_id", "'poll' AS layer", "point_date AS chart_date", "option", "colour", "pct", "poll_no"
     )
-    return drawn.unionByName(polled, allowMissingColumns=True)
+    marker = {"layer": F.lit("marker"), "chart_date": F.lit(marker_date), "label": F.lit(MARKER_LABEL)}
+    heights = lines.groupBy("race_id").agg((F.max("pct") * MARKER_HEIGHT).alias("pct"))
+    marked = heights.join(settings.where("show_marker"), "race_id", "left_semi").withColumns(marker)
+    return drawn.unionByName(polled, allowMissingColumns=True).unionByName(marked, allowMissingColumns=True)
 
 
 def outlook_bands(estimate: DataFrame, rules: DataFrame, key: str) -> DataFrame:

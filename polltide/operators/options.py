@@ -98,6 +98,7 @@ def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
     options. The dictionary is written first, so that its measured size decides whether it is broadcast.
     """
     names = ["sheet", "party", "candidate"]
-    spellings = with_allowed_option(pair_with_races(book.sheet.select(*names).distinct(), book.races), book.rules)
+    typed_names = book.sheet.where("poll_id IS NOT NULL").select(*names).distinct()
+    spellings = with_allowed_option(pair_with_races(typed_names, book.races), book.rules)
     dictionary = materialise(place_among_contenders(harmonise(spellings, book.rules), book.races))
     return type_pairs(of_allowed_poll(join_lookup(book.sheet, dictionary, names), book.rules), verbatim)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
 from polltide.core.numbering import number_rows
-from polltide.functions.dates import cover_date_text, long_date_text, short_date_text
+from polltide.functions.dates import cover_date_text, long_date_text, short_date_text, spoken_date_text
 from polltide.functions.labels import tenths_text, thousands_text, with_percent_sign
 from polltide.functions.numbers import exact, whole_percent
 from polltide.operators.points import point_pct, race_ballots, with_ballot
@@ -26,6 +26,8 @@ RESULT_HOUSE = "RESULTADO"
 
 SHARE_TEXTS = ["first_share", "second_share", "lead_text", "third_share", "undecided_share", "other_share"]
 DETAIL_TEXTS = ["end_text", "n_text", "error_text", "survey_mode"]
+ANNEX_COLUMNS = ["race_id", "position", "page", "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS]
+SLIDE_TEXTS = ["chart_heading", "chart_subheading", "win_chart_title"]
 
 # The headings of the wide form's fixed columns.
 HEADINGS = {
@@ -51,7 +53,7 @@ def poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
 
 def wide_poll_table(listed: DataFrame, races: DataFrame) -> DataFrame:
     """The listed polls as formatted rows, in the wide form."""
-    return _widen(_poll_texts(listed, races), ["house"])
+    return _widen(_poll_texts(listed, races), ["house"], F.array()).select("race_id", "row_no", "labels", "cells")
 
 
 def result_rows(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -65,15 +67,23 @@ def result_rows(means: DataFrame, races: DataFrame, keys: Sequence[str] = ()) ->
 
 def annex_pages(listed: DataFrame, means: DataFrame, races: DataFrame) -> DataFrame:
     """Each race's poll table followed by the unnumbered result row of its ``means``, cut into pages."""
-    annex = _stack(listed, races, _result_texts(means, races.select("race_id", "contenders")))
-    places = F.col("row_no").alias("position"), page_of(F.col("row_no"))
-    return annex.select("race_id", *places, "number_text", "house", *SHARE_TEXTS, *DETAIL_TEXTS)
+    return _stack(listed, races, _result_texts(means, races.select("race_id", "contenders"))).select(*ANNEX_COLUMNS)
 
 
-def wide_annex(listed: DataFrame, means: DataFrame, races: DataFrame, omitted: Sequence[str] = ()) -> DataFrame:
-    """The annex in the wide form, without columns for the ``omitted`` options."""
+def full_annex(
+    listed: DataFrame, means: DataFrame, races: DataFrame, settings: DataFrame, omitted: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`annex_pages` in both forms. The wide one lacks a race's ``hidden_options``, and the ``omitted`` ones."""
     annex = _stack(listed, races, _result_texts(means, race_ballots(listed, races)))
-    return _widen(annex, ["number_text", "house"], omitted)
+    annex = join_lookup(annex, settings.select("race_id", "hidden_options"), ["race_id"], "left")
+    hidden = F.concat(F.coalesce("hidden_options", F.array()), F.lit(list(omitted)))
+    return _widen(annex, ["number_text", "house"], hidden).select(*ANNEX_COLUMNS, "labels", "cells")
+
+
+def annex_lengths(polls: DataFrame, means: DataFrame) -> DataFrame:
+    """The rows and pages of each race's annex, so that nobody has to open the annexes to count them."""
+    rows = polls.select("race_id").unionByName(means.select("race_id").distinct())
+    return rows.groupBy("race_id").agg(F.count("*").alias("n_rows"), page_of(F.count("*")).alias("n_pages"))
 
 
 def page_of(row_no: Column) -> Column:
@@ -92,14 +102,19 @@ def poll_tallies(polls: DataFrame) -> DataFrame:
 
 def headlines(polls: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
     """For every race, the figures and Spanish date lines of its report's cover and headings."""
+    n_polls, last_poll_text = F.coalesce("n_polls", F.lit(0)), long_date_text(F.col("last_poll"))
+    election_day = spoken_date_text(F.col("election_date"))
     return races.join(poll_tallies(polls), "race_id", "left").select(
         "race_id",
-        F.coalesce("n_polls", F.lit(0)).alias("n_polls"),
+        n_polls.alias("n_polls"),
         "first_start",
         "last_poll",
-        long_date_text(F.col("last_poll")).alias("last_poll_text"),
+        last_poll_text.alias("last_poll_text"),
         cover_date_text(F.lit(as_of)).alias("cover_date"),
         F.concat_ws(" ", F.lit("ENCUESTAS"), F.upper("sheet"), F.year("election_date")).alias("title"),
+        F.concat_ws(" ", F.lit("Análisis general:"), n_polls, F.lit("encuestas")).alias("chart_heading"),
+        F.concat(F.lit("Última encuesta:  "), last_poll_text).alias("chart_subheading"),
+        F.concat(F.lit("Pronóstico de probabilidad de triunfo\n"), election_day).alias("win_chart_title"),
     )
 
 
@@ -147,14 +162,15 @@ def _result_texts(means: DataFrame, race_columns: DataFrame, keys: Sequence[str]
 
 
 def _stack(listed: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
-    """The polls' rows, and after each race's last one its result row."""
+    """The polls' rows, and after each race's last one its result row, each with its position and page."""
     next_rows = listed.groupBy("race_id").agg((F.count("*") + 1).alias("row_no"))
-    return _poll_texts(listed, races).unionByName(results.join(next_rows, "race_id"), allowMissingColumns=True)
+    rows = _poll_texts(listed, races).unionByName(results.join(next_rows, "race_id"), allowMissingColumns=True)
+    return rows.withColumns({"position": F.col("row_no"), "page": page_of(F.col("row_no"))})
 
 
-def _widen(rows: DataFrame, leading: Sequence[str], omitted: Sequence[str] = ()) -> DataFrame:
-    """Order the columns: the lead follows the two favourites, and unexpected options come last of all."""
-    options = F.array_except(F.map_keys("ballot"), F.lit(list(omitted)).cast("array<string>"))
+def _widen(rows: DataFrame, leading: Sequence[str], hidden: Column) -> DataFrame:
+    """Add ``labels`` and ``cells``: the lead follows the two favourites, and unexpected options come last of all."""
+    options = F.array_except(F.map_keys("ballot"), hidden.cast("array<string>"))
     favourites = F.array_intersect(F.slice("contenders", 1, 2), options)
     expected = F.array_intersect(F.concat("contenders", F.lit([UNDECIDED, OTHER])), options)
     placed = rows.withColumns(
@@ -177,4 +193,4 @@ def _widen(rows: DataFrame, leading: Sequence[str], omitted: Sequence[str] = ())
 
     labels = in_order(lambda name: F.lit(HEADINGS[name]), F.col)
     cells = in_order(F.col, lambda names: F.transform(names, lambda name: F.try_element_at("share_texts", name)))
-    return placed.select("race_id", "row_no", labels.alias("labels"), cells.alias("cells"))
+    return placed.withColumns({"labels": labels, "cells": cells})

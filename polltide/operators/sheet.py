@@ -1,7 +1,4 @@
-"""From hand-typed sheet rows to the typed rows of each race.
-
-Rows only pass projections, filters and joins with standing tables on the way, so they may come from a stream.
-"""
+"""From hand-typed sheet rows to the typed rows of each race."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +25,7 @@ RACE_ROW_COLUMNS = [
 # Whether a row answers its race's question and starts in its period; null if it lacks the tested value.
 ON_QUESTION = "(race_question IS NULL OR question = race_question)"
 IN_PERIOD = "(cutoff IS NULL OR start_date > cutoff OR (cutoff_inclusive AND start_date = cutoff))"
+ELIGIBLE = f"poll_id IS NOT NULL AND {ON_QUESTION} AND {IN_PERIOD}"
 
 
 def type_cells(sheet: DataFrame, verbatim: bool = False) -> DataFrame:
@@ -92,8 +90,7 @@ def with_allowed_option(pairs: DataFrame, rules: DataFrame) -> DataFrame:
 def of_allowed_poll(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """The pairs that answer their race's question, start in its period and have an id it doesn't deny."""
     denied = rule_texts(rules, "deny_poll", "poll_id")
-    eligible = pairs.where(f"poll_id IS NOT NULL AND {ON_QUESTION} AND {IN_PERIOD}")
-    return join_lookup(eligible, denied, denied.columns, "left_anti")
+    return join_lookup(pairs.where(ELIGIBLE), denied, denied.columns, "left_anti")
 
 
 def select_race_rows(book: Workbook) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from polltide.operators import approval
-from polltide.operators.polls import prepare_polls
+from polltide.plans.loading import read_polls
 from polltide.sources.store import Table, publish
-from polltide.sources.tables import read_table
-from polltide.sources.workbook import Workbook
+from polltide.sources.tables import read_table, read_tables
 
 
 def approval_leaders_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,8 +20,7 @@ def approval_single_series(spark: SparkSession, data_dir: str, output_dir: str |
     return publish(spark, output_dir, series=Table(series, ["sheet", "point_no"])).read("series")
 
 
-def approval_at_poll_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_at_poll_date(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Set each poll's lead beside the national leader's latest approval in the same territory."""
-    book = Workbook.read(spark, data_dir)
-    ratings = read_table(spark, data_dir, "approval_sheet")
-    return approval.leads_with_approval(prepare_polls(book), book.races, ratings)
+    races, ratings = read_tables(spark, data_dir, "races", "approval_sheet")
+    return approval.leads_with_approval(read_polls(spark, data_dir, clean_dir), races, ratings)

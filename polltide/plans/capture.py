@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.core.joins import join_lookup, keep_latest
+from polltide.core.joins import keep_latest, rows_with_keys
 from polltide.core.scratch import materialise, output_folder
 from polltide.operators import capture
-from polltide.sources.capture import Capture
+from polltide.plans.loading import read_capture
 from polltide.sources.store import Store, Table, publish
 from polltide.sources.tables import read_tables
 
@@ -16,15 +16,17 @@ from polltide.sources.tables import read_tables
 FIRST_LOAD_END = datetime(2024, 5, 1, tzinfo=UTC)
 
 
-def relational_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def relational_base(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, jdbc_url: str | None = None
+) -> DataFrame:
     """Publish the model's base: each form's latest result, joined with its form, design and colours."""
-    base = capture.assemble_base(Capture.read(spark, data_dir))
+    base = capture.assemble_base(read_capture(spark, data_dir, jdbc_url))
     return publish(spark, output_dir, base=Table(base, ["race_id"])).read("base")
 
 
-def relational_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def relational_join_audit(spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None) -> DataFrame:
     """List the records that the base's joins would silently lose, leave blank or multiply."""
-    return capture.join_issues(Capture.read(spark, data_dir))
+    return capture.join_issues(read_capture(spark, data_dir, jdbc_url))
 
 
 def entry_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def merge_results(store: Store, load: DataFrame) -> None:
     candidates = materialise(load)
     forms = candidates.select("form_id").distinct()
     if store.tables():
-        stored = join_lookup(store.read("results"), forms, ["form_id"], "left_semi")
+        stored = rows_with_keys(store.read("results"), forms)
         reloaded = candidates.select("entry_id").distinct()
         candidates = candidates.unionByName(stored.join(reloaded, "entry_id", "left_anti"))
     store.replace(forms, {"results": Table(keep_latest(candidates, ["form_id"], F.col("entry_at")), ["form_id"])})

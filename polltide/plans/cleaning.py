@@ -1,8 +1,12 @@
 """Preparing each race's polls, and showing every step on the way."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polltide.core.concurrency import side_by_side
 from polltide.operators import audit
 from polltide.operators.options import harmonised_spellings
 from polltide.operators.points import chart_points
@@ -10,8 +14,10 @@ from polltide.operators.polls import POLL, assess_polls, identify_polls, kept_po
 from polltide.operators.race_settings import setting_issues
 from polltide.operators.sheet import RACE_ROW_COLUMNS, select_race_rows
 from polltide.operators.spelling import known_names, suggest_aliases
-from polltide.settings import PARTY_KIND
+from polltide.plans.loading import read_polls
+from polltide.settings import AS_OF, PARTY_KIND, PREVIOUS_REPORT
 from polltide.sources.store import Table, publish
+from polltide.sources.tables import read_table
 from polltide.sources.workbook import Workbook
 
 
@@ -62,10 +68,9 @@ def field_dates_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.date_repairs(poll_numbers(spark, data_dir))
 
 
-def poll_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_points(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Give every prepared poll a chart point for every option of its race."""
-    book = Workbook.read(spark, data_dir)
-    return chart_points(prepare_polls(book), book.races)
+    return chart_points(read_polls(spark, data_dir, clean_dir), read_table(spark, data_dir, "races"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,6 +81,17 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, output_dir: str | None =
     return audit.fate_counts(assessed, store.read("dropped_rows"))
 
 
+def poll_changes_between_reports(
+    spark: SparkSession, data_dir: str, *, previous: date = PREVIOUS_REPORT, as_of: date = AS_OF
+) -> DataFrame:
+    """Explain which polls entered, left or changed between two report dates, also through renumbering alone."""
+    if previous > as_of:
+        raise ValueError("The previous report can't be dated after the current one")
+    book = Workbook.read(spark, data_dir)
+    cleanings = (partial(assess_polls, book.entered_by(day)) for day in (previous, as_of))
+    return audit.poll_changes(*side_by_side(spark, *cleanings))
+
+
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each rule hits, to find dead and overreaching rules."""
     return audit.rule_hits(Workbook.read(spark, data_dir))

@@ -1,6 +1,7 @@
 """The whole way from raw sheets to a dated report folder, for any number of races in one job.
 
-All of a run's tables are committed together: readers see the previous report or the new one, never a mix.
+All of a run's tables are committed together: readers see the previous report or the new one, never a mix. A job
+replaces only the tables that it writes, and in those only its own races.
 """
 
 from collections.abc import Sequence
@@ -11,22 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.core.concurrency import side_by_side
+from polltide.core.joins import join_lookup
 from polltide.core.scratch import materialise, output_folder
 from polltide.model import forecast
 from polltide.model.inputs import RUN, polls_left_out
 from polltide.model.posterior import ESTIMATE_COLUMNS, summarise
 from polltide.model.walk import daily_states
-from polltide.operators import audit, charts, quality, report
+from polltide.operators import audit, charts, deck, quality, report
 from polltide.operators.points import chart_points
-from polltide.operators.polls import POLL, assess_polls, kept_polls, to_long
+from polltide.operators.polls import POLL, assess_polls, kept_polls, prepare_polls, to_long
+from polltide.plans.loading import read_polls
 from polltide.settings import AS_OF, PARTY_KIND
-from polltide.sources.reports import ReportArchive, race_folders
+from polltide.sources.reports import ReportArchive, race_folders, read_report_settings
 from polltide.sources.store import Store, Table
 from polltide.sources.workbook import Workbook
 
 _HEADLINE_COLUMNS = ["race_id", "option", "sheet", "colour", "n_polls", "last_poll"]
 _SHARE_COLUMNS = ["pct", "pct_low", "pct_high"]
 
+# The tables that get a folder per race, each with the column that numbers its rows if it grows with the polls.
+_PAGES = {"annex": "position", "chart_estimate": "poll_no", "chart_win_probability": None, "headlines": None}
+
 
 def all_races_daily_report(
     spark: SparkSession,
@@ -40,7 +46,7 @@ def all_races_daily_report(
     """Publish the day's full report for every race, or the listed ones, and return a status line per race."""
     book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
-    tables = report_tables(book, as_of, election=True)
+    tables = report_tables(book, read_report_settings(spark, data_dir), as_of, election=True)
     if race_ids is None:
         store.replace_all(tables)
     else:
@@ -60,7 +66,7 @@ def party_race_deliverable(
     """Publish the reports of party races, which have no forecast, and return today's shares."""
     book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids).races_where(F.col("kind") == PARTY_KIND)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
-    store.replace(book.races, report_tables(book, as_of, election=False))
+    store.replace(book.races, report_tables(book, read_report_settings(spark, data_dir), as_of, election=False))
     asked = store.read("check_option_counts").selectExpr("race_id", "option", "n_rows AS n_asked")
     shares = _published_shares(store, book.races).join(asked, ["race_id", "option"])
     return shares.select(*_HEADLINE_COLUMNS, "n_asked", *_SHARE_COLUMNS)
@@ -78,55 +84,91 @@ def candidate_race_deliverable(
     """Publish the reports of candidate races, and return today's shares with the chances on election day."""
     book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids).races_where(F.col("kind") != PARTY_KIND)
     store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
-    store.replace(book.races, report_tables(book, as_of, election=True))
+    store.replace(book.races, report_tables(book, read_report_settings(spark, data_dir), as_of, election=True))
     chances = store.read("election_win_table").selectExpr("race_id", "option", "prob AS win_prob")
     shares = _published_shares(store, book.races).join(chances, ["race_id", "option"], "left")
     return shares.select(*_HEADLINE_COLUMNS, *_SHARE_COLUMNS, "win_prob")
 
 
-def report_tables(book: Workbook, as_of: date, election: bool) -> dict[str, Table]:
+def report_deck(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    race_ids: Sequence[int] | None = None,
+    poll_store: str | None = None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    """Publish each estimated race's report as ordered slides with their chart data and annex, and list the slides."""
+    book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids)
+    polls = _of_races(read_polls(spark, data_dir, clean_dir), book.races) if clean_dir else prepare_polls(book)
+    polls = materialise(report.list_polls(polls))
+    forecast_races = book.races.where(F.col("kind") != PARTY_KIND)
+    results = _model_results(polls, book.races, read_report_settings(spark, data_dir), as_of, forecast_races)
+
+    races = materialise(_of_races(book.races, results["estimate"]))
+    names = ("chart_estimate", "chart_win_probability", "annex")
+    shown = side_by_side(spark, *(partial(materialise, _of_races(results[name], races)) for name in names))
+    tables = {f"deck_{name}": _by_race(rows) for name, rows in zip(names, shown)}
+    slides = deck.slides(races, report.headlines(polls, races, as_of), *shown)
+    store = ReportArchive(spark, output_folder(spark, output_dir)).on(as_of)
+    store.replace(book.races, {"deck_slides": Table(slides, ["race_id", "slide_no"]), **tables})
+    return _of_races(store.read("deck_slides"), book.races)
+
+
+def report_tables(book: Workbook, settings: DataFrame, as_of: date, election: bool) -> dict[str, Table]:
     """Every table of the races' reports; with ``election``, also the forecast for election day."""
     assessed = assess_polls(book)
     polls = materialise(report.list_polls(kept_polls(assessed)))
     modelled, cleaned, checked = side_by_side(
         polls.sparkSession,
-        partial(_model_tables, polls, book.races, as_of, election),
-        partial(_poll_tables, polls, assessed, book, as_of),
-        partial(_check_tables, polls, book.races, as_of),
+        partial(_model_results, polls, book.races, settings, as_of, book.races if election else None),
+        partial(_cleaning_results, polls, assessed, book, as_of),
+        partial(_check_results, polls, book.races, as_of),
     )
-    return cleaned | modelled | checked
+    return {
+        name: race_folders(rows, book.races, _PAGES[name]) if name in _PAGES else _by_race(rows)
+        for name, rows in (modelled | cleaned | checked).items()
+    }
 
 
-def _model_tables(polls: DataFrame, races: DataFrame, as_of: date, election: bool) -> dict[str, Table]:
-    horizons = forecast.race_horizons(races, as_of, election)
+def _model_results(
+    polls: DataFrame, races: DataFrame, settings: DataFrame, as_of: date, forecast_races: DataFrame | None
+) -> dict[str, DataFrame]:
+    """All that is drawn from the model. It runs once, so the charts and the annex show the same figures."""
+    horizons = forecast.race_horizons(races, as_of)
+    if forecast_races is not None:
+        horizons = horizons.unionByName(forecast.race_horizons(forecast_races, election=True))
     inputs = forecast.input_for_horizons(polls, horizons)
     summary = summarise(daily_states(inputs).join(horizons, RUN))
-    estimate = materialise(summary.select("run", "horizon", *ESTIMATE_COLUMNS, "prob"))
-    today = estimate.where(F.col("run") == forecast.TODAY).withColumn("run_date", F.lit(as_of))
-    main_chart = charts.layered(charts.estimate_lines(today, "race_id"), chart_points(polls, races))
-    tables = {
-        "annex": race_folders(report.annex_pages(polls, today.where("est_date = horizon"), races), races, "position"),
-        "chart_estimate": race_folders(main_chart, races, "poll_no"),
-        "estimate": _by_race(estimate),
-        "polls_left_out": _by_race(polls_left_out(polls, inputs, as_of)),
+    estimates = materialise(summary.select("run", "horizon", *ESTIMATE_COLUMNS, "prob"))
+    today, ahead = (estimates.where(F.col("run") == run).drop("run") for run in (forecast.TODAY, forecast.ELECTION))
+    lines = charts.estimate_lines(today.withColumn("run_date", F.lit(as_of)), "race_id")
+    results = {
+        "annex": report.full_annex(polls, today.where("est_date = horizon"), races, settings),
+        "chart_estimate": charts.layered(lines, chart_points(polls, races), settings),
+        "annex_lengths": report.annex_lengths(polls, today),
+        "estimate": today,
+        "polls_left_out": polls_left_out(polls, inputs, as_of),
     }
-    if election:
-        chances = forecast.election_chances(estimate.where(F.col("run") == forecast.ELECTION), polls, races)
-        tables["election_win_table"] = _by_race(chances)
-        tables["chart_win_probability"] = race_folders(charts.win_bars(chances, "race_id"), races)
-    return tables
+    if forecast_races is not None:
+        chances = forecast.election_chances(ahead, polls, races)
+        results["chart_win_probability"] = charts.win_bars(chances, "race_id")
+        results |= {"election_estimate": ahead, "election_win_table": chances}
+    return results
 
 
-def _poll_tables(polls: DataFrame, assessed: DataFrame, book: Workbook, as_of: date) -> dict[str, Table]:
+def _cleaning_results(polls: DataFrame, assessed: DataFrame, book: Workbook, as_of: date) -> dict[str, DataFrame]:
     return {
-        "dropped_rows": _by_race(audit.dropped_rows(book, assessed)),
-        "polls_clean": _by_race(to_long(polls)),
-        "headlines": race_folders(report.headlines(polls, book.races, as_of), book.races),
+        "headlines": report.headlines(polls, book.races, as_of),
+        "dropped_rows": audit.dropped_rows(book, assessed),
+        "polls_clean": to_long(polls),
     }
 
 
-def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str, Table]:
-    checks = {
+def _check_results(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    return {
         "check_totals": quality.poll_totals(polls),
         "check_option_counts": quality.option_counts(polls),
         "check_stray_options": quality.stray_options(polls, races),
@@ -137,13 +179,16 @@ def _check_tables(polls: DataFrame, races: DataFrame, as_of: date) -> dict[str,
         "check_start_dates": quality.start_date_counts(polls),
         "check_modes": quality.mode_counts(polls),
     }
-    return {name: _by_race(rows) for name, rows in checks.items()}
 
 
 def _by_race(rows: DataFrame) -> Table:
     return Table(rows, ["race_id"])
 
 
+def _of_races(rows: DataFrame, races: DataFrame) -> DataFrame:
+    return join_lookup(rows, races.select("race_id").distinct(), ["race_id"], "left_semi")
+
+
 def _published_tallies(store: Store) -> DataFrame:
     return report.poll_tallies(store.read("polls_clean").select(*POLL, "start_date", "end_date").distinct())
 
@@ -153,7 +198,7 @@ def _published_shares(store: Store, races: DataFrame) -> DataFrame:
     percentages = {name: F.col(share) * 100 for name, share in zip(_SHARE_COLUMNS, ("mean", "q025", "q975"))}
     return (
         store.read("estimate")
-        .where((F.col("run") == forecast.TODAY) & (F.col("est_date") == F.col("horizon")))
+        .where("est_date = horizon")
         .join(races.select("race_id", "sheet"), "race_id")
         .join(_published_tallies(store), "race_id")
         .withColumns(percentages)
@@ -164,13 +209,13 @@ def _status_lines(store: Store, races: DataFrame) -> DataFrame:
     """What the store holds for each of the given races."""
     counted = {
         "n_not_100": store.read("check_totals").where("status IN ('over', 'under')"),
-        "n_estimates": store.read("estimate").where(F.col("run") == forecast.TODAY),
+        "n_estimates": store.read("estimate"),
         "n_win_rows": store.read("election_win_table"),
-        "n_pages": store.read("annex").select("race_id", "page").distinct(),
     }
     counts = [rows.groupBy("race_id").agg(F.count("*").alias(name)) for name, rows in counted.items()]
-    lines = reduce(lambda left, right: left.join(right, "race_id", "left"), [_published_tallies(store), *counts], races)
+    figures = [_published_tallies(store), *counts, store.read("annex_lengths")]
+    lines = reduce(lambda left, right: left.join(right, "race_id", "left"), figures, races)
     status = F.when(F.col("n_polls") == 0, "no_polls").when(F.col("n_estimates") == 0, "no_model").otherwise("ok")
-    return lines.fillna(0, ["n_polls", *counted]).select(
-        "race_id", "sheet", "kind", status.alias("status"), "n_polls", "last_poll", *counted
+    return lines.fillna(0, ["n_polls", *counted, "n_pages"]).select(
+        "race_id", "sheet", "kind", status.alias("status"), "n_polls", "last_poll", *counted, "n_pages"
     )

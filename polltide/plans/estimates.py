@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from polltide.core.scratch import materialise, output_folder
 from polltide.model import forecast, inputs, paths
 from polltide.model.inputs import model_input
-from polltide.model.posterior import ESTIMATE_COLUMNS, WIN_COLUMNS, by_option, draw_shares, summarise
+from polltide.model.posterior import (
+    DRAW_COLUMNS,
+    ESTIMATE_COLUMNS,
+    WIN_COLUMNS,
+    by_option,
+    draw_lists,
+    draw_shares,
+    summarise,
+)
 from polltide.model.walk import daily_states
 from polltide.operators.capture import assemble_base, base_polls
 from polltide.operators.polls import POLL, stored_polls
 from polltide.operators.sheet import touched_races
-from polltide.plans.loading import load_model_input, load_polls
+from polltide.plans.loading import load_model_input, load_polls, read_capture
 from polltide.settings import AS_OF, CONCENTRATION, N_DRAWS, N_PATHS
-from polltide.sources.capture import Capture
 from polltide.sources.store import Store, Table, publish
+from polltide.sources.tables import read_table
 from polltide.sources.workbook import Workbook
 
 RACE_DAY = ["race_id", "day"]
@@ -33,18 +41,26 @@ def run_model(
     polls: DataFrame | None = None,
     horizon: date = AS_OF,
     concentration: int = CONCENTRATION,
+    jdbc_url: str | None = None,
+    n_draws: int | None = None,
+    seed: int = 0,
 ) -> Store:
     """Estimate every race up to ``horizon``, from prepared ``polls`` or else from the capture database.
 
     Publishes ``estimate`` with means, intervals and win probabilities, ``left_out`` with the polls that
-    weren't used and why, and ``base`` if the capture database in ``data_dir`` was read.
+    weren't used and why, and ``base`` if the capture tables were read, at ``jdbc_url`` or in ``data_dir``.
+    With ``n_draws``, the estimate also holds that many draws a day, and its figures are counted from them.
     """
     tables = {}
     if polls is None:
-        base = materialise(assemble_base(Capture.read(spark, data_dir)))
+        base = materialise(assemble_base(read_capture(spark, data_dir, jdbc_url)))
         polls, tables["base"] = materialise(base_polls(base)), Table(base, ["race_id"])
     prepared = model_input(polls, horizon)
-    estimate = summarise(daily_states(prepared, concentration)).select(*ESTIMATE_COLUMNS, "prob")
+    states = daily_states(prepared, concentration)
+    if n_draws is None:
+        estimate = summarise(states).select(*ESTIMATE_COLUMNS, "prob")
+    else:
+        estimate = draw_lists(states, n_draws, seed).select(*DRAW_COLUMNS)
     left_out = inputs.polls_left_out(polls, prepared, horizon)
     return publish(spark, output_dir, estimate=Table(estimate, RACE_DAY), left_out=Table(left_out, POLL), **tables)
 
@@ -80,75 +96,115 @@ def win_probability(
 
 
 def relational_estimate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Publish daily shares, intervals and win probabilities per party, straight from the capture database."""
-    return run_model(spark, data_dir, output_dir, horizon=as_of).read("estimate")
+    return run_model(spark, data_dir, output_dir, horizon=as_of, jdbc_url=jdbc_url).read("estimate")
+
+
+def relational_draws(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    n_draws: int = N_DRAWS,
+    seed: int = 0,
+    jdbc_url: str | None = None,
+) -> DataFrame:
+    """Publish every day's draws from the capture database, with the summary and win probabilities they give."""
+    store = run_model(spark, data_dir, output_dir, horizon=as_of, jdbc_url=jdbc_url, n_draws=n_draws, seed=seed)
+    return store.read("estimate")
 
 
 def model_polls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Place each poll on the model's day axis and fill in its sample size; publish the polls left out."""
-    polls = load_polls(spark, data_dir)
+    polls = load_polls(spark, data_dir, clean_dir)
     prepared = model_input(polls, as_of)
     publish(spark, output_dir, left_out=Table(inputs.polls_left_out(polls, prepared, as_of), POLL))
     return prepared.polls.selectExpr(*POLL, "first_start", "end_day", "field_days", "n", "n_imputed AS imputed")
 
 
-def model_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def model_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None) -> DataFrame:
     """Complete each poll's share vector: option means for gaps, a floor for zeros, then normalise."""
-    shares = inputs.poll_shares(load_model_input(spark, data_dir, as_of))
+    shares = inputs.poll_shares(load_model_input(spark, data_dir, as_of, clean_dir))
     return shares.select(*POLL, "option", "pct", "imputed", "share")
 
 
 def model_poll_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Publish the bundle that an outside sampler takes: each race's poll matrix, colours and starting shares."""
-    matrix = inputs.poll_matrix(load_model_input(spark, data_dir, as_of))
+    matrix = inputs.poll_matrix(load_model_input(spark, data_dir, as_of, clean_dir))
     equal_shares = F.array_repeat(1 / F.size("options"), F.size("options")).alias("starting_shares")
     races = matrix.where("row_no = 1").select("race_id", "horizon", "n_days", "options", "colours", equal_shares)
     polls = Table(matrix.drop("horizon", "colours"), ["race_id", "row_no"])
     return publish(spark, output_dir, polls=polls, races=Table(races, ["race_id"])).read("polls")
 
 
-def model_day_grid(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def model_day_grid(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Lay out every modelled day of each race, and show how much fieldwork covers it."""
-    return inputs.day_coverage(load_model_input(spark, data_dir, as_of)).drop("horizon")
+    return inputs.day_coverage(load_model_input(spark, data_dir, as_of, clean_dir)).drop("horizon")
 
 
-def effective_counts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def effective_counts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Spread each poll's respondents over its field days, to get every option's daily evidence."""
-    return inputs.evidence_grid(load_model_input(spark, data_dir, as_of)).select(*RACE_DAY, "option", "respondents")
+    evidence = inputs.evidence_grid(load_model_input(spark, data_dir, as_of, clean_dir))
+    return evidence.select(*RACE_DAY, "option", "respondents")
 
 
-def state_forward(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def state_forward(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Track each option's share day by day from past evidence only."""
-    states = daily_states(load_model_input(spark, data_dir, as_of))
+    states = daily_states(load_model_input(spark, data_dir, as_of, clean_dir))
     return by_option(states, "forward").select(*RACE_DAY, "option", "est_date", "weight", "mean")
 
 
-def state_smoothed(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def state_smoothed(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Combine earlier and later evidence into each option's daily share and spread."""
-    return _smoothed(Workbook.read(spark, data_dir), as_of)
+    return _smoothed(load_polls(spark, data_dir, clean_dir), as_of)
 
 
-def estimate_two_horizons(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def estimate_two_horizons(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Estimate every race for the report date and for election day, to show how uncertainty grows."""
-    book = Workbook.read(spark, data_dir)
-    horizons = forecast.race_horizons(book.races, as_of, election=True)
-    states = daily_states(forecast.input_for_horizons(stored_polls(book), horizons), last_day_only=True)
+    polls = load_polls(spark, data_dir, clean_dir)
+    horizons = forecast.race_horizons(read_table(spark, data_dir, "races"), as_of, election=True)
+    states = daily_states(forecast.input_for_horizons(polls, horizons), last_day_only=True)
     estimate = by_option(states.join(horizons, inputs.RUN))
     return estimate.select("race_id", "run", "option", "horizon", "n_polls", "n_days", "mean", "sd")
 
 
-def election_day_win_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def election_day_win_table(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Forecast each contender's probability of winning on election day."""
-    book = Workbook.read(spark, data_dir)
-    polls = stored_polls(book)
-    prepared = forecast.input_for_horizons(polls, forecast.race_horizons(book.races, election=True))
-    chances = forecast.election_chances(summarise(daily_states(prepared, last_day_only=True)), polls, book.races)
+    polls, races = load_polls(spark, data_dir, clean_dir), read_table(spark, data_dir, "races")
+    prepared = forecast.input_for_horizons(polls, forecast.race_horizons(races, election=True))
+    chances = forecast.election_chances(summarise(daily_states(prepared, last_day_only=True)), polls, races)
     return chances.withColumnRenamed("horizon", "election_date")
 
 
@@ -161,9 +217,10 @@ def posterior_draws(
     n_draws: int = N_DRAWS,
     seed: int = 0,
     all_days: bool = False,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Draw every race's vote shares for the report date; with ``all_days``, also publish every day's draws."""
-    states = daily_states(load_model_input(spark, data_dir, as_of), last_day_only=not all_days)
+    states = daily_states(load_model_input(spark, data_dir, as_of, clean_dir), last_day_only=not all_days)
     columns = ["race_id", "sim", "option", "day", "colour", "theta"]
     if all_days:
         publish(spark, output_dir, draws=Table(draw_shares(states, n_draws, seed).select(*columns), RACE_DAY))
@@ -171,10 +228,20 @@ def posterior_draws(
 
 
 def posterior_joint_paths(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n_paths: int = N_PATHS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    n_paths: int = N_PATHS,
+    seed: int = 0,
+    concentration: int | None = None,
+    strict: bool = False,
+    clean_dir: str | None = None,
 ) -> DataFrame:
-    """Sample whole day-to-day share paths of every race from the exact model, with its concentration."""
-    return paths.sample_paths(load_model_input(spark, data_dir, as_of), n_paths, seed).drop("horizon")
+    """Sample whole day-to-day share paths of every race from the exact model, learning its concentration."""
+    prepared = load_model_input(spark, data_dir, as_of, clean_dir)
+    sampled = paths.sample_paths(prepared, n_paths, seed, concentration, strict)
+    return sampled.drop("horizon")
 
 
 def share_trends(
@@ -185,9 +252,16 @@ def share_trends(
     n_days: int = 14,
     n_paths: int = N_PATHS,
     seed: int = 0,
+    concentration: int = CONCENTRATION,
+    strict: bool = False,
+    clean_dir: str | None = None,
 ) -> DataFrame:
-    """Tell how far each option really moved in the last ``n_days``, which daily intervals alone can't."""
-    sampled = paths.sample_paths(load_model_input(spark, data_dir, as_of), n_paths, seed)
+    """Tell how far each option really moved in the last ``n_days``, which daily intervals alone can't.
+
+    The concentration is that of the published estimates, so the trends describe the same curves.
+    """
+    prepared = load_model_input(spark, data_dir, as_of, clean_dir)
+    sampled = paths.sample_paths(prepared, n_paths, seed, concentration, strict)
     return paths.trends(sampled, n_days).drop("horizon")
 
 
@@ -201,27 +275,29 @@ def changed_races_refresh(
 ) -> DataFrame:
     """Refresh stored estimates with the rows entered ``since`` the evening run, recomputing only their races.
 
-    An empty store is first filled from the earlier rows. Returns the report date's means before and after.
+    An empty store is first filled from the earlier rows. Returns the report date's means as they were first
+    stored and as they are now.
     """
     book = Workbook.read(spark, data_dir)
     is_late = F.col("entered_at") >= F.lit(since or datetime.combine(as_of, EVENING_RUN))
     store = Store(spark, f"{output_folder(spark, output_dir)}/as_of={as_of}", ["race_id"])
-    if not store.tables():
-        store.replace_all({"state": Table(_smoothed(book.rows_where(~is_late), as_of), RACE_DAY)})
     on_report_date = F.col("est_date") == as_of
-    before = store.read("state").where(on_report_date).selectExpr("race_id", "option", "mean AS previous_mean")
+    if not store.tables():
+        first = materialise(_smoothed(stored_polls(book.rows_where(~is_late)), as_of))
+        first_means = first.where(on_report_date).selectExpr("race_id", "option", "mean AS previous_mean")
+        store.replace_all({"state": Table(first, RACE_DAY), "first_means": Table(first_means, ["race_id"])})
 
     touched = materialise(touched_races(book.rows_where(is_late)))
-    store.replace(touched, {"state": Table(_smoothed(book.with_races(touched), as_of), RACE_DAY)})
+    store.replace(touched, {"state": Table(_smoothed(stored_polls(book.extract(touched)), as_of), RACE_DAY)})
     return (
         store.read("state")
         .where(on_report_date)
-        .join(before, ["race_id", "option"], "left")
+        .join(store.read("first_means"), ["race_id", "option"], "left")
         .join(touched.selectExpr("race_id", "true AS touched"), "race_id", "left")
         .selectExpr("race_id", "option", "touched IS TRUE AS touched", "previous_mean", "mean")
     )
 
 
-def _smoothed(book: Workbook, as_of: date) -> DataFrame:
-    options = by_option(daily_states(model_input(stored_polls(book), as_of)), backward=F.col("backward"))
+def _smoothed(polls: DataFrame, as_of: date) -> DataFrame:
+    options = by_option(daily_states(model_input(polls, as_of)), backward=F.col("backward"))
     return options.select(*RACE_DAY, "option", "est_date", "backward", "weight", "mean", "sd")

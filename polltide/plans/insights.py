@@ -6,35 +6,35 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from polltide.core.scratch import materialise
-from polltide.model import evaluation, houses
+from polltide.model import evaluation, houses, influence
 from polltide.model.walk import daily_states
-from polltide.operators.polls import prepare_polls
 from polltide.operators.sheet import type_sheet
 from polltide.operators.sheet_profile import candidate_premiums
-from polltide.plans.loading import load_model_input, load_polls
+from polltide.plans.loading import load_model_input, load_polls, read_polls
 from polltide.settings import AS_OF
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import read_table
-from polltide.sources.workbook import Workbook
 
 CANDIDATE_CONCENTRATIONS = (500, 1500, 5000, 15000, 50000)
 
 
 def rolling_poll_average(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, window_days: int = 14
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, window_days: int = 14, clean_dir: str | None = None
 ) -> DataFrame:
     """Give a plain size-weighted moving average of each race's polls, as a cross-check on the model."""
-    return evaluation.rolling_average(load_model_input(spark, data_dir, as_of), window_days).drop("horizon")
+    return evaluation.rolling_average(load_model_input(spark, data_dir, as_of, clean_dir), window_days).drop("horizon")
 
 
-def poll_residuals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def poll_residuals(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Compare every poll with the estimate for its field days, and flag outliers for the deny list."""
-    return evaluation.residuals(load_model_input(spark, data_dir, as_of))
+    return evaluation.residuals(load_model_input(spark, data_dir, as_of, clean_dir))
 
 
-def lead_changes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def lead_changes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None) -> DataFrame:
     """Split each race's estimated history into spells with the same front-runner."""
-    return evaluation.leader_spells(daily_states(load_model_input(spark, data_dir, as_of))).drop("horizon")
+    return evaluation.leader_spells(daily_states(load_model_input(spark, data_dir, as_of, clean_dir))).drop("horizon")
 
 
 def concentration_fit(
@@ -44,19 +44,22 @@ def concentration_fit(
     *,
     as_of: date = AS_OF,
     candidates: Sequence[int] = CANDIDATE_CONCENTRATIONS,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Learn how fast opinion moves in each race, and publish the concentration that predicts its polls best."""
-    scored = evaluation.score_concentrations(load_model_input(spark, data_dir, as_of), candidates)
+    scored = evaluation.score_concentrations(load_model_input(spark, data_dir, as_of, clean_dir), candidates)
     scores = materialise(scored.selectExpr("race_id", "concentration AS alpha", "n_polls AS n_scored", "mse", "chosen"))
     publish(spark, output_dir, concentration=Table(scores.where("chosen").drop("chosen"), ["race_id"]))
     return scores
 
 
-def estimate_backtest(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n_weeks: int = 7) -> DataFrame:
+def estimate_backtest(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n_weeks: int = 7, clean_dir: str | None = None
+) -> DataFrame:
     """Replay the model on the Mondays of past weeks, and score it against the polls of each week."""
     this_monday = as_of - timedelta(days=as_of.weekday())
     mondays = [this_monday - timedelta(weeks=back) for back in range(1, n_weeks + 1)]
-    return evaluation.replay(load_polls(spark, data_dir), mondays, test_days=7)
+    return evaluation.replay(load_polls(spark, data_dir, clean_dir), mondays, test_days=7)
 
 
 def house_effects(
@@ -66,15 +69,22 @@ def house_effects(
     *,
     penalty: float = 10.0,
     tolerance: float = 0.009,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Publish how many points each house leans towards the first contender, and each race's level."""
-    book = Workbook.read(spark, data_dir)
-    cells = houses.lead_cells(prepare_polls(book), book.races)
+    cells = houses.lead_cells(read_polls(spark, data_dir, clean_dir), read_table(spark, data_dir, "races"))
     effects = houses.fit_house_effects(cells, penalty, tolerance)
     levels = Table(houses.race_levels(cells, effects), ["race_id"])
     return publish(spark, output_dir, house_effects=Table(effects, ["house"]), race_levels=levels).read("house_effects")
 
 
+def house_influence(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
+    """Show how each race's estimate and front-runner would change without each house, before one is denied."""
+    return influence.leave_houses_out(load_polls(spark, data_dir, clean_dir), as_of)
+
+
 def party_candidate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far candidates run ahead of their parties in polls that asked both questions."""
     return candidate_premiums(type_sheet(read_table(spark, data_dir, "poll_sheet")))

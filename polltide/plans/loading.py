@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polltide.core.scratch import materialise
 from polltide.model.inputs import ModelInput, model_input
-from polltide.operators.polls import from_long, stored_polls
+from polltide.operators.polls import from_long, prepare_polls
+from polltide.sources.capture import Capture
 from polltide.sources.store import Store
 from polltide.sources.workbook import Workbook
 
 
-def load_polls(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
+def read_polls(spark: SparkSession, data_dir: str, clean_dir: str | None) -> DataFrame:
     """One row per prepared poll: as published under ``clean_dir`` if that is given, else cleaned afresh."""
     if clean_dir:
-        return materialise(from_long(Store(spark, clean_dir).read("polls_clean")))
-    return stored_polls(Workbook.read(spark, data_dir))
+        return from_long(Store(spark, clean_dir).read("polls_clean"))
+    return prepare_polls(Workbook.read(spark, data_dir))
 
 
-def load_model_input(spark: SparkSession, data_dir: str, as_of: date) -> ModelInput:
+def load_polls(spark: SparkSession, data_dir: str, clean_dir: str | None) -> DataFrame:
+    """:func:`read_polls` as a working table, for steps that read the polls more than once."""
+    return materialise(read_polls(spark, data_dir, clean_dir))
+
+
+def load_model_input(spark: SparkSession, data_dir: str, as_of: date, clean_dir: str | None) -> ModelInput:
     """Every race's run up to the report date."""
-    return model_input(load_polls(spark, data_dir), as_of)
+    return model_input(load_polls(spark, data_dir, clean_dir), as_of)
+
+
+def read_capture(spark: SparkSession, data_dir: str, jdbc_url: str | None) -> Capture:
+    """The capture tables: from the database at ``jdbc_url`` if that is given, else from their extracts."""
+    return Capture.read_jdbc(spark, jdbc_url, {}) if jdbc_url else Capture.read(spark, data_dir)

@@ -7,60 +7,64 @@ from pyspark.sql import DataFrame, SparkSession
 from polltide.core.scratch import materialise
 from polltide.operators import quality, sheet_profile
 from polltide.operators.audit import doubled_cells
-from polltide.operators.polls import POLL, prepare_polls, to_long
+from polltide.operators.polls import POLL, to_long
 from polltide.operators.sheet import select_race_rows, type_sheet
+from polltide.plans.loading import read_polls
 from polltide.settings import AS_OF
 from polltide.sources.store import Table, publish
 from polltide.sources.tables import read_table
 from polltide.sources.workbook import Workbook
 
 
-def poll_totals_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def poll_totals_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, clean_dir: str | None = None
+) -> DataFrame:
     """Add up each poll's shares, and publish those that miss 100 as proposals for the deny list."""
-    totals = materialise(quality.poll_totals(_prepared(spark, data_dir)))
+    totals = materialise(quality.poll_totals(read_polls(spark, data_dir, clean_dir)))
     publish(spark, output_dir, deny_proposals=Table(quality.deny_proposals(totals), POLL))
     return totals
 
 
-def option_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_row_counts(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Count how many of a race's prepared polls carry each option, most frequent first."""
-    return quality.option_counts(_prepared(spark, data_dir))
+    return quality.option_counts(read_polls(spark, data_dir, clean_dir))
 
 
-def unmapped_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_options(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """List the options that slipped past the lumping lists or lack a colour."""
-    book = Workbook.read(spark, data_dir)
-    return quality.stray_options(prepare_polls(book), book.races)
+    return quality.stray_options(read_polls(spark, data_dir, clean_dir), read_table(spark, data_dir, "races"))
 
 
-def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missingness_profile(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Count the missing cells of each race's prepared polls, column by column."""
-    return quality.missing_cells(to_long(_prepared(spark, data_dir)), "race_id")
+    return quality.missing_cells(to_long(read_polls(spark, data_dir, clean_dir)), "race_id")
 
 
-def future_dates_check(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def future_dates_check(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Find prepared polls whose fieldwork or publication is dated after the report date."""
-    return quality.future_dates(_prepared(spark, data_dir), as_of)
+    return quality.future_dates(read_polls(spark, data_dir, clean_dir), as_of)
 
 
-def field_days_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_days_ranking(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Rank each race's polls by length of fieldwork, which brings mistyped dates to the top."""
-    return quality.longest_fieldwork(_prepared(spark, data_dir))
+    return quality.longest_fieldwork(read_polls(spark, data_dir, clean_dir))
 
 
-def field_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_days_histogram(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Give the distribution of fieldwork lengths in each race."""
-    return quality.fieldwork_lengths(_prepared(spark, data_dir))
+    return quality.fieldwork_lengths(read_polls(spark, data_dir, clean_dir))
 
 
-def polls_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def polls_by_start_date(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Count each race's polls per start date, to help choose a cutoff."""
-    return quality.start_date_counts(_prepared(spark, data_dir))
+    return quality.start_date_counts(read_polls(spark, data_dir, clean_dir))
 
 
-def mode_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_quality_counts(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Break each race's polls down by survey mode and quality."""
-    return quality.mode_counts(_prepared(spark, data_dir))
+    return quality.mode_counts(read_polls(spark, data_dir, clean_dir))
 
 
 def duplicate_poll_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +92,5 @@ def republished_poll_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_profile.republished_groups(_typed(spark, data_dir))
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_polls(Workbook.read(spark, data_dir))
-
-
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_sheet(read_table(spark, data_dir, "poll_sheet"))

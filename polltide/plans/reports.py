@@ -1,39 +1,41 @@
 """The single tables of a race's report."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.core.scratch import output_folder
-from polltide.functions.dates import utc_date
+from polltide.core.scratch import materialise, output_folder
 from polltide.model import forecast
 from polltide.model.inputs import model_input
 from polltide.model.posterior import by_option, summarise
 from polltide.model.walk import daily_states
 from polltide.operators import charts, report
 from polltide.operators.points import chart_points
-from polltide.operators.polls import prepare_polls, stored_polls
-from polltide.settings import AS_OF
-from polltide.sources.reports import ReportArchive, race_folders
+from polltide.operators.polls import prepare_polls
+from polltide.plans.loading import load_polls, read_polls
+from polltide.settings import AS_OF, MARKER_DATE, PREVIOUS_REPORT
+from polltide.sources.reports import ReportArchive, race_folders, read_report_settings
 from polltide.sources.store import Table, publish
+from polltide.sources.tables import read_table, read_tables
 from polltide.sources.wide_csv import WideCsvTable, read_wide_csv
 from polltide.sources.workbook import Workbook
 
 # Last week's report, then the current one and its rerun.
-RECENT_RUN_DATES = (AS_OF - timedelta(weeks=1), AS_OF, AS_OF)
+RECENT_RUN_DATES = (PREVIOUS_REPORT, AS_OF, AS_OF)
 
 
-def report_poll_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_poll_table(spark: SparkSession, data_dir: str, *, clean_dir: str | None = None) -> DataFrame:
     """Format each race's table of polls: shares side by side, lead, end date, size, error and mode."""
-    return _poll_table(Workbook.read(spark, data_dir))
+    return report.poll_table(*_listed_with_races(spark, data_dir, clean_dir))
 
 
-def report_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_wide_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, clean_dir: str | None = None
+) -> DataFrame:
     """Publish each race's poll table as a CSV file with a column per option, and return the files' cells."""
-    book = Workbook.read(spark, data_dir)
-    return _export(spark, output_dir, report.wide_poll_table(report.list_polls(prepare_polls(book)), book.races))
+    return _export(spark, output_dir, report.wide_poll_table(*_listed_with_races(spark, data_dir, clean_dir)))
 
 
 def report_wide_annex(
@@ -43,44 +45,61 @@ def report_wide_annex(
     *,
     as_of: date = AS_OF,
     omitted_options: Sequence[str] = (),
+    clean_dir: str | None = None,
 ) -> DataFrame:
-    """Publish each race's complete annex as a CSV file: numbered polls and the result row, for all options."""
-    book = Workbook.read(spark, data_dir)
-    listed = report.list_polls(prepare_polls(book))
-    cells = _export(spark, output_dir, report.wide_annex(listed, _means(listed, as_of), book.races, omitted_options))
+    """Publish each race's complete annex as a CSV file: polls and result row, for all options it doesn't hide."""
+    listed, races = _listed_with_races(spark, data_dir, clean_dir)
+    settings = read_report_settings(spark, data_dir)
+    annex = report.full_annex(listed, _means(listed, as_of), races, settings, omitted_options)
+    cells = _export(spark, output_dir, annex.selectExpr("race_id", "position AS row_no", "labels", "cells"))
     return cells.select("race_id", report.page_of(F.col("row_no")), "row_no", "position", "label", "cell")
 
 
 def report_annex_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Publish each race's polls and the model's result row, numbered and cut into pages."""
-    book = Workbook.read(spark, data_dir)
-    listed = report.list_polls(prepare_polls(book))
-    annex = Table(report.annex_pages(listed, _means(listed, as_of), book.races), ["race_id", "position"])
+    listed, races = _listed_with_races(spark, data_dir, clean_dir)
+    annex = Table(report.annex_pages(listed, _means(listed, as_of), races), ["race_id", "position"])
     return publish(spark, output_dir, annex=annex).read("annex")
 
 
-def report_kpis(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def report_kpis(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None) -> DataFrame:
     """Give each report's headline figures and Spanish date lines."""
-    book = Workbook.read(spark, data_dir)
-    return report.headlines(prepare_polls(book), book.races, as_of)
+    polls, races = read_polls(spark, data_dir, clean_dir), read_table(spark, data_dir, "races")
+    return report.headlines(polls, races, as_of).drop(*report.SLIDE_TEXTS)
 
 
-def chart_poll_of_polls(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Prepare each race's main chart in one table: the model's lines and bands, and the polls as points."""
-    book = Workbook.read(spark, data_dir)
-    polls = stored_polls(book)
+def chart_poll_of_polls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    clean_dir: str | None = None,
+    marker_date: date = MARKER_DATE,
+) -> DataFrame:
+    """Prepare each race's main chart in one table: the model's lines and bands, the polls and the marker."""
+    polls = load_polls(spark, data_dir, clean_dir)
     estimate = summarise(daily_states(model_input(polls, as_of))).withColumn("run_date", F.lit(as_of))
-    return charts.layered(charts.estimate_lines(estimate, "race_id"), chart_points(polls, book.races))
+    lines = materialise(charts.estimate_lines(estimate, "race_id"))
+    points = chart_points(polls, read_table(spark, data_dir, "races"))
+    return charts.layered(lines, points, read_report_settings(spark, data_dir), marker_date)
 
 
-def chart_election_outlook(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def chart_election_outlook(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clean_dir: str | None = None
+) -> DataFrame:
     """Prepare each race's outlook chart: the model's widening bands from the report date to election day."""
-    book = Workbook.read(spark, data_dir)
-    inputs = forecast.input_for_horizons(stored_polls(book), forecast.race_horizons(book.races, election=True))
+    races, rules = read_tables(spark, data_dir, "races", "race_rules")
+    horizons = forecast.race_horizons(races, election=True)
+    inputs = forecast.input_for_horizons(load_polls(spark, data_dir, clean_dir), horizons)
     estimate = summarise(daily_states(inputs).where(F.col("est_date") >= as_of))
-    return charts.outlook_bands(estimate.withColumn("run_date", F.lit(as_of)), book.rules, "race_id")
+    return charts.outlook_bands(estimate.withColumn("run_date", F.lit(as_of)), rules, "race_id")
 
 
 def report_folder_rerun(
@@ -92,19 +111,19 @@ def report_folder_rerun(
 ) -> DataFrame:
     """Publish the poll tables as they stood on each of ``run_dates`` in turn, and take stock of the archive.
 
-    A date that comes again replaces its earlier tables and leaves the other dates alone.
+    A date that comes again replaces its earlier poll tables, and leaves other tables and dates alone.
     """
     book = Workbook.read(spark, data_dir)
     archive = ReportArchive(spark, output_folder(spark, output_dir))
     for as_of in run_dates:
-        table = _poll_table(book.rows_where(utc_date(F.col("entered_at")) <= as_of))
+        table = report.poll_table(report.list_polls(prepare_polls(book.entered_by(as_of))), book.races)
         archive.on(as_of).replace_all({"poll_table": race_folders(table, book.races, "row_no")})
     reports = archive.read("poll_table").groupBy("as_of", "race_id", "sheet", "kind")
     return reports.agg(F.count("*").alias("n_rows"), F.count_distinct("house").alias("n_houses"))
 
 
-def _poll_table(book: Workbook) -> DataFrame:
-    return report.poll_table(report.list_polls(prepare_polls(book)), book.races)
+def _listed_with_races(spark: SparkSession, data_dir: str, clean_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    return report.list_polls(read_polls(spark, data_dir, clean_dir)), read_table(spark, data_dir, "races")
 
 
 def _means(polls: DataFrame, as_of: date) -> DataFrame:

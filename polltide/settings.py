@@ -12,6 +12,11 @@ PARTY_KIND = "party"
 
 # The report date of a job that isn't given one. No job reads the clock, so any run can be repeated.
 AS_OF = date(2024, 5, 20)
+PREVIOUS_REPORT = date(2024, 5, 13)
+
+# The day on which the candidates were chosen, which a main chart can mark, and the label of that mark.
+MARKER_DATE = date(2023, 11, 10)
+MARKER_LABEL = "Definición de\ncandidatos"
 
 # How tightly a day's shares stay around the previous day's; 5000 moves a 50% option by 0.7 points a day.
 CONCENTRATION = 5000
@@ -19,6 +24,6 @@ CONCENTRATION = 5000
 # The quantiles that bound a 95% interval.
 INTERVAL = (0.025, 0.975)
 
-# Random draws per race and day, and whole paths per race; a path costs far more than a draw.
+# Random draws per race and day, and whole paths per race.
 N_DRAWS = 1000
-N_PATHS = 100
+N_PATHS = 1000

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from polltide.core.files import Folder
 from polltide.core.joins import join_lookup
 from polltide.functions.text import snake_case
+from polltide.sources.schemas import SCHEMAS
 from polltide.sources.store import Store, Table
+from polltide.sources.tables import read_table
 
 _DATE_PREFIX = "as_of="
 _MAX_SLUG_LENGTH = 64
@@ -24,7 +26,7 @@ class ReportArchive:
         self.root = root
 
     def on(self, as_of: date) -> Store:
-        """The reports of one date, which are replaced race by race."""
+        """The reports of one date, which are replaced table by table and race by race."""
         return Store(self.spark, f"{self.root}/{_DATE_PREFIX}{as_of}", ["race_id"])
 
     def dates(self) -> list[date]:
@@ -46,6 +48,13 @@ class ReportArchive:
         return reduce(DataFrame.unionByName, parts)
 
 
+def read_report_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The races' report settings. Without that table, no race has any."""
+    if Folder(spark, data_dir).has("report_settings.parquet"):
+        return read_table(spark, data_dir, "report_settings")
+    return spark.createDataFrame([], SCHEMAS["report_settings"]).limit(0)
+
+
 def race_folders(rows: DataFrame, races: DataFrame, numbered_by: str | None = None) -> Table:
     """Lay a table out as ``kind_slug=…/race_id=…``, adding each race's ``sheet`` and ``kind``.
 

@@ -15,6 +15,8 @@ SCHEMAS = {
         key_with_id boolean, zero_fill boolean, contenders array<string>, election_date date""",
     # The analysts' deny, renaming, lumping and chart rules, in rule_id order.
     "race_rules": "rule_id bigint, race_id bigint, rule_kind string, match_text string, new_text string",
+    # How a race's report is laid out; a race may have no row, and the table may be missing.
+    "report_settings": "race_id bigint, show_marker boolean, hidden_options array<string>",
     # Approval ratings, one column per leader.
     "approval_sheet": """
         sheet string, survey_date date, approval double, approval_governor double, approval_mayor double""",

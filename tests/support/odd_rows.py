@@ -40,6 +40,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "approval_sheet": _approval(random),
         **_capture(random),
         **_sampler(random),
+        "report_settings": [
+            {
+                "race_id": each["race_id"],
+                "show_marker": random.choice([True, False, None]),
+                "hidden_options": random.choice([None, ["Otro", None, "Otro"], [" otro", *each["contenders"][:1]]]),
+            }
+            for each in races[1:]
+        ],
     }
 
 

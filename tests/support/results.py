@@ -44,8 +44,16 @@ class Expected:
         return [dict(zip(names, values)) for values in cursor.fetchall()]
 
 
+class TypedRows(list):
+    """A result's rows, which remember the names and Spark types of its columns."""
+
+    def __init__(self, frame: DataFrame):
+        super().__init__(frame.toArrow().to_pylist())
+        self.dtypes = frame.dtypes
+
+
 def rows_of(frame: DataFrame) -> Rows:
-    return frame.toArrow().to_pylist()
+    return TypedRows(frame)
 
 
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:

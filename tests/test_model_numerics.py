@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from polltide.model.dirichlet import share_quantile, win_chances
-from polltide.model.exact import Chains, PollGroups, walk_on
+from polltide.model.exact import Chains, ConvergenceError, PollGroups, walk_on
 from polltide.model.walk import two_way_weights
 from polltide.settings import CONCENTRATION
 
@@ -83,7 +83,8 @@ def sample(groups: PollGroups, n_chains: int, n_moves: int, n_days: int) -> tupl
 
 def poll_groups(days_before, end_day, sizes, shares) -> PollGroups:
     sizes = np.array(sizes, dtype=float)
-    return PollGroups(np.array(days_before), np.array(end_day), np.ones_like(sizes), sizes, sizes, np.log(shares))
+    ones, windows = np.ones_like(sizes), np.arange(len(sizes))
+    return PollGroups(np.array(days_before), np.array(end_day), ones, sizes, np.log(shares), sizes, ones, windows)
 
 
 def test_sampled_paths_have_the_exact_posterior(exact_posterior):
@@ -117,3 +118,19 @@ def test_chains_move_under_overwhelming_evidence_and_for_tiny_options():
     paths, _, accepted = sample(tiny, 5, 20, 200)
     assert np.allclose(paths.sum(axis=1), 1)
     assert accepted.mean() > 0.5
+
+
+def test_the_concentration_leaves_its_prior_when_the_polls_demand_it():
+    # A precise poll on day 1 pins the first step, whose density is then the concentration's whole likelihood.
+    shares = np.array([0.6, 0.25, 0.1, 0.05])
+    _, drawn, _ = sample(poll_groups([0], [1], [1e6], shares[:, None]), 40, 200, 1)
+    grid = np.linspace(0.01, 200, 20_000)
+    fit = [math.lgamma(value) - 4 * math.lgamma(value / 4) + value / 4 * np.log(shares).sum() for value in grid]
+    posterior = np.exp(fit) / (CONCENTRATION - grid) ** 3
+    assert drawn.mean() == pytest.approx(np.average(grid, weights=posterior), rel=0.05)
+
+
+def test_chains_that_never_meet_are_an_error(monkeypatch):
+    monkeypatch.setattr(Chains, "advance", lambda chains: np.ones(1))
+    with pytest.raises(ConvergenceError, match="R-hat is still"):
+        sample(poll_groups([0], [3], [500], [[0.6], [0.4]]), 4, 1, 3)

@@ -1,6 +1,7 @@
 """Report tables, charts and the dated folders they are published to."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -9,7 +10,7 @@ from polltide.settings import AS_OF
 from polltide.sources import wide_csv
 from polltide.sources.reports import ReportArchive
 from polltide.sources.store import Store
-from tests.support.results import Expected, assert_same_rows, grouped, only, rows_of, tuples_of
+from tests.support.results import Expected, assert_same_rows, grouped, keyed, only, rows_of, tuples_of
 from tests.support.tables import may, poll, race, rules, write_tables
 
 
@@ -28,7 +29,14 @@ def todays_shares(expected: Expected, kinds: str) -> list[dict]:
 def test_party_reports_show_todays_shares(result, expected):
     wanted, rows = todays_shares(expected, "kind = 'party'"), result("party_race_deliverable")
     assert_same_rows(only(rows, *wanted[0]), wanted)
-    assert all(row["pct_low"] <= row["pct"] <= row["pct_high"] for row in rows)
+
+
+@pytest.mark.parametrize("name", ["party_race_deliverable", "candidate_race_deliverable"])
+def test_reports_show_the_interval_of_the_estimate(name, result):
+    estimate = keyed(result("vote_share_estimate"), "race_id", "option", "est_date")
+    for row in result(name):
+        today = estimate[row["race_id"], row["option"], AS_OF]
+        assert (row["pct_low"], row["pct_high"]) == pytest.approx((100 * today["q025"], 100 * today["q975"]))
 
 
 def test_candidate_reports_add_the_chances_on_election_day(result, expected):
@@ -134,3 +142,72 @@ def test_a_rerun_replaces_only_its_own_races(spark, two_races, tmp_path):
     assert_same_rows(rows_of(store.read("annex")), party_annex)
     assert tuples_of(store.read("headlines"), "race_id", "n_polls") == [(1, 0), (2, 10)]
     assert list((tmp_path / "reports").glob(f"as_of={AS_OF}/*/annex/kind_slug=party/race_id=2/*.parquet"))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_jobs_that_share_a_root_lose_none_of_each_others_rows(spark, two_races, tmp_path, step):
+    jobs = [
+        deliverables.all_races_daily_report,
+        deliverables.party_race_deliverable,
+        deliverables.candidate_race_deliverable,
+        partial(reports.report_folder_rerun, run_dates=[AS_OF]),
+        deliverables.report_deck,
+    ]
+    store, names = ReportArchive(spark, str(tmp_path)).on(AS_OF), []
+    for job in jobs[::step]:
+        job(spark, two_races, str(tmp_path))
+        assert set(names) <= set(names := store.tables())
+    for name in ("poll_table", "deck_slides", "annex", "estimate", "election_estimate", "chart_win_probability"):
+        assert tuples_of(store.read(name).select("race_id").distinct()) == [(1,), (2,)]
+    assert store.read("annex").count() == 22
+
+
+@pytest.fixture(scope="module")
+def laid_out_races(tmp_path_factory) -> str:
+    """Four contenders and a stray option; race 1 shows the marker, and race 2 hides two columns."""
+    names = ["Ana", "Beto", "Caro", "Dani"]
+    shares = dict(zip([*names, "Zeta"], (40, 30, 15, 10, 5)))
+    sheet = [row for day in range(1, 11) for row in poll(f"P{day}", shares, start_date=may(day - 1), end_date=may(day))]
+    races = [race(1, contenders=names), race(2, kind="party", contenders=names), race(3, sheet="Sur")]
+    settings = [
+        {"race_id": 1, "show_marker": True, "hidden_options": ["zeta", None]},
+        {"race_id": 2, "hidden_options": ["Zeta", "Beto", "Zeta"]},
+        {"race_id": 3, "show_marker": True},
+    ]
+    folder = tmp_path_factory.mktemp("layouts")
+    return write_tables(folder, poll_sheet=sheet, races=races, race_rules=[], report_settings=settings)
+
+
+def test_the_dated_report_has_the_complete_annex_and_the_marker(spark, laid_out_races, tmp_path):
+    deliverables.all_races_daily_report(spark, laid_out_races, str(tmp_path))
+    store = ReportArchive(spark, str(tmp_path)).on(AS_OF)
+    top_rows = tuples_of(store.read("annex").where("position = 1"), "race_id", "labels", "cells")
+    first, second = (dict(zip(labels, cells)) for _, labels, cells in top_rows)
+    assert [first[name] for name in ("Beto", "Caro", "Dani", "Zeta")] == ["30.0%", "15.0%", "10.0%", "5.0%"]
+    assert second == {label: cell for label, cell in first.items() if label not in ("Beto", "Zeta")}
+    markers = tuples_of(store.read("chart_estimate").where("layer = 'marker'"), "race_id", "chart_date", "label")
+    assert markers == [(1, date(2023, 11, 10), "Definición de\ncandidatos")]
+
+
+def test_a_deck_runs_from_its_cover_to_its_last_annex_page(spark, laid_out_races, tmp_path):
+    cover = ("cover", None, "ENCUESTAS NORTE 2024", "LUNES 20 DE MAYO DE 2024", None, 0)
+    headings = (None, "Análisis general: 10 encuestas", "Última encuesta:  10 de mayo 2024")
+    annex = ("Encuestas usadas como insumo", None, None)
+    # Five options on 20 days and in ten polls; an annex row has seven cells beside the options.
+    wanted = [
+        (1, 1, *cover),
+        (1, 2, "estimate", *headings, None, 5 * 20 + 5 * 10 + 1),
+        (1, 3, "win", *headings, "Pronóstico de probabilidad de triunfo\nel 2 de junio", 5),
+        (1, 4, "annex", 1, *annex, 10 * 12),
+        (1, 5, "annex", 2, *annex, 12),
+        (2, 1, *cover),
+        (2, 2, "estimate", *headings, None, 5 * 20 + 5 * 10),
+        (2, 3, "annex", 1, *annex, 10 * 10),
+        (2, 4, "annex", 2, *annex, 10),
+    ]
+    assert tuples_of(deliverables.report_deck(spark, laid_out_races, str(tmp_path))) == wanted
+    assert tuples_of(deliverables.report_deck(spark, laid_out_races, str(tmp_path), race_ids=[2])) == wanted[5:]
+    store = ReportArchive(spark, str(tmp_path)).on(AS_OF)
+    assert tuples_of(store.read("deck_slides")) == wanted
+    ((share,),) = tuples_of(store.read("deck_annex").where("race_id = 1 AND position = 11"), "first_share")
+    assert (1, f"{share} Ana") in tuples_of(store.read("deck_chart_estimate"), "race_id", "label")
