@@ -27,7 +27,7 @@ from polltide.llm.spans import merge_spans, or_no_spans, words_covered
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, percent: int = 100) -> DataFrame:
@@ -46,7 +46,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     sources = join_lookup(hits.select("doc_id", "passage").distinct(), windows, ["passage"])
     items = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = join_lookup(merge_spans(hits.drop("passage")), items, ["doc_id"])
-    sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"))
+    sizes = docs.select("doc_id", F.size(_split()).cast("long").alias("n_words"))
     return join_lookup(sizes, found, ["doc_id"], "left").select(
         "doc_id",
         "n_words",
@@ -65,10 +65,17 @@ def drop_contaminated(
     return docs.join(contaminated, docs.doc_id.eqNullSafe(contaminated.doc_id), "left_anti")
 
 
+def _split() -> Column:
+    """A text's words. One translation folds the case and turns all separators into blanks, with no pattern to match."""
+    plain = F.translate(
+        whole_text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(plain, " "), "")
+
+
 def _words() -> Column:
     """Generator: a text's words, as one array."""
-    folded = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return computed_once(F.regexp_extract_all(folded, F.lit(_WORD), 0)).alias("words")
+    return computed_once(_split()).alias("words")
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
