@@ -42,7 +42,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     the hits of all. An empty benchmark hits nothing, and no documents give no rows.
     """
     windows = materialise(_item_windows(benchmark, width))
-    hits = materialise(_hits(docs, windows, percent))
+    hits = materialise(_hits(docs, windows, width, percent))
     sources = join_lookup(hits.select("doc_id", "passage").distinct(), windows, ["passage"])
     items = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = join_lookup(merge_spans(hits.drop("passage")), items, ["doc_id"])
@@ -60,7 +60,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, percent: int = 100
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``contamination`` finds no hit."""
-    hits = _hits(docs, materialise(_item_windows(benchmark, width)), percent)
+    hits = _hits(docs, materialise(_item_windows(benchmark, width)), width, percent)
     contaminated = broadcast_if_small(materialise(hits.select("doc_id").distinct()))
     return docs.join(contaminated, docs.doc_id.eqNullSafe(contaminated.doc_id), "left_anti")
 
@@ -88,7 +88,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.select("item_id", F.slice("words", F.col("first"), width).alias("passage")).distinct()
 
 
-def _hits(docs: DataFrame, windows: DataFrame, percent: int) -> DataFrame:
+def _hits(docs: DataFrame, windows: DataFrame, width: int, percent: int) -> DataFrame:
     """Every occurrence of a window: doc_id, start, end and the window's ``passage``."""
     if not 0 < percent <= 100:
         raise ValueError("The containment must be above 0 and at most 100 percent")
@@ -111,7 +111,7 @@ def _hits(docs: DataFrame, windows: DataFrame, percent: int) -> DataFrame:
     )
     if not in_place:
         candidates = join_lookup(candidates, words, ["doc_id"])
-    return candidates.where(_contained(percent)).select("doc_id", "start", "end", "passage")
+    return candidates.where(_contained(width, percent)).select("doc_id", "start", "end", "passage")
 
 
 def _shingle_at(words: str, position: str, width: int) -> Column:
@@ -147,12 +147,13 @@ def _prefixes(wanted: DataFrame, frequencies: DataFrame, percent: int) -> DataFr
     return ranked.where(100 * F.col("reach") >= percent * F.col("n_shingles")).drop("count", "reach")
 
 
-def _contained(percent: int) -> Column:
-    def agree(offset: Column, n_words: Column) -> Column:
+def _contained(width: int, percent: int) -> Column:
+    """Whether a candidate is a hit. A lambda here would end generated code, and ``words`` be copied for every word."""
+
+    def agree(offset: int, n_words: Column) -> Column:
         return F.slice("words", F.col("start") + offset + 1, n_words) == F.slice("passage", offset + 1, n_words)
 
     if percent == 100:
-        return agree(F.lit(0), F.size("passage"))
-    offsets = F.sequence(F.lit(0), F.col("n_shingles") - 1)
-    n_agreeing = F.size(F.filter(offsets, lambda offset: agree(offset, F.col("shingle_words"))))
-    return 100 * n_agreeing >= percent * F.col("n_shingles")
+        return agree(0, F.size("passage"))
+    agreeing = ((offset < F.col("n_shingles")) & agree(offset, F.col("shingle_words")) for offset in range(width))
+    return 100 * sum(shingle.cast("int") for shingle in agreeing) >= percent * F.col("n_shingles")
