@@ -36,6 +36,8 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     if width < 1:
         raise ValueError("A window needs at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # In this order, a task that is run again cuts the same batches and sends every window to the same bucket.
+    texts = texts.sortWithinPartitions("doc_id")
     windows = bucketed_entries(texts, partial(_windows, width=width), "hash long, doc_id long, start int")
     n_earlier = F.rank().over(Window.partitionBy("hash", "bucket").orderBy("doc_id")) - 1
     repeats = windows.withColumn("n_earlier", n_earlier).where("hash IS NULL OR n_earlier > 0")
@@ -77,8 +79,7 @@ def _with_cuts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns]:
-    """Every window of a batch. One that the batch itself shows to be repeated has no hash."""
-    batch = batch.sort_by("doc_id")
+    """Every window of a batch that is in order of id. One that the batch itself shows to be repeated has no hash."""
     words = split_at_blanks(batch["text"])
     n_windows = np.maximum(words.counts - width + 1, 0)
     positions = ranges(words.offsets[:-1], n_windows)
