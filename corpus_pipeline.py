@@ -4,6 +4,8 @@ A stage takes a session, the documents that the previous stage kept, and the fol
 last return documents with the columns that they got. Odd rows fare as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from polltide.llm.language import keep_identified, train_language_model
 from polltide.llm.pieces import encode_documents
 from polltide.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path
 from polltide.llm.substrings import remove_repeats
+from polltide.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
         docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder of the tables documents and benchmark")
+    parser.add_argument("output_dir", help="folder in which each stage gets a new subfolder")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
