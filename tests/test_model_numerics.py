@@ -1,6 +1,7 @@
 """The model's NumPy steps against simulation and against the exact posterior on a grid."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -121,13 +122,21 @@ def test_chains_move_under_overwhelming_evidence_and_for_tiny_options():
 
 
 def test_the_concentration_leaves_its_prior_when_the_polls_demand_it():
-    # A precise poll on day 1 pins the first step, whose density is then the concentration's whole likelihood.
-    shares = np.array([0.6, 0.25, 0.1, 0.05])
-    _, drawn, _ = sample(poll_groups([0], [1], [1e6], shares[:, None]), 40, 200, 1)
-    grid = np.linspace(0.01, 200, 20_000)
-    fit = [math.lgamma(value) - 4 * math.lgamma(value / 4) + value / 4 * np.log(shares).sum() for value in grid]
-    posterior = np.exp(fit) / (CONCENTRATION - grid) ** 3
-    assert drawn.mean() == pytest.approx(np.average(grid, weights=posterior), rel=0.05)
+    # Precise polls pin the first twelve steps, whose densities are then the concentration's whole likelihood.
+    # Twelve more days, up to a poll without any weight, must not change that.
+    walk = walk_on(np.full((4, 1), 0.25), 300, 14, np.random.default_rng(3))
+    days, counts = np.array([*range(1, 13), 24]), np.array([1] * 12 + [1e-12])
+    groups = poll_groups(days - 1, days, 1e6 * counts, walk[:, 1:])
+    _, drawn, _ = sample(replace(groups, n_polls=counts, size_weights=counts), 40, 200, 24)
+
+    def log_fit(value: float) -> float:
+        weights = value * walk[:, :12]
+        return 12 * math.lgamma(value) + np.sum(weights * np.log(walk[:, 1:13]) - np.vectorize(math.lgamma)(weights))
+
+    grid = np.linspace(20, 1500, 1000)
+    fits = np.array([log_fit(value) for value in grid])
+    posterior = np.exp(fits - fits.max()) / (CONCENTRATION - grid) ** 3
+    assert drawn.mean() == pytest.approx(np.average(grid, weights=posterior), rel=0.03)
 
 
 def test_chains_that_never_meet_are_an_error(monkeypatch):
