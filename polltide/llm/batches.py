@@ -77,7 +77,10 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
     offsets = list_offsets(values) if pa.types.is_list(values.type) else unpack_strings(values)[1]
-    return bounded_slices(offsets, limit)
+    for part in bounded_slices(offsets, limit):
+        yield part
+        # Python workers outlive their tasks, and would otherwise keep the most that they ever used.
+        pa.default_memory_pool().release_unused()
 
 
 class _WithCode:

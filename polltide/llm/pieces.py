@@ -36,9 +36,9 @@ from polltide.llm.kernels.suffix_array import occurrences
 
 BLANK = "▁"
 
-_BATCH_BYTES = 8 * 1024**2
-_INDEX_BYTES = 2**18
-_DECODE_IDS = 2**19
+_BATCH_BYTES = 4 * 1024**2
+_INDEX_BYTES = 2**17
+_DECODE_IDS = 2**18
 # How much worse than its rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polltide.core.binding import computed_once
 from polltide.core.joins import broadcast_if_small
 from polltide.core.scratch import materialise
 from polltide.llm.batches import Columns, batch_function, whole_text
@@ -68,7 +69,8 @@ def _with_cuts(docs: DataFrame, width: int) -> DataFrame:
     spans = broadcast_if_small(materialise(repeated_spans(docs, width)), F.size("spans"))
     cut = batch_function(_cut, "text string, n_words long")
     rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
-    rows = rows.withColumn("spans", or_no_spans("spans")).withColumn("cut", cut(whole_text("row.text"), "spans"))
+    rows = rows.withColumn("spans", or_no_spans("spans"))
+    rows = rows.withColumn("cut", computed_once(cut(whole_text("row.text"), "spans")))
     n_words = F.col("cut.n_words")
     own_spans = F.transform(
         F.filter("spans", lambda span: span.start < n_words),

@@ -7,7 +7,7 @@ import pytest
 from polltide.core import joins
 from polltide.llm.substrings import cut_repeats, remove_repeats
 from tests.llm.samples import ODD_TEXTS, edited, with_clashing_columns, words
-from tests.support.cluster import many_partitions
+from tests.support.cluster import final_plan, many_partitions
 from tests.support.results import rows_of, tuples_of
 
 
@@ -62,3 +62,7 @@ def test_the_filter_keeps_all_columns_and_drops_emptied_documents(documents):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text_is_unchanged(documents, rows):
     assert tuples_of(cut_repeats(documents(rows))) == [(1, None, 0, 0, [])] * len(rows)
+
+
+def test_the_filter_cuts_each_text_only_once(documents, capsys):
+    assert final_plan(remove_repeats(documents([(1, "a a")]), 1), capsys).count("ArrowEvalPython") == 1
