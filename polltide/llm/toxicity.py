@@ -135,8 +135,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(marked.count(), 1)))
     drawn = marked.where(lot < 2 * max_examples).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = broadcast_if_small(materialise(drawn.orderBy(lot, "doc_id").limit(max_examples)))
-    texts = spread(docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id"), "text")
-    return texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic"))
+    copies = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id").groupBy("text")
+    return spread(copies.agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic")), "doc_id")
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
