@@ -4,7 +4,7 @@ All of a run's tables are committed together: readers see the previous report or
 replaces only the tables that it writes, and in those only its own races.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -24,7 +24,7 @@ from polltide.operators.polls import POLL, assess_polls, kept_polls, prepare_pol
 from polltide.plans.loading import read_polls
 from polltide.settings import AS_OF, PARTY_KIND
 from polltide.sources.reports import ReportArchive, race_folders, read_report_settings
-from polltide.sources.store import Store, Table
+from polltide.sources.store import Store, Table, Tables
 from polltide.sources.workbook import Workbook
 
 _HEADLINE_COLUMNS = ["race_id", "option", "sheet", "colour", "n_polls", "last_poll"]
@@ -103,7 +103,7 @@ def report_deck(
     """Publish each estimated race's report as ordered slides with their chart data and annex, and list the slides."""
     book = Workbook.read(spark, data_dir, poll_store).only_races(race_ids)
     polls = _of_races(read_polls(spark, data_dir, clean_dir), book.races) if clean_dir else prepare_polls(book)
-    polls = materialise(report.list_polls(polls))
+    polls = materialise(polls)
     forecast_races = book.races.where(F.col("kind") != PARTY_KIND)
     results = _model_results(polls, book.races, read_report_settings(spark, data_dir), as_of, forecast_races)
 
@@ -117,20 +117,25 @@ def report_deck(
     return _of_races(store.read("deck_slides"), book.races)
 
 
-def report_tables(book: Workbook, settings: DataFrame, as_of: date, election: bool) -> dict[str, Table]:
-    """Every table of the races' reports; with ``election``, also the forecast for election day."""
+def report_tables(book: Workbook, settings: DataFrame, as_of: date, election: bool) -> Tables:
+    """Every table of the races' reports; with ``election``, also the forecast for election day.
+
+    They come in three groups, so that the polls and their checks are written while the model still runs.
+    """
     assessed = assess_polls(book)
-    polls = materialise(report.list_polls(kept_polls(assessed)))
-    modelled, cleaned, checked = side_by_side(
-        polls.sparkSession,
-        partial(_model_results, polls, book.races, settings, as_of, book.races if election else None),
-        partial(_cleaning_results, polls, assessed, book, as_of),
-        partial(_check_results, polls, book.races, as_of),
-    )
-    return {
-        name: race_folders(rows, book.races, _PAGES[name]) if name in _PAGES else _by_race(rows)
-        for name, rows in (modelled | cleaned | checked).items()
-    }
+    polls = materialise(kept_polls(assessed))
+
+    def laid_out(results_of: Callable[..., dict[str, DataFrame]], *arguments) -> dict[str, Table]:
+        return {
+            name: race_folders(rows, book.races, _PAGES[name]) if name in _PAGES else _by_race(rows)
+            for name, rows in results_of(polls, *arguments).items()
+        }
+
+    return [
+        partial(laid_out, _model_results, book.races, settings, as_of, book.races if election else None),
+        partial(laid_out, _cleaning_results, assessed, book, as_of),
+        partial(laid_out, _check_results, book.races, as_of),
+    ]
 
 
 def _model_results(
@@ -141,12 +146,14 @@ def _model_results(
     if forecast_races is not None:
         horizons = horizons.unionByName(forecast.race_horizons(forecast_races, election=True))
     inputs = forecast.input_for_horizons(polls, horizons)
-    summary = summarise(daily_states(inputs).join(horizons, RUN))
-    estimates = materialise(summary.select("run", "horizon", *ESTIMATE_COLUMNS, "prob"))
+    summary = summarise(daily_states(inputs).join(horizons, RUN)).select("run", "horizon", *ESTIMATE_COLUMNS, "prob")
+    estimates, listed = side_by_side(
+        polls.sparkSession, partial(materialise, summary), lambda: materialise(report.list_polls(polls))
+    )
     today, ahead = (estimates.where(F.col("run") == run).drop("run") for run in (forecast.TODAY, forecast.ELECTION))
     lines = charts.estimate_lines(today.withColumn("run_date", F.lit(as_of)), "race_id")
     results = {
-        "annex": report.full_annex(polls, today.where("est_date = horizon"), races, settings),
+        "annex": report.full_annex(listed, today.where("est_date = horizon"), races, settings),
         "chart_estimate": charts.layered(lines, chart_points(polls, races), settings),
         "annex_lengths": report.annex_lengths(polls, today),
         "estimate": today,

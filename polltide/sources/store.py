@@ -16,7 +16,7 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -74,6 +74,10 @@ class Table:
         return {"schema": self.rows.schema.jsonValue(), "layout": layout}
 
 
+# Tables by name, or functions that each work some out. Those run side by side, and none waits for another to write.
+Tables = Mapping[str, Table] | Sequence[Callable[[], Mapping[str, Table]]]
+
+
 class Store:
     """The tables published under one root. ``keys`` are the columns by which rows can be replaced."""
 
@@ -110,20 +114,19 @@ class Store:
             raise FileNotFoundError(f"No table {name} has been published under {self.root}")
         return self._merge(name, state["tables"][name], state["keys"])
 
-    def replace_all(self, tables: Mapping[str, Table]) -> None:
+    def replace_all(self, tables: Tables) -> None:
         """Replace all rows of ``tables`` at once. Other tables stay as they are."""
         state = self._state()
         state["tables"] |= {name: [version] for name, version in self._write(state, tables).items()}
         self._commit(state)
 
-    def replace(self, keys: DataFrame, tables: Mapping[str, Table], batch_id: int | None = None) -> None:
+    def replace(self, keys: DataFrame, tables: Tables, batch_id: int | None = None) -> None:
         """Replace the rows of the given keys in all of ``tables`` at once; a key without new rows is deleted.
 
         Only the changed rows are written, and other tables keep those keys. ``batch_id`` goes into the same commit.
         """
         state = self._state()
-        replaced = keys if any(name in state["tables"] for name in tables) else None
-        for name, version in self._write(state, tables, replaced).items():
+        for name, version in self._write(state, tables, keys if state["tables"] else None).items():
             versions = [*state["tables"].get(name, []), version]
             state["tables"][name] = self._fold(state, name, versions) if len(versions) > MAX_VERSIONS else versions
         if batch_id is not None:
@@ -149,16 +152,21 @@ class Store:
         self._commits.publish_text(_commit_name(number), json.dumps({**state, "number": number}))
         logger.info("Commit %d under %s holds %s", number, self.root, ", ".join(state["tables"]))
 
-    def _write(self, state: dict, tables: Mapping[str, Table], replaced: DataFrame | None = None) -> dict[str, dict]:
+    def _write(self, state: dict, tables: Tables, replaced: DataFrame | None = None) -> dict[str, dict]:
         """Write a new folder, and describe the version that it holds of each table."""
         folder = f"v{state['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        keys = {} if replaced is None else {_REPLACED_KEYS: Table(replaced.select(*state["keys"]).distinct())}
-        parts = {**tables, **keys}
-        side_by_side(self.spark, *(partial(part.write, f"{self.root}/{folder}/{name}") for name, part in parts.items()))
-        return {
-            name: {"folder": folder, "parts": {part: parts[part].describe() for part in (name, *keys)}}
-            for name in tables
-        }
+
+        def write(work_out: Callable[[], Mapping[str, Table]]) -> dict[str, dict]:
+            parts = work_out()
+            side_by_side(self.spark, *(partial(parts[name].write, f"{self.root}/{folder}/{name}") for name in parts))
+            return {name: part.describe() for name, part in parts.items()}
+
+        def key_list() -> dict[str, Table]:
+            return {} if replaced is None else {_REPLACED_KEYS: Table(replaced.select(*state["keys"]).distinct())}
+
+        groups = [lambda: tables] if isinstance(tables, Mapping) else tables
+        keys, *written = side_by_side(self.spark, *(partial(write, group) for group in (key_list, *groups)))
+        return {name: {"folder": folder, "parts": {name: group[name], **keys}} for group in written for name in group}
 
     def _fold(self, state: dict, name: str, versions: list[dict]) -> list[dict]:
         """Fold the newest versions into one, back to the oldest that those after it rival in size.
