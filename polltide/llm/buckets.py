@@ -4,11 +4,11 @@ A shuffled row costs more bytes than the hash that it carries. So a task packs t
 row of arrays per bucket, and the rows are only unpacked once each bucket has reached its own partition.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,20 +16,32 @@ from polltide.core.partitioning import shuffle_width
 from polltide.llm.batches import Columns, map_slices
 from polltide.llm.kernels.ragged import opens_run, pack_lists
 
+_LOW_BYTE_SHIFTS = (0, 8)
+
 
 def bucketed_entries(
-    rows: DataFrame, entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns]], fields: str
+    rows: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns]],
+    fields: str,
+    counters: Collection[str] = (),
 ) -> DataFrame:
     """One row per entry, with its ``bucket`` and ``fields``. There is one bucket per shuffle partition.
 
     ``entries_of`` turns a slice of ``rows`` into a routing hash for each entry and the entries' fields. Equal
     routing hashes share a bucket, and grouping by keys that include ``bucket`` takes no further shuffle.
+
+    ``counters`` names integer fields, other than the first, that change little from one entry to the next. Their
+    low bytes travel in arrays of their own, which leaves long runs that the shuffle's compression removes.
     """
     n_buckets = shuffle_width(rows.sparkSession)
     schema = StructType.fromDDL(fields)
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    types |= {f"{name}_{shift}": "tinyint" for name in counters for shift in _LOW_BYTE_SHIFTS}
 
     def pack(batch: pa.RecordBatch) -> Columns:
         routes, entries = entries_of(batch)
+        for name in counters:
+            entries = {**entries, **_split_low_bytes(name, entries[name])}
         buckets = ((routes.view(np.uint64) >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         firsts = np.flatnonzero(opens_run(buckets[order]))
@@ -37,11 +49,21 @@ def bucketed_entries(
         lists = {name: pack_lists(values.take(order), offsets) for name, values in entries.items()}
         return {"bucket": buckets[order[firsts]], **lists}
 
-    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in schema)
-    lead, *others = schema.names
+    def unpacked(name: str) -> Column:
+        shifts = _LOW_BYTE_SHIFTS if name in counters else ()
+        low_bytes = (F.shiftleft(F.get(f"{name}_{shift}", "place").bitwiseAND(0xFF), shift) for shift in shifts)
+        return sum(low_bytes, F.get(name, "place")).alias(name)
+
+    arrays = ", ".join(f"{name} array<{element}>" for name, element in types.items())
+    lead, *others = types
     return (
         map_slices(rows, pack, f"bucket int, {arrays}")
         .repartitionById(n_buckets, "bucket")
         .select("bucket", *others, F.posexplode(lead).alias("place", lead))
-        .select("bucket", lead, *(F.get(name, "place").alias(name) for name in others))
+        .select("bucket", lead, *map(unpacked, schema.names[1:]))
     )
+
+
+def _split_low_bytes(name: str, values: np.ndarray) -> Columns:
+    low_bytes = {f"{name}_{shift}": (values >> shift).astype(np.int8) for shift in _LOW_BYTE_SHIFTS}
+    return {name: values & ~0xFFFF, **low_bytes}

@@ -39,7 +39,9 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # In this order, a task that is run again cuts the same batches and sends every window to the same bucket.
     texts = texts.sortWithinPartitions("doc_id")
-    windows = bucketed_entries(texts, partial(_windows, width=width), "hash long, doc_id long, start int")
+    windows = bucketed_entries(
+        texts, partial(_windows, width=width), "hash long, doc_id long, start int", counters=("doc_id", "start")
+    )
     n_earlier = F.rank().over(Window.partitionBy("hash", "bucket").orderBy("doc_id")) - 1
     repeats = windows.withColumn("n_earlier", n_earlier).where("hash IS NULL OR n_earlier > 0")
     return merge_spans(repeats.select("doc_id", "start", (F.col("start") + width).alias("end")))
@@ -81,7 +83,11 @@ def _with_cuts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns]:
-    """Every window of a batch that is in order of id. One that the batch itself shows to be repeated has no hash."""
+    """The windows of a batch that is in order of id.
+
+    One that the batch itself shows to be repeated has no hash. Of a run of those, the first, the last and every
+    ``width``-th cover the same words as all of them, so no others are sent.
+    """
     words = split_at_blanks(batch["text"])
     n_windows = np.maximum(words.counts - width + 1, 0)
     positions = ranges(words.offsets[:-1], n_windows)
@@ -93,7 +99,14 @@ def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns]:
     repeated = (doc_ids != doc_ids[earliest]) | (starts != starts[earliest])
     # These needn't meet their equals, so they are dealt out by document instead.
     routes[repeated] = doc_ids[repeated] * 0x2545F4914F6CDD1D
-    return routes, {"hash": pa.array(hashes, mask=repeated), "doc_id": doc_ids, "start": starts.astype(np.int32)}
+    sent = np.ones(len(starts), bool)
+    inside_run = repeated[:-2] & repeated[1:-1] & repeated[2:] & (starts[2:] > 0)
+    sent[1:-1] = ~inside_run | (starts[1:-1] % width == 0)
+    return routes[sent], {
+        "hash": pa.array(hashes[sent], mask=repeated[sent]),
+        "doc_id": doc_ids[sent],
+        "start": starts[sent].astype(np.int32),
+    }
 
 
 def _first_occurrences(values: np.ndarray) -> np.ndarray:

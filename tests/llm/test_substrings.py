@@ -47,6 +47,15 @@ def test_spans_are_maximal_and_the_layout_stays(documents):
     assert row["text"] == " x\ty\n\nz "
 
 
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_positions_and_ids_survive_beyond_their_low_bytes(documents, n_tasks):
+    random = Random(n_tasks)
+    passage = words(random, 23)
+    lead_ins = {-65_537: 0, -1: 250, 255: 65_530, 65_536: 0, 2**40 + 32_768: 70_001}
+    rows = [(doc_id, " ".join(words(random, n_words) + passage)) for doc_id, n_words in lead_ins.items()]
+    assert summary(cut_repeats(documents(rows).coalesce(n_tasks), 5)) == brute_force(rows, 5)
+
+
 def test_odd_texts_and_their_copies(documents):
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, "la " * 100_000, " ".join(words(Random(0), 30_000) * 2)])]
     assert summary(cut_repeats(with_clashing_columns(documents(rows)), 2)) == brute_force(rows, 2)
