@@ -12,7 +12,8 @@ into blocks in such a way that any two similar sets share a block:
 A block is cut by set size into tiles of bounded volume, and each tile is joined with itself in one task.
 Neighbouring tiles overlap, so a large group of near copies is connected at linear cost. The traversal then
 goes on in Spark, between the tiles' roots: two tiles are joined only if their size ranges and overlap bounds
-allow a link and they aren't already known to be one class. Links that would change no class aren't looked for.
+allow a link and they aren't already known to be one class. Links that would change no class aren't looked for,
+except by ``count_links``, which visits them all.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -33,7 +34,7 @@ from polltide.core.scratch import materialise
 from polltide.llm.batches import Columns, batch_function, per_document, whole_text
 from polltide.llm.buckets import bucketed_entries
 from polltide.llm.kernels.ragged import offsets_of, opens_run, pack_lists, ranges, unpack_lists
-from polltide.llm.kernels.signature_tree import merge_similar
+from polltide.llm.kernels.signature_tree import links_across, merge_similar
 from polltide.llm.kernels.words import rolling_hashes, split_at_blanks
 
 SHINGLE_WORDS = 5
@@ -46,6 +47,8 @@ _SET_VOLUME = 256
 # To show that 20% of a set's shingles are its own, 50% of them are looked up. This only affects the cost.
 _PROBE_MARGIN = 2.5
 
+_SET = ["set_key", "set_check"]
+
 
 def similarity_classes(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, tile_volume: int = TILE_VOLUME
@@ -60,16 +63,11 @@ def similarity_classes(
     whose component is null. Rows that share an id are one document, linked by any of their texts. An empty table
     gives no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent")
-    profile = batch_function(partial(_profiles, width=width), "n_shingles long, set_key long, set_check long")
-    profiles = materialise(per_document(docs, profile(whole_text())))
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").withColumn("high", F.col("doc_id").cast("long"))
-    originals = linkable.groupBy("set_key", "set_check", "n_shingles").agg(F.min("high").alias("low"))
-    copies = join_lookup(linkable, originals, ["set_key", "set_check"]).select("high", "low")
+    profiles = _profile_table(docs, width, percent)
+    originals = _originals(profiles)
+    copies = join_lookup(_linkable(profiles), originals, _SET).select("high", "low")
 
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sets = materialise(_sets_with_company(texts, originals, width, percent))
+    sets = materialise(_sets_with_company(docs, originals, width, percent).select("doc_id", "shingles").distinct())
     members = materialise(_lay_out(_block_members(sets, percent).withColumn("stray", F.lit(False)), tile_volume))
     within_tiles = _join_trees(_overlapping_tiles(members, tile_volume), sets, percent)
     components = connected_components(copies.unionByName(within_tiles))
@@ -90,11 +88,55 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return docs.join(later, docs.doc_id == later.doc_id, "left_anti")
 
 
-def _sets_with_company(texts: DataFrame, originals: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id and ``shingles`` of the distinct sets, but for those that provably share too little with all others.
+def count_links(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, tile_volume: int = TILE_VOLUME
+) -> DataFrame:
+    """Per row: doc_id, n_shingles, and as n_links the number of other rows that it links with directly.
+
+    Sets and links are those of ``similarity_classes``; the counts tell a tight group of copies from a long chain.
+    Equal sets are compared once, and tasks return counts, never pairs. Every link between different sets is still
+    verified, so the work for a group of near copies grows with the square of its size, spread over pairs of tiles.
+
+    A row without words or without an id has no link. Rows are counted one by one, so a repeated row links with
+    its twin, and an empty table gives no rows.
+    """
+    profiles = _profile_table(docs, width, percent)
+    originals = _originals(profiles)
+    weights = originals.select(*_SET, "n_rows")
+    distinct = _sets_with_company(docs, originals, width, percent).select(*_SET, "shingles").distinct()
+    # Rows that share an id may have different sets, so here each set goes by a number of its own.
+    sets = materialise(distinct.join(weights, _SET).withColumn("doc_id", F.monotonically_increasing_id()))
+    partners = _count_partners(sets, percent, tile_volume).join(sets.select("doc_id", *_SET), "doc_id")
+    n_links = F.col("n_rows") - 1 + F.coalesce("n_partners", F.lit(0))
+    counts = weights.join(partners, _SET, "left").select(*_SET, n_links.alias("n_links"))
+    own_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0))
+    return join_lookup(profiles, counts, _SET, "left").select("doc_id", "n_shingles", own_links.alias("n_links"))
+
+
+def _profile_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row: doc_id, n_shingles and the two halves of its set's hash."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent")
+    profile = batch_function(partial(_profiles, width=width), "n_shingles long, set_key long, set_check long")
+    return materialise(per_document(docs, profile(whole_text())))
+
+
+def _linkable(profiles: DataFrame) -> DataFrame:
+    return profiles.where("doc_id IS NOT NULL AND n_shingles > 0").withColumn("high", F.col("doc_id").cast("long"))
+
+
+def _originals(profiles: DataFrame) -> DataFrame:
+    """Per distinct set: its size, its first document as ``low``, and the ``n_rows`` that have it."""
+    equal_sets = _linkable(profiles).groupBy(*_SET, "n_shingles")
+    return equal_sets.agg(F.min("high").alias("low"), F.count("*").alias("n_rows"))
+
+
+def _sets_with_company(docs: DataFrame, originals: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, hash and ``shingles`` of the originals, but for those that provably share too little with all others.
 
     All documents look up the same range of hash values, so a shingle found in one set only is that set's own.
     """
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     share = min(1.0, _PROBE_MARGIN * (100 - percent) / 100)
     probes = bucketed_entries(texts, partial(_probes, width=width, share=share), "shingle long, set_key long")
     owners = probes.groupBy("bucket", "shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
@@ -102,8 +144,8 @@ def _sets_with_company(texts: DataFrame, originals: DataFrame, width: int, perce
     most_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
     hopeful = originals.join(own, "set_key", "left").where(100 * most_shared >= percent * F.col("n_shingles"))
     hopeful = broadcast_if_small(materialise(hopeful.select(F.col("low").alias("doc_id"))))
-    shingles = batch_function(partial(_shingle_lists, width=width), "shingles array<long>")
-    return per_document(texts.join(hopeful, "doc_id", "left_semi"), shingles("text")).distinct()
+    shingles = batch_function(partial(_profiles, width=width), "set_key long, set_check long, shingles array<long>")
+    return per_document(texts.join(hopeful, "doc_id", "left_semi"), shingles("text"))
 
 
 def _block_members(sets: DataFrame, percent: int) -> DataFrame:
@@ -196,6 +238,31 @@ def _join_trees(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return spread(cells.join(sets, "doc_id"), "cell").groupBy("cell").applyInArrow(links_of, "high long, low long")
 
 
+def _count_partners(sets: DataFrame, percent: int, tile_volume: int) -> DataFrame:
+    """Per set with a link, ``n_partners``: the rows of all other sets that it links with."""
+    members = materialise(_lay_out(_block_members(sets, percent).withColumn("stray", F.lit(True)), tile_volume))
+    # Two sets may meet in several blocks and count in the smallest. Only their sizes bound the overlap there.
+    cells = _tile_pairs(members.withColumns({"reach": F.col("size"), "label": F.col("tile")}), percent)
+    blocks = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
+    earlier = F.filter("blocks", lambda block: block < F.col("cell.block")).alias("earlier")
+    cells = cells.join(sets.join(blocks, "doc_id"), "doc_id")
+    cells = cells.select("cell", "doc_id", "label", "shingles", "n_rows", earlier)
+
+    def partners_in(cell: pa.Table) -> pa.Table:
+        tiles, n_rows = cell["label"].to_numpy(), cell["n_rows"].to_numpy()
+        sides = tiles if tiles.min() < tiles.max() else np.arange(len(cell))
+        met_before = [set(own) for own in cell["earlier"].to_pylist()]
+        found = np.zeros(len(cell), np.int64)
+        for one, other in links_across(*unpack_lists(cell["shingles"]), sides, percent):
+            if met_before[one].isdisjoint(met_before[other]):
+                found[one] += n_rows[other]
+                found[other] += n_rows[one]
+        return pa.table({"doc_id": cell["doc_id"], "n": found}).filter(found > 0)
+
+    counts = spread(cells, "cell").groupBy("cell").applyInArrow(partners_in, "doc_id long, n long")
+    return counts.groupBy("doc_id").agg(F.sum("n").alias("n_partners"))
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     labels = components.select(F.col("high").alias("doc_id"), F.col("low").alias("label"))
     return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
@@ -216,10 +283,6 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], offsets_of(distinct)[offsets]
 
 
-def _shingle_lists(texts: pa.Array, width: int) -> Columns:
-    return {"shingles": pack_lists(*_shingle_sets(texts, width))}
-
-
 def _digests(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The two halves of each set's 128-bit hash."""
     digests = b"".join(xxhash.xxh3_128_digest(own.tobytes()) for own in np.split(shingles, offsets[1:-1]))
@@ -229,7 +292,8 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _profiles(texts: pa.Array, width: int) -> Columns:
     shingles, offsets = _shingle_sets(texts, width)
     keys, checks = _digests(shingles, offsets)
-    return {"n_shingles": np.diff(offsets), "set_key": keys, "set_check": checks}
+    lists = pack_lists(shingles, offsets)
+    return {"n_shingles": np.diff(offsets), "set_key": keys, "set_check": checks, "shingles": lists}
 
 
 def _probes(batch: pa.RecordBatch, width: int, share: float) -> tuple[np.ndarray, Columns]:

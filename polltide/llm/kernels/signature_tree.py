@@ -5,6 +5,7 @@ sizes. The bits that two nodes have in common bound the overlap of any two sets
 that can't reach the threshold is dropped with all its descendants. Pairs of leaves are verified on the sets.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,12 +42,25 @@ class _Level(NamedTuple):
 
 def merge_similar(tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
     """Give each non-empty set the smallest label that equal labels and links of ``percent`` similarity lead to."""
-    order, leaves = _leaves(tokens, offsets, labels)
+    classes = labels.copy()
+    for one, other in links_across(tokens, offsets, classes, percent):
+        low, high = sorted((classes[one], classes[other]))
+        classes[classes == high] = low
+    return classes
+
+
+def links_across(
+    tokens: np.ndarray, offsets: np.ndarray, classes: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """Each pair of non-empty sets that are ``percent`` similar and in different ``classes``, once.
+
+    The caller may merge classes in place as links arrive, and is then spared the pairs within the merged class.
+    """
+    order, leaves = _leaves(tokens, offsets, classes)
     levels = [leaves]
     while len(levels[-1].hidden) > 1:
         levels.append(levels[-1].parents())
-    sets = [tokens[offsets[leaf] : offsets[leaf + 1]] for leaf in order]
-    classes = labels[order]
+    sets = np.split(tokens, offsets[1:-1])
     step = max(1, _BITMAP_WORDS_PER_STEP // (leaves.bitmaps.shape[1] * _FAN_OUT**2))
 
     # Depth first, so that classes grow early and spare most comparisons among near copies.
@@ -55,16 +69,17 @@ def merge_similar(tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, p
     while pending:
         height, a, b = pending.pop()
         if height == 0:
-            _verify(a, b, sets, classes, percent)
+            for one, other in zip(order[a].tolist(), order[b].tolist()):
+                if classes[one] != classes[other] and _similar(sets[one], sets[other], percent):
+                    yield one, other
             continue
         level = levels[height - 1]
         a, b = _child_pairs(a, b, len(level.hidden))
-        undecided = _in_several_classes(a, b, classes, _FAN_OUT ** (height - 1))
+        undecided = _in_several_classes(a, b, classes[order], _FAN_OUT ** (height - 1))
         a, b = a[undecided], b[undecided]
         hopeful = level.may_link(a, b, percent)
         a, b = a[hopeful], b[hopeful]
         pending += [(height - 1, a[first : first + step], b[first : first + step]) for first in range(0, len(a), step)]
-    return classes[np.argsort(order)]
 
 
 def _leaves(tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, _Level]:
@@ -96,11 +111,6 @@ def _in_several_classes(a: np.ndarray, b: np.ndarray, classes: np.ndarray, leave
     return np.minimum(least[a], least[b]) != np.maximum(greatest[a], greatest[b])
 
 
-def _verify(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray], classes: np.ndarray, percent: int) -> None:
-    """Merge the classes of those pairs of leaves whose sets are similar."""
-    for one, other in zip(a.tolist(), b.tolist()):
-        if classes[one] != classes[other]:
-            overlap = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if 100 * overlap >= percent * (len(sets[one]) + len(sets[other]) - overlap):
-                low, high = sorted((classes[one], classes[other]))
-                classes[classes == high] = low
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    overlap = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * overlap >= percent * (len(one) + len(other) - overlap)

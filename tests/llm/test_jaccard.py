@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from polltide.core import joins
-from polltide.llm.jaccard import drop_near_duplicates, similarity_classes
+from polltide.llm.jaccard import count_links, drop_near_duplicates, similarity_classes
 from polltide.llm.kernels import signature_tree
 from polltide.llm.kernels.ragged import offsets_of
 from tests.llm.samples import ODD_TEXTS, edited, with_clashing_columns, words
@@ -84,5 +84,21 @@ def test_the_filter_keeps_whole_rows_of_the_first_id_in_each_class(documents):
     assert tuples_of(drop_near_duplicates(docs)) == tuples_of(docs.where("(doc_id IN (2, 3)) IS NOT TRUE"))
 
 
-def test_an_empty_table_gives_no_rows(documents):
-    assert similarity_classes(documents([])).collect() == []
+@pytest.mark.parametrize(("width", "percent", "tile_volume"), [(4, 85, 2**19), (2, 60, 3000)])
+def test_every_link_is_counted_once(documents, width, percent, tile_volume):
+    texts = [*families(Random(width)), *ODD_TEXTS, *ODD_TEXTS]
+    sets = [shingles(text, width) for text in texts]
+    n_similar = [sum(100 * len(one & other) >= percent * len(one | other) for other in sets) for one in sets]
+    wanted = [(doc_id, len(own), n - 1 if own else 0) for doc_id, (own, n) in enumerate(zip(sets, n_similar))]
+    docs = with_clashing_columns(documents(enumerate(texts)))
+    assert tuples_of(count_links(docs, width, percent, tile_volume)) == wanted
+
+
+def test_links_are_counted_row_by_row(documents):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "x"), (2, "a b c d e"), (None, "a b c d")]
+    assert tuples_of(count_links(documents(rows), 1)) == [(1, 1, 0), (1, 4, 2), (1, 4, 2), (2, 5, 2), (None, 4, 0)]
+
+
+@pytest.mark.parametrize("join", [similarity_classes, count_links])
+def test_an_empty_table_gives_no_rows(documents, join):
+    assert join(documents([])).collect() == []
