@@ -8,6 +8,7 @@ merge crosses a pre-token. Without one the overlap is widened, if need be until
 """
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import groupby
@@ -145,11 +146,13 @@ class Splicer:
 
 def _boundaries(chunk: _Chunk, begin: int, end: int) -> Iterator[tuple[int, tuple]]:
     """Each pre-token start between two text positions: its token, and the offsets and ids of the pre-tokens around."""
-    offsets, ids, owners = chunk.tokens.offsets, chunk.tokens.ids, chunk.tokens.word_ids
+    ids, offsets = chunk.tokens.ids, chunk.tokens.token_to_chars
+    # The scan starts one token early, so that a pre-token which straddles ``begin`` is seen to do so.
+    n_before = bisect_left(range(len(ids)), begin - chunk.begin, key=lambda token: offsets(token)[0])
     firsts, pre_tokens = [], []
-    for _, group in groupby(range(len(ids)), owners.__getitem__):
+    for _, group in groupby(range(max(n_before - 1, 0), len(ids)), chunk.tokens.token_to_word):
         tokens = list(group)
-        start, stop = chunk.begin + offsets[tokens[0]][0], chunk.begin + offsets[tokens[-1]][1]
+        start, stop = chunk.begin + offsets(tokens[0])[0], chunk.begin + offsets(tokens[-1])[1]
         if stop > end:
             break
         if start >= begin:
