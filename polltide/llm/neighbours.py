@@ -83,7 +83,9 @@ def build_index(
     """
     vectors = _usable(embeddings)
     n_shards = _count_parts(vectors, shard_values)
-    leaves = spread(vectors.withColumn("shard", _one_of(n_shards)), "shard").groupBy("shard").applyInArrow(
+    # A pile of repeated rows would all go to one shard, so they are merged first.
+    sharded = vectors.distinct().withColumn("shard", _one_of(n_shards))
+    leaves = spread(sharded, "shard").groupBy("shard").applyInArrow(
         lambda shard: _plant(shard, n_projections, seed),
         "shard int, leaf long, vec_ids array<long>, vectors array<double>, projections array<double>",
     )
@@ -113,7 +115,7 @@ def _count_parts(vectors: DataFrame, values_per_part: int) -> int:
 
 
 def _one_of(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_parts)).cast("int")
 
 
 def _each_of(n_parts: int) -> Column:

@@ -67,6 +67,14 @@ def test_a_pile_of_equal_vectors_ties_by_id(spark):
     assert tuples_of(found, "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
+def test_neither_a_repeated_row_nor_a_hot_id_fills_one_shard(spark):
+    rows = [(1, [1.0, 2.0])] * 400 + [(2, [float(first), 1.0]) for first in range(400)]
+    leaves = build_index(spark.createDataFrame(rows, SCHEMA), shard_values=200).leaves
+    shards = leaves.selectExpr("shard", "size(vec_ids) AS n").groupBy("shard").sum("n")
+    sizes = [size for _, size in shards.collect()]
+    assert sum(sizes) == 401 and max(sizes) <= 100
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0, 0.0, 5.0]), (None, [9.0]), *enumerate(unusable, 10)]
