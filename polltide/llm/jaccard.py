@@ -36,6 +36,7 @@ from polltide.llm.buckets import bucketed_entries
 from polltide.llm.kernels.ragged import offsets_of, opens_run, pack_lists, ranges, unpack_lists
 from polltide.llm.kernels.signature_tree import links_across, merge_similar
 from polltide.llm.kernels.words import rolling_hashes, split_at_blanks
+from polltide.llm.shuffles import materialise_and_release
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -67,7 +68,8 @@ def similarity_classes(
     originals = _originals(profiles)
     copies = join_lookup(_linkable(profiles), originals, _SET).select("high", "low")
 
-    sets = materialise(_sets_with_company(docs, originals, width, percent).select("doc_id", "shingles").distinct())
+    sets = _sets_with_company(docs, originals, width, percent)
+    sets = materialise_and_release(sets.select("doc_id", "shingles").distinct())
     members = materialise(_lay_out(_block_members(sets, percent).withColumn("stray", F.lit(False)), tile_volume))
     within_tiles = _join_trees(_overlapping_tiles(members, tile_volume), sets, percent)
     components = connected_components(copies.unionByName(within_tiles))
@@ -142,7 +144,8 @@ def _sets_with_company(docs: DataFrame, originals: DataFrame, width: int, percen
     owners = probes.groupBy("bucket", "shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     own = owners.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("n_own"))
     most_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    hopeful = originals.join(own, "set_key", "left").where(100 * most_shared >= percent * F.col("n_shingles"))
+    counted = originals.join(materialise_and_release(own), "set_key", "left")
+    hopeful = counted.where(100 * most_shared >= percent * F.col("n_shingles"))
     hopeful = broadcast_if_small(materialise(hopeful.select(F.col("low").alias("doc_id"))))
     shingles = batch_function(partial(_profiles, width=width), "set_key long, set_check long, shingles array<long>")
     return per_document(texts.join(hopeful, "doc_id", "left_semi"), shingles("text"))

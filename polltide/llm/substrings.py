@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from polltide.core.binding import computed_once
 from polltide.core.joins import broadcast_if_small
-from polltide.core.scratch import materialise
 from polltide.llm.batches import Columns, batch_function, whole_text
 from polltide.llm.buckets import bucketed_entries
 from polltide.llm.kernels.ragged import list_offsets, opens_run, pack_strings, ranges, row_numbers, unpack_strings
 from polltide.llm.kernels.words import rolling_hashes, split_at_blanks
+from polltide.llm.shuffles import materialise_and_release
 from polltide.llm.spans import merge_spans, or_no_spans, words_covered
 
 WINDOW_WORDS = 50
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 def _with_cuts(docs: DataFrame, width: int) -> DataFrame:
     """Each input ``row`` as a struct, with its remaining text, n_words and spans."""
-    spans = broadcast_if_small(materialise(repeated_spans(docs, width)), F.size("spans"))
+    spans = broadcast_if_small(materialise_and_release(repeated_spans(docs, width)), F.size("spans"))
     cut = batch_function(_cut, "text string, n_words long")
     rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
     rows = rows.withColumn("spans", or_no_spans("spans"))
