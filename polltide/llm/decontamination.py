@@ -42,7 +42,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     the hits of all. An empty benchmark hits nothing, and no documents give no rows.
     """
     windows = materialise(_item_windows(benchmark, width))
-    hits = materialise(_hits(docs, windows, width, percent))
+    # Each document's hits meet in one task, so those of a pile of repeated rows are merged first.
+    hits = materialise(_hits(docs, windows, width, percent).distinct())
     sources = join_lookup(hits.select("doc_id", "passage").distinct(), windows, ["passage"])
     items = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = join_lookup(merge_spans(hits.drop("passage")), items, ["doc_id"])

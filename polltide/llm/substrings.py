@@ -38,7 +38,7 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         raise ValueError("A window needs at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # In this order, a task that is run again cuts the same batches and sends every window to the same bucket.
-    texts = texts.sortWithinPartitions("doc_id")
+    texts = texts.sortWithinPartitions("doc_id", "text")
     windows = bucketed_entries(
         texts, partial(_windows, width=width), "hash long, doc_id long, start int", counters=("doc_id", "start")
     )
@@ -83,11 +83,12 @@ def _with_cuts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns]:
-    """The windows of a batch that is in order of id.
+    """The windows of a batch that is in order of id and text. A repeated row adds none.
 
     One that the batch itself shows to be repeated has no hash. Of a run of those, the first, the last and every
     ``width``-th cover the same words as all of them, so no others are sent.
     """
+    batch = batch.filter(opens_run(batch["doc_id"].to_numpy(), batch["text"].dictionary_encode().indices.to_numpy()))
     words = split_at_blanks(batch["text"])
     n_windows = np.maximum(words.counts - width + 1, 0)
     positions = ranges(words.offsets[:-1], n_windows)

@@ -2,10 +2,11 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from polltide.core import joins
-from polltide.llm.substrings import cut_repeats, remove_repeats
+from polltide.llm.substrings import _windows, cut_repeats, remove_repeats
 from tests.llm.samples import ODD_TEXTS, edited, with_clashing_columns, words
 from tests.support.cluster import final_plan, many_partitions
 from tests.support.results import rows_of, tuples_of
@@ -68,6 +69,15 @@ def test_the_filter_keeps_all_columns_and_drops_emptied_documents(documents):
     assert (found.columns, tuples_of(found)) == (wanted.columns, tuples_of(wanted))
 
 
+def test_a_pile_of_repeated_rows_is_shuffled_like_one_row(documents):
+    rows = [(1, "a b c"), (2, "x a b c y x a"), (2, "z z")]
+    batches = (pa.record_batch([*map(list, zip(*sorted(rows * n)))], names=["doc_id", "text"]) for n in (1, 500))
+    once, piled = (_windows(batch, 2)[0] for batch in batches)
+    assert list(piled) == list(once)
+    single = summary(cut_repeats(documents(rows), 2))
+    assert sorted(summary(cut_repeats(documents(rows * 500), 2))) == sorted(single * 500)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text_is_unchanged(documents, rows):
     assert tuples_of(cut_repeats(documents(rows))) == [(1, None, 0, 0, [])] * len(rows)
