@@ -3,39 +3,57 @@
 A rerun has its own day axis and imputed values, so it can't be had by taking a house's evidence off the result.
 But polls that agree in fieldwork, in the options they give and in their total are completed alike in any run.
 These are pooled once, and a rerun gets each pool's sums less the house's own. Its size therefore follows the
-calendar and not the number of polls. Each rerun then passes through the model as a race of its own.
+calendar and not the number of polls. Reruns are dealt out in batches that share one copy of their race's pools,
+and only their last day leaves the task, so nothing is shuffled once per house.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
+from polltide.core.partitioning import spread
 from polltide.core.scratch import materialise
+from polltide.core.tasks import ship_with_tasks
 from polltide.functions.numbers import exact
 from polltide.model import inputs
 from polltide.model.evaluation import daily_leaders
-from polltide.model.inputs import RUN, ModelInput
+from polltide.model.inputs import RUN
 from polltide.model.posterior import by_option
-from polltide.model.walk import daily_states
+from polltide.model.walk import daily_states, forward_weights
+from polltide.settings import CONCENTRATION
+
+ship_with_tasks(__name__)
+
+# A race's next batch of reruns starts after this many houses, or after houses with this many polls.
+HOUSES_PER_BATCH = 256
+POLLS_PER_BATCH = 20_000
 
 _POOL = [*RUN, "end_date", "field_days", "sized", "given", "given_total"]
+_BATCH = ["race_id", "batch"]
+_ADDED = ("n_polls", "size_sum", "n_sizes", "pct_sum", "n_pcts")
 
 
 def leave_houses_out(polls: DataFrame, horizon: date) -> DataFrame:
     """Per race, house and option: the last day's mean and leader with all polls, and without the house's."""
     full = inputs.model_input(polls, horizon)
-    houses = full.polls.where("house IS NOT NULL").groupBy("race_id", "house").agg(F.count("*").alias("n_removed"))
-    reruns = materialise(houses.withColumn("rerun", F.monotonically_increasing_id()))
+    pools = materialise(_pools(full.polls))
+    houses = pools.where("house IS NOT NULL").groupBy("race_id", "house").agg(F.sum("n_polls").alias("n_removed"))
+    in_turn = Window.partitionBy("race_id").orderBy("house")
+    polls_before, houses_before = F.sum("n_removed").over(in_turn) - F.col("n_removed"), F.rank().over(in_turn) - 1
+    batch = F.floor(polls_before / POLLS_PER_BATCH) + F.floor(houses_before / HOUSES_PER_BATCH)
+    reruns = materialise(houses.withColumn("batch", batch).withColumn("rerun", F.monotonically_increasing_id()))
 
-    without = _headlines(_rerun_input(full.polls, reruns)).selectExpr(
+    without = _headlines(_rerun_states(pools, reruns, _describe_reruns(full.polls, reruns))).selectExpr(
         "race_id AS rerun", "option", "mean AS mean_without", "leader AS leader_without"
     )
     leaders = without.select("rerun", "leader_without").distinct()
     shift = 100 * (F.col("mean_without") - F.col("mean"))
     return (
-        reruns.join(_headlines(full), "race_id")
+        reruns.join(_headlines(daily_states(full, last_day_only=True)), "race_id")
         .join(leaders, "rerun", "left")
         .join(without.drop("leader_without"), ["rerun", "option"], "left")
         .withColumn("shift", shift)
@@ -43,51 +61,131 @@ def leave_houses_out(polls: DataFrame, horizon: date) -> DataFrame:
     )
 
 
-def _rerun_input(polls: DataFrame, reruns: DataFrame) -> ModelInput:
-    """The model input of all reruns, each with its number as its race."""
-    left_out = reruns.selectExpr("race_id", "house AS left_out", "rerun")
-    sums = join_lookup(inputs.option_sums(polls, "house"), left_out, ["race_id"]).where("NOT house <=> left_out")
-    runs = materialise(inputs.describe_runs(inputs.merge_option_sums(sums.withColumn("race_id", F.col("rerun")))))
-
-    by_house = materialise(_pools(polls))
-    own = by_house.selectExpr(*_POOL, "option", "house AS left_out", "weight AS own_weight", "points AS own_points")
-    pools = by_house.groupBy(*_POOL, "option").agg(F.sum("weight").alias("weight"), F.sum("points").alias("points"))
-    pct = (F.col("points") - F.zeroifnull("own_points")).cast("double") / F.col("weight")
-    answer = F.when(F.col("option").isNotNull(), F.struct("option", F.struct(pct.alias("pct"))))
-    remaining = (
-        join_lookup(join_lookup(pools, left_out, ["race_id"]), own, [*_POOL, "option", "left_out"], "left")
-        .withColumns({"race_id": F.col("rerun"), "weight": F.col("weight") - F.zeroifnull("own_weight")})
-        .where("weight > 0")
-        .groupBy(*_POOL, "weight")
-        .agg(F.map_from_entries(F.collect_list(answer)).alias("answers"))
+def _describe_reruns(polls: DataFrame, reruns: DataFrame) -> DataFrame:
+    """The runs without each house, from the race's sums less the house's own. Each has its number as its race."""
+    by_house = materialise(inputs.option_sums(polls, "house").withColumn("pct_sum", exact(F.col("pct_sum"))))
+    option = [*RUN, "option", "colour"]
+    totals = by_house.groupBy(*option).agg(
+        F.slice(F.sort_array(F.collect_list("first_start")), 1, 2).alias("all_first_start"),
+        F.slice(F.sort_array(F.collect_list("longest_field"), asc=False), 1, 2).alias("all_longest_field"),
+        *(F.sum(name).cast(by_house.schema[name].dataType).alias(f"all_{name}") for name in _ADDED),
     )
-    # A pool is placed as a poll of one interview, or of the run's mean size, and then scaled by its weight.
-    placed = inputs.place_polls(remaining.withColumn("n_resp", F.when(F.col("sized"), 1)), runs)
-    return ModelInput(runs, placed.withColumn("n", F.col("n") * F.col("weight")))
+
+    def record_of_others(name: str) -> Column:
+        return F.get(f"all_{name}", F.col(name).eqNullSafe(F.get(f"all_{name}", 0)).cast("int"))
+
+    others = {
+        **{name: F.col(f"all_{name}") - F.zeroifnull(name) for name in _ADDED},
+        **{name: record_of_others(name) for name in ("first_start", "longest_field")},
+        "race_id": F.col("rerun"),
+    }
+    sums = join_lookup(join_lookup(reruns, totals, ["race_id"]), by_house, [*option, "house"], "left")
+    runs = inputs.describe_runs(sums.withColumns(others).where("first_start IS NOT NULL"))
+    return materialise(runs.where("size(options) > 0"))
 
 
 def _pools(polls: DataFrame) -> DataFrame:
-    """Per pool, house and option: the ``weight``, in interviews or else in polls, and the weighted sum of shares."""
+    """Per pool and house: the ``whole`` pool, and the ``rest`` of it without the house.
+
+    Both have a ``weight``, in interviews or else in polls, and the weighted mean ``pcts`` of the ``given`` options.
+    """
     usable = F.map_filter("answers", lambda _, answer: inputs.usable_pct(answer["pct"]).isNotNull())
     total = F.aggregate(F.sort_array(F.map_values("shares")), F.lit(0.0), lambda so_far, pct: so_far + pct)
     weight = F.coalesce(inputs.stated_size(), F.lit(1))
+    # No run adds anything to a poll that gives every option, so it is scaled to 100 at once.
+    complete = F.size("shares") == F.size("options")
     pool = {
         "sized": inputs.stated_size().isNotNull(),
         "given": F.sort_array(F.map_keys("shares")),
         # Rounded so that totals which differ by float noise alone share a pool.
-        "given_total": F.round(total, 11),
+        "given_total": F.when(~complete, F.round(total, 11)),
+        "scale": F.when(complete, F.try_divide(F.lit(100), total)).otherwise(1),
     }
-    return (
-        polls.withColumn("shares", F.transform_values(usable, lambda _, answer: inputs.above_zero(answer["pct"])))
-        .withColumns(pool)
+    all_houses = Window.partitionBy(*_POOL, "option")
+    shares = F.transform_values(usable, lambda _, answer: inputs.above_zero(answer["pct"]))
+    cells = (
+        spread(polls.withColumn("shares", shares).withColumns(pool), "race_id", "end_date", "field_days")
         .select("*", F.explode_outer("shares").alias("option", "pct"))
         .groupBy(*_POOL, "house", "option")
-        .agg(F.sum(weight).alias("weight"), F.sum(exact(weight * F.col("pct"))).alias("points"))
+        .agg(
+            F.count("*").alias("n_polls"),
+            F.min("poll_no").alias("first_poll"),
+            F.sum(weight).alias("weight"),
+            F.sum(exact(weight * F.col("pct") * F.col("scale"))).alias("points"),
+        )
+        .withColumns({f"whole_{name}": F.sum(name).over(all_houses) for name in ("weight", "points")})
+        .withColumn("pool_no", F.min("first_poll").over(all_houses))
+        .withColumns({f"rest_{name}": F.col(f"whole_{name}") - F.col(name) for name in ("weight", "points")})
+    )
+    parts = ("whole", "rest")
+    means = (F.try_divide(F.col(f"{part}_points").cast("double"), f"{part}_weight").alias(part) for part in parts)
+    kept = ["race_id", "end_date", "field_days", "sized", "given", "pool_no", "house", "n_polls"]
+    pools = cells.groupBy(*kept, "horizon", "whole_weight", "rest_weight").agg(
+        F.sort_array(F.collect_list(F.struct("option", *means))).alias("means")
     )
+    return pools.selectExpr(
+        *kept,
+        *(f"struct({part}_weight AS weight, slice(means.{part}, 1, size(given)) AS pcts) AS {part}" for part in parts),
+    )
+
+
+def _rerun_states(pools: DataFrame, reruns: DataFrame, runs: DataFrame) -> DataFrame:
+    """The last day's state of every rerun."""
+    pool = [*_BATCH, "pool_no", "end_date", "field_days", "sized", "given"]
+    whole = pools.drop("house", "n_polls", "rest").distinct()
+    shared = join_lookup(whole, reruns.select(*_BATCH).distinct(), ["race_id"]).select(*pool, "whole.*")
+    changed = join_lookup(pools, reruns, ["race_id", "house"]).select(*pool, "rest.*", "rerun")
+    batches = spread(changed.unionByName(shared, allowMissingColumns=True), *_BATCH).groupBy(*_BATCH)
+    settings = reruns.join(runs.withColumnRenamed("race_id", "rerun"), "rerun").select(
+        *_BATCH, "rerun", "first_start", "longest_field", "mean_size", "n_days", "options",
+        F.transform("mean_pcts", inputs.above_zero).alias("fills"),
+    )
+    states = batches.cogroup(spread(materialise(settings), *_BATCH).groupBy(*_BATCH)).applyInArrow(
+        _rerun_batch, "race_id bigint, weights array<double>"
+    )
+    return states.join(runs, "race_id").withColumns({"day": F.col("n_days"), "est_date": F.col("horizon")})
+
+
+def _rerun_batch(pools: pa.Table, reruns: pa.Table) -> pa.Table:
+    """Place the remaining pools as the model places polls, and walk each rerun to its last day."""
+    pools = pools.sort_by([(name, "ascending") for name in ("rerun", "pool_no")])
+    names = pools["given"].combine_chunks().flatten().dictionary_encode()
+    given = pools["pcts"].combine_chunks()
+    column_of = {name: column for column, name in enumerate(names.dictionary.to_pylist())}
+    pcts = np.full((len(pools), len(column_of)), np.nan)
+    cells = np.arange(len(pools)).repeat(given.value_lengths().to_numpy()), names.indices.to_numpy()
+    pcts[cells] = given.flatten().to_numpy(zero_copy_only=False)
+    pool_no, weight, sized = (pools[name].to_numpy() for name in ("pool_no", "weight", "sized"))
+    owners = pools["rerun"].drop_null().to_numpy()
+    whole = np.arange(len(owners), len(pools))
+
+    fieldwork = [pools[name].cast(pa.int32()).to_numpy()[whole] for name in ("end_date", "field_days")]
+    (end_date, field_days), window_of = np.unique(fieldwork, axis=1, return_inverse=True)
+    in_field = np.arange(len(field_days)).repeat(field_days)
+    days_to_go = np.cumsum(field_days)[in_field] - np.arange(len(in_field))
+
+    states = []
+    for run, first_start in zip(reruns.to_pylist(), reruns["first_start"].cast(pa.int32()).to_pylist()):
+        own = np.arange(*np.searchsorted(owners, [run["rerun"], run["rerun"] + 1]))
+        rows = whole.copy()
+        rows[np.searchsorted(pool_no[whole], pool_no[own])] = own
+        stated = pcts[rows][:, [column_of[option] for option in run["options"]]]
+        completed = np.where(np.isnan(stated), run["fills"], stated)
+        per_point = weight[rows] * np.where(sized[rows], 1, run["mean_size"]) / completed.sum(axis=1)
+        per_day = _add_up(completed * per_point[:, None], window_of, len(field_days)) / field_days[:, None]
+        day = np.maximum(end_date - first_start + 1, run["longest_field"])[in_field] - days_to_go
+        remains = per_day.any(axis=1)[in_field]
+        evidence = _add_up(per_day[in_field[remains]], day[remains], run["n_days"])
+        states.append(forward_weights(evidence, CONCENTRATION)[-1].tolist())
+    return pa.table({"race_id": reruns["rerun"], "weights": pa.array(states, pa.list_(pa.float64()))})
+
+
+def _add_up(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    return np.column_stack([np.bincount(targets, column, n_targets) for column in rows.T])
 
 
-def _headlines(prepared: ModelInput) -> DataFrame:
-    """Each run's last day: every option's mean, and the leader."""
-    states = materialise(daily_states(prepared, last_day_only=True))
+def _headlines(states: DataFrame) -> DataFrame:
+    """From each run's last day: every option's mean, and the leader."""
+    states = materialise(states.select(*RUN, "day", "est_date", "options", "colours", "weights"))
     leaders = daily_leaders(states).select("race_id", "leader")
     return by_option(states).select("race_id", "option", "mean").join(leaders, "race_id", "left")

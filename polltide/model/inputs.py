@@ -93,14 +93,6 @@ def option_sums(polls: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def merge_option_sums(parts: DataFrame) -> DataFrame:
-    """Combine :func:`option_sums` of several sets of polls into one row per run and option."""
-    added = (F.sum(name).alias(name) for name in ("n_polls", "size_sum", "n_sizes", "pct_sum", "n_pcts"))
-    return parts.groupBy(*RUN, "option", "colour").agg(
-        F.min("first_start").alias("first_start"), F.max("longest_field").alias("longest_field"), *added
-    )
-
-
 def describe_runs(sums: DataFrame) -> DataFrame:
     """One row per run that has a stated sample size."""
     options = sums.withColumn("mean_pct", rounded_mean(F.col("pct_sum"), F.col("n_pcts"), places=1).cast("double"))

@@ -54,12 +54,16 @@ def inherited_weights(evidence: np.ndarray, concentration: float) -> np.ndarray:
     return inherited
 
 
-def two_way_weights(evidence: np.ndarray, concentration: float) -> tuple[np.ndarray, np.ndarray]:
-    """The forward weights, which start from equal shares, and the backward weights of every day."""
+def forward_weights(evidence: np.ndarray, concentration: float) -> np.ndarray:
+    """Every day's weights from the evidence up to and including it, starting from equal shares."""
     with_prior = evidence.copy()
     with_prior[0] += concentration / evidence.shape[1]
-    forward = inherited_weights(with_prior, concentration) + with_prior
-    return forward, inherited_weights(evidence[::-1], concentration)[::-1]
+    return inherited_weights(with_prior, concentration) + with_prior
+
+
+def two_way_weights(evidence: np.ndarray, concentration: float) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and the backward weights of every day."""
+    return forward_weights(evidence, concentration), inherited_weights(evidence[::-1], concentration)[::-1]
 
 
 def _walk_run(cells: pa.Table) -> pa.Table:

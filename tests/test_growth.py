@@ -2,7 +2,9 @@
 
 import pytest
 
+from polltide.model import influence, walk
 from polltide.plans import estimates
+from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import at, may, poll, race, rules, write_tables
@@ -46,3 +48,14 @@ def test_draws_are_written_only_to_a_folder_that_was_asked_for(spark, data_dir,
     stored = Store(spark, str(tmp_path)).read("estimate")
     assert tuples_of(stored, "day", "option") == [(day, option) for day in range(1, 6) for option in "AB"]
     assert_same_rows(rows_of(drawn), rows_of(stored))
+
+
+def test_reruns_share_their_races_polls_in_batches_of_any_size(spark, data_dir, monkeypatch):
+    sizes, evidence = [], walk.daily_evidence
+    with monkeypatch.context() as patch:
+        patch.setattr(walk, "daily_evidence", lambda inputs: sizes.append(inputs.polls.count()) or evidence(inputs))
+        together = rows_of(house_influence(spark, data_dir))
+    assert len(together) == 36 and sizes == [24]
+    monkeypatch.setattr(influence, "HOUSES_PER_BATCH", 4)
+    monkeypatch.setattr(influence, "POLLS_PER_BATCH", 5)
+    assert_same_rows(rows_of(house_influence(spark, data_dir)), together)
