@@ -1,8 +1,10 @@
 """What grows fastest with the input is never stored twice, sorted whole or shuffled once per key."""
 
+import numpy as np
 import pytest
 
 from polltide.model import influence, walk
+from polltide.model.exact import Chains, PollGroups
 from polltide.plans import estimates
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
@@ -59,3 +61,28 @@ def test_reruns_share_their_races_polls_in_batches_of_any_size(spark, data_dir,
     monkeypatch.setattr(influence, "HOUSES_PER_BATCH", 4)
     monkeypatch.setattr(influence, "POLLS_PER_BATCH", 5)
     assert_same_rows(rows_of(house_influence(spark, data_dir)), together)
+
+
+@pytest.fixture
+def chains() -> Chains:
+    sizes, ones, logs = np.array([800.0, 500.0]), np.ones(2), np.log([[0.6, 0.55], [0.399, 0.449], [0.001, 0.001]])
+    groups = PollGroups(np.array([0, 3]), np.array([2, 6]), ones, sizes, logs, sizes, ones, np.arange(2))
+    with np.errstate(all="ignore"):
+        return Chains(groups, 10, np.random.default_rng(0))
+
+
+def test_a_move_weighs_the_polls_once_for_each_new_path(chains, monkeypatch):
+    calls, weigh = [], PollGroups.log_likelihood
+    monkeypatch.setattr(PollGroups, "log_likelihood", lambda polls, shares: calls.append(1) or weigh(polls, shares))
+    with np.errstate(all="ignore"):
+        chains.advance()
+    assert len(calls) == 2
+
+
+def test_the_force_follows_the_density_for_a_tiny_option(chains):
+    chains.concentration = np.full_like(chains.concentration, 5000)
+    roots = np.broadcast_to(np.array([[0.8], [0.6], [0.05]]), chains.shares.shape)
+    modes = chains._guide.modes(roots - chains._guide.start)
+    step = 1e-6 * np.random.default_rng(0).standard_normal(modes.shape)
+    ahead, behind = (chains._log_density(chains._trace(modes + way), chains.concentration) for way in (step, -step))
+    assert (chains._force(modes) * step).sum(axis=(1, 2)) == pytest.approx((ahead - behind).ravel() / 2, abs=5e-6)
