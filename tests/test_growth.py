@@ -8,6 +8,7 @@ from polltide.model.exact import Chains, PollGroups
 from polltide.plans import estimates
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
+from tests.support import cluster
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import at, may, poll, race, rules, write_tables
 
@@ -86,3 +87,10 @@ def test_the_force_follows_the_density_for_a_tiny_option(chains):
     step = 1e-6 * np.random.default_rng(0).standard_normal(modes.shape)
     ahead, behind = (chains._log_density(chains._trace(modes + way), chains.concentration) for way in (step, -step))
     assert (chains._force(modes) * step).sum(axis=(1, 2)) == pytest.approx((ahead - behind).ravel() / 2, abs=5e-6)
+
+
+def test_sampled_paths_are_never_shuffled(spark, data_dir, capsys):
+    with cluster.many_partitions(spark):
+        estimates.share_trends(spark, data_dir).explain("formatted")
+    kinds = {text.split()[1] for text in capsys.readouterr().out.split("\n\n") if "path#" in text}
+    assert kinds and not kinds & {"Exchange", "Sort"}
