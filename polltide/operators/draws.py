@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from polltide.core.binding import computed_once
 from polltide.core.joins import join_lookup
-from polltide.core.partitioning import cluster, spread
+from polltide.core.partitioning import spread
 from polltide.core.quantiles import quantiles_by_ranking, quantiles_by_sorting
 from polltide.functions.numbers import finite
 from polltide.operators.polls import contender
@@ -59,9 +59,13 @@ def theta_at(position: Column) -> Column:
     return finite(F.get("thetas", position))
 
 
+def _reading_lists(items: DataFrame, item: Column) -> DataFrame:
+    return items.groupBy("run_id").agg(F.collect_list(item).alias("wanted"))
+
+
 def _with_reading_list(draws: DataFrame, nodes: DataFrame, items: DataFrame, item: Column) -> DataFrame:
     """Give every draw the array ``wanted`` of its run's items, which are made from ``nodes`` and no larger."""
-    lists = items.groupBy("run_id").agg(F.collect_list(item).alias("wanted"))
+    lists = _reading_lists(items, item)
     # Nodes compress so well that the size of their file says little, so they are counted.
     return join_lookup(draws, lists.hint("broadcast" if nodes.count() <= MAX_BROADCAST_NODES else "merge"), ["run_id"])
 
@@ -72,10 +76,12 @@ def node_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
 
 
 def labelled_values(dump: SamplerDump, nodes: DataFrame) -> DataFrame:
-    """One ``theta`` per draw and node that has one, with the node's labels. A run's rows lie together."""
-    labels = F.struct("position", "day", "option", "est_date", "colour")
-    draws = cluster(dump.draws(), "run_id", "sim")
-    return _read_values(_with_reading_list(draws, nodes, nodes, labels)).drop("position")
+    """One ``theta`` per draw and node that has one, with the node's labels. Each task's rows are in order of run.
+
+    The merge join sorts the draws while they are compact lists. Labelled, they would take ten times the memory.
+    """
+    lists = _reading_lists(nodes, F.struct("position", "day", "option", "est_date", "colour"))
+    return _read_values(join_lookup(dump.draws(), lists.hint("merge"), ["run_id"])).drop("position")
 
 
 def _read_values(listed: DataFrame) -> DataFrame:

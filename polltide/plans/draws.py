@@ -15,7 +15,7 @@ NODE_KEY = ["run_id", "day", "option"]
 def draws_labelled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dumps as long draws with day, date, option and colour, and list draws of the wrong length."""
     dump, nodes = _read(spark, data_dir)
-    labelled, misshapen = Table(draws.labelled_values(dump, nodes), ["run_id"]), Table(draws.misshapen_draws(dump))
+    labelled, misshapen = Table(draws.labelled_values(dump, nodes)), Table(draws.misshapen_draws(dump))
     return publish(spark, output_dir, draws=labelled, misshapen=misshapen).read("draws")
 
 

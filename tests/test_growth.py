@@ -1,11 +1,13 @@
 """What grows fastest with the input is never stored twice, sorted whole or shuffled once per key."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from polltide.model import influence, walk
 from polltide.model.exact import Chains, PollGroups
 from polltide.plans import estimates
+from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
 from tests.support import cluster
@@ -94,3 +96,10 @@ def test_sampled_paths_are_never_shuffled(spark, data_dir, capsys):
         estimates.share_trends(spark, data_dir).explain("formatted")
     kinds = {text.split()[1] for text in capsys.readouterr().out.split("\n\n") if "path#" in text}
     assert kinds and not kinds & {"Exchange", "Sort"}
+
+
+def test_labelled_draws_lie_in_order_of_run_without_being_sorted(spark, sample_dir, tmp_path, published):
+    draws_labelled(spark, sample_dir, str(tmp_path))
+    assert [table.sort_by for table in published if "theta" in table.rows.columns] == [()]
+    runs = [pq.read_table(file)["run_id"].to_pylist() for file in tmp_path.glob("*/draws/*.parquet")]
+    assert any(runs) and all(ids == sorted(ids) for ids in runs)
