@@ -103,3 +103,20 @@ def test_labelled_draws_lie_in_order_of_run_without_being_sorted(spark, sample_d
     assert [table.sort_by for table in published if "theta" in table.rows.columns] == [()]
     runs = [pq.read_table(file)["run_id"].to_pylist() for file in tmp_path.glob("*/draws/*.parquet")]
     assert any(runs) and all(ids == sorted(ids) for ids in runs)
+
+
+def test_a_keys_folder_holds_one_file_and_reads_like_sparks_own(spark, tmp_path):
+    keys = ["plain", "a/b=c: 5%", "año", "..", "", None]
+    listed = [(key, n, [key, None], may(n), at(n)) for key in keys for n in range(5)]
+    rows = spark.createDataFrame(listed, "key string, n int, cells array<string>, day date, moment timestamp")
+    ours, theirs = tmp_path / "ours", tmp_path / "theirs"
+    with cluster.session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        Table(rows, ["n"], ["key"]).write(str(ours))
+    rows.write.partitionBy("key").parquet(str(theirs))
+    held = [file.parent.name for file in ours.glob("*/*")]
+    assert set(held) == {folder.name for folder in theirs.glob("key=*")}
+    # The null and the empty key share a folder, and may each have a file in it.
+    assert all(held.count(name) <= (2 if "DEFAULT" in name else 1) for name in held)
+    assert_same_rows(*(rows_of(spark.read.parquet(str(folder))) for folder in (ours, theirs)))
+    with pytest.raises(FileExistsError):
+        Table(rows, ["n"], ["key"]).write(str(ours))
