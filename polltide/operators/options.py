@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.core.joins import join_lookup
+from polltide.core.binding import computed_once
+from polltide.core.joins import broadcast_if_short, flag_matches, join_lookup
 from polltide.core.scratch import materialise
 from polltide.operators.sheet import (
     of_allowed_poll,
     pair_with_races,
     required_names,
+    rule_texts,
     select_race_rows,
     type_pairs,
-    with_allowed_option,
 )
 from polltide.settings import OTHER, UNDECIDED
 from polltide.sources.workbook import Workbook
@@ -93,12 +94,36 @@ def harmonised_spellings(book: Workbook) -> DataFrame:
 def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
     """Each race's typed rows with their harmonised names and their place among the contenders.
 
-    Everything that depends on a row's names alone is worked out once per distinct combination of them, into
-    a dictionary that also carries the race's settings. One join then takes the rows to their races and
-    options. The dictionary is written first, so that its measured size decides whether it is broadcast.
+    Everything that depends on a row's name alone is worked out once per distinct name. The names that need anything
+    done make up their race's ``dictionary``, which thus follows its rules and not its rows. It is joined on by race and
+    not by name: that keeps a poll's rows together, so that all they repeat compresses well in a shuffle.
     """
-    names = ["sheet", "party", "candidate"]
-    typed_names = book.sheet.where("poll_id IS NOT NULL").select(*names).distinct()
-    spellings = with_allowed_option(pair_with_races(typed_names, book.races), book.rules)
-    dictionary = materialise(place_among_contenders(harmonise(spellings, book.rules), book.races))
-    return type_pairs(of_allowed_poll(join_lookup(book.sheet, dictionary, names), book.rules), verbatim)
+    settings = ["race_id", "sheet", "cutoff", "cutoff_inclusive", "key_with_id", "race_question", "by_party"]
+    name = F.when(F.col("by_party"), F.col("party")).otherwise(F.col("candidate"))
+    untouched = {
+        **dict.fromkeys(["raw_option", "renamed", "option"], name),
+        "colour": F.lit(None).cast("string"),
+        "contender_no": F.when(F.col("n_required").isNotNull(), 0),
+        "option_denied": F.lit(False),
+    }
+    as_typed = F.struct(*(value.alias(field) for field, value in untouched.items()))
+
+    typed_names = book.sheet.where("poll_id IS NOT NULL").groupBy("sheet", "party", "candidate").count()
+    spellings = pair_with_races(typed_names, book.races).where("raw_option IS NOT NULL")
+    spellings = flag_matches(spellings, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
+    meanings = (
+        place_among_contenders(harmonise(spellings, book.rules), book.races)
+        .withColumn("meaning", F.when(~F.struct(*untouched).eqNullSafe(as_typed), F.struct(*untouched)))
+        .groupBy(*settings, "n_required", name.alias("name"), "meaning")
+        .agg((-F.sum("count")).alias("rarity"))
+    )
+    # A map is searched from its start, so the commonest names come first.
+    entries = F.sort_array(F.collect_list(F.when(F.col("meaning").isNotNull(), F.struct("rarity", "name", "meaning"))))
+    dictionary = F.map_from_arrays(entries["name"], entries["meaning"]).alias("dictionary")
+    races = materialise(meanings.groupBy(*settings, "n_required").agg(dictionary))
+
+    pairs = join_lookup(book.sheet, broadcast_if_short(races.select(*settings)), ["sheet"]).where(name.isNotNull())
+    rows = join_lookup(of_allowed_poll(pairs, book.rules), races.drop(*settings[1:]), ["race_id"])
+    meaning = computed_once(F.coalesce(F.try_element_at("dictionary", name), as_typed))
+    rows = rows.withColumn("meaning", meaning).select("*", "meaning.*").where("NOT option_denied")
+    return type_pairs(rows.drop("dictionary", "meaning", "option_denied"), verbatim)

@@ -10,8 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.core.joins import flag_matches
+from polltide.core.joins import broadcast_if_short, flag_matches
 from polltide.core.numbering import number_rows
+from polltide.core.partitioning import spread
 from polltide.core.scratch import materialise
 from polltide.functions.dates import repaired_start
 from polltide.functions.numbers import exact
@@ -33,6 +34,8 @@ LONG_COLUMNS = [*POLL, "option", *POLL_ATTRIBUTES, "colour", "pct"]
 
 KEPT = "kept"
 
+_CELL = [*POLL_KEY, "n_required", "option", "colour", "contender_no"]
+
 
 def with_poll_key(rows: DataFrame) -> DataFrame:
     """Blank the poll id in the rows of races that don't identify polls by it."""
@@ -64,9 +67,11 @@ def assess_polls(book: Workbook, verbatim: bool = False) -> DataFrame:
     A null share normally makes its option's sum null. With ``verbatim``, texts stay as typed and null shares
     are skipped instead, once they have counted as a contender asked about.
     """
+    # A poll's rows travel together, so that all they repeat compresses well. Their origin splits a pile of copies.
+    rows = with_poll_key(harmonised_rows(book, verbatim)).withColumn("origin", F.spark_partition_id())
     cells = (
-        with_poll_key(harmonised_rows(book, verbatim))
-        .groupBy(*POLL_KEY, "n_required", "option", "colour", "contender_no")
+        spread(rows, "race_id", "house", "origin")
+        .groupBy(*_CELL, "origin")
         .agg(
             F.count("*").alias("n_rows"),
             F.count("pct").alias("n_shares"),
@@ -78,8 +83,10 @@ def assess_polls(book: Workbook, verbatim: bool = False) -> DataFrame:
     )
     polls = repair_dates(number_polls(cells, lambda ranged: _gather_polls(ranged, skip_null_shares=verbatim)))
     polls = polls.withColumn("number_text", F.col("poll_no").cast("string"))
-    polls = flag_matches(polls, rule_texts(book.rules, "deny_number", "number_text"), "number_denied")
-    polls = flag_matches(polls, rule_texts(book.rules, "deny_house", "house"), "house_denied")
+    denials = book.rules.where("rule_kind IN ('deny_number', 'deny_house')")
+    denials = broadcast_if_short(denials.select("race_id", "rule_kind", "match_text"))
+    polls = flag_matches(polls, rule_texts(denials, "deny_number", "number_text"), "number_denied")
+    polls = flag_matches(polls, rule_texts(denials, "deny_house", "house"), "house_denied")
     fate = (
         F.when(F.col("number_denied"), "deny_number")
         .when(F.expr("n_found < n_required"), "contenders")
@@ -101,6 +108,7 @@ def _gather_polls(cells: DataFrame, skip_null_shares: bool) -> DataFrame:
         F.min("pub_date").alias("pub_date"),
         F.max("last_pub_date").alias("last_pub_date"),
     ]
+    cells = cells.groupBy(*_CELL).agg(F.sum("n_shares").alias("n_shares"), F.sum("pct").alias("pct"), *carried)
     options = cells.groupBy(*POLL_KEY, "n_required", "option", "colour").agg(
         F.count_if(F.col("contender_no") > 0).alias("n_found"),
         F.sum("n_shares").alias("n_shares"),

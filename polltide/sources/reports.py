@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polltide.core.files import Folder
-from polltide.core.joins import join_lookup
+from polltide.core.joins import broadcast_if_short, join_lookup
 from polltide.functions.text import snake_case
 from polltide.sources.schemas import SCHEMAS
 from polltide.sources.store import Store, Table
@@ -62,7 +62,7 @@ def race_folders(rows: DataFrame, races: DataFrame, numbered_by: str | None = No
     A table that grows with the polls names the column that numbers them, so a large race gets many files.
     """
     slug = F.substring(snake_case(F.col("kind")), 1, _MAX_SLUG_LENGTH).alias("kind_slug")
-    named = join_lookup(rows, races.select("race_id", "sheet", "kind", slug), ["race_id"])
+    named = join_lookup(rows, broadcast_if_short(races.select("race_id", "sheet", "kind", slug)), ["race_id"])
     numbers = [numbered_by] if numbered_by else []
     file_numbers = [f"coalesce({name}, 0) div {_POLLS_PER_FILE}" for name in numbers]
     return Table(named, sort_by=numbers, folders=["kind_slug", "race_id"], split_by=file_numbers)

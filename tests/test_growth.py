@@ -6,10 +6,12 @@ import pytest
 
 from polltide.model import influence, walk
 from polltide.model.exact import Chains, PollGroups
+from polltide.operators.polls import assess_polls
 from polltide.plans import estimates
 from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
+from polltide.sources.workbook import Workbook
 from tests.support import cluster
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import at, may, poll, race, rules, write_tables
@@ -120,3 +122,11 @@ def test_a_keys_folder_holds_one_file_and_reads_like_sparks_own(spark, tmp_path)
     assert_same_rows(*(rows_of(spark.read.parquet(str(folder))) for folder in (ours, theirs)))
     with pytest.raises(FileExistsError):
         Table(rows, ["n"], ["key"]).write(str(ours))
+
+
+def test_cleaning_never_scatters_a_polls_rows(spark, data_dir, monkeypatch):
+    plans = cluster.record_working_table_plans(monkeypatch)
+    with cluster.session_settings(spark, LARGE_LOOKUPS):
+        assert assess_polls(Workbook.read(spark, data_dir)).count() == 24
+    shuffles = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(name in line for line in shuffles for name in ("candidate#", "option#", "poll_id#"))
