@@ -1,20 +1,19 @@
 """Following the capture database while results and corrections are saved."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltide.core.joins import broadcast_if_small, join_lookup
+from polltide.core.joins import broadcast_if_small, join_lookup, rows_with_keys
 from polltide.core.partitioning import shuffle_width
-from polltide.core.scratch import output_folder
+from polltide.core.scratch import materialise, output_folder
 from polltide.operators.capture import with_party_colour
 from polltide.sources.store import Store
 from polltide.sources.tables import read_table, stream_table
-from polltide.streaming.sinks import AppendedTable, lasting_number, merging, run_streams, with_stored_rows
+from polltide.streaming.sinks import merging, run_streams, with_stored_rows
 
 # A vote belongs to its entry if the two were saved at most this far apart.
 PAIRING_WINDOW = "INTERVAL 1 HOUR"
+PAIR_COLUMNS = ["entry_id", "form_id", "entry_at", "vote_at", "party", "pct", "colour"]
 
 
 def stream_latest_entry(
@@ -58,31 +57,44 @@ def stream_entry_votes_join(
 ) -> DataFrame:
     """Append each vote to a table together with its entry, whichever of the two is saved first.
 
-    Rows wait for their partners for ever, so no pair is lost to lateness. Spark doesn't split hot keys in a join of
-    streams, so an entry's votes are dealt over ``lanes`` and the entry waits in each. More lanes spread a hot entry
-    further but multiply the state; the default grows with the root of the shuffle partitions. The number is fixed
-    when the stream first starts.
+    Rows wait for their partners for ever, so no pair is lost to lateness. Each waits once, in a table that is
+    committed with the pairs, and a batch looks up only its own entries there. An entry with more than a task's
+    share of a batch's votes has them dealt over up to ``lanes`` tasks, by default the shuffle partitions.
     """
-    root = output_folder(spark, output_dir)
-    lanes = lasting_number(spark, root, "lanes", lanes or math.ceil(2 * math.sqrt(shuffle_width(spark))))
-    entries = stream_table(spark, data_dir, "result_entries", files_per_batch).select(
-        "entry_id", "form_id", F.col("created_at").alias("entry_at"), F.explode(F.lit(list(range(lanes)))).alias("lane")
-    )
-    lane = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.lit(lanes))
-    votes = stream_table(spark, data_dir, "result_votes", files_per_batch).select(
-        F.col("entry_id").alias("vote_entry_id"),
-        F.col("created_at").alias("vote_at"),
-        "party",
-        "pct",
-        lane.alias("vote_lane"),
+    store = Store(spark, output_folder(spark, output_dir), ["entry_id"])
+    entries = stream_table(spark, data_dir, "result_entries", files_per_batch).selectExpr(
+        "entry_id", "form_id", "created_at AS entry_at"
     )
-    paired = F.expr(
-        f"""entry_id = vote_entry_id AND lane = vote_lane
-        AND vote_at >= entry_at - {PAIRING_WINDOW} AND vote_at <= entry_at + {PAIRING_WINDOW}"""
+    votes = stream_table(spark, data_dir, "result_votes", files_per_batch).selectExpr(
+        "entry_id", "created_at AS vote_at", "party", "pct", "hash(_metadata.file_path, _metadata.row_index) AS ticket"
     )
     colours = broadcast_if_small(read_table(spark, data_dir, "party_colours"))
-    pairs = with_party_colour(entries.join(votes, paired), colours)
-    columns = ["entry_id", "form_id", "entry_at", "vote_at", "party", "pct", "colour"]
-    table = AppendedTable(pairs.select(*columns), root, "pairs")
-    run_streams(table.writer, interval=interval)
-    return table.read()
+
+    def merge(arrived: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        new_entries = arrived.where("entry_at IS NOT NULL").select(*entries.columns)
+        new_votes = arrived.where("vote_at IS NOT NULL").select(*votes.columns)
+        if "pairs" in store.tables():
+            earlier_entries = rows_with_keys(store.read("waiting_entries"), new_votes.select("entry_id").distinct())
+            earlier_votes = materialise(rows_with_keys(store.read("waiting_votes"), new_entries.select("entry_id")))
+            pairs = _pair(new_entries.unionByName(earlier_entries), new_votes, lanes)
+            pairs = pairs.unionByName(_pair(new_entries, earlier_votes, lanes))
+        else:
+            pairs = _pair(new_entries, new_votes, lanes)
+        pairs = with_party_colour(pairs, colours).select(*PAIR_COLUMNS)
+        return arrived.limit(0), {"pairs": pairs, "waiting_entries": new_entries, "waiting_votes": new_votes}
+
+    arrivals = entries.unionByName(votes, allowMissingColumns=True)
+    run_streams(merging(arrivals, store, "arrivals", merge), interval=interval)
+    return store.read("pairs")
+
+
+def _pair(entries: DataFrame, votes: DataFrame, lanes: int | None) -> DataFrame:
+    """Join votes to their entries. Only hot entries are copied, fewer times in all than there are partitions."""
+    width = shuffle_width(votes.sparkSession)
+    n_lanes = F.least(F.ceil(F.col("count") * width / max(votes.count(), width)), F.lit(lanes or width))
+    counted = votes.groupBy("entry_id").count().select("entry_id", n_lanes.alias("n_lanes"))
+    hot = F.broadcast(materialise(counted.where("n_lanes > 1")))
+    entries, votes = (rows.join(hot, "entry_id", "left").fillna(1, ["n_lanes"]) for rows in (entries, votes))
+    copies = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))).drop("n_lanes")
+    pairs = votes.withColumn("lane", F.pmod("ticket", "n_lanes")).join(copies, ["entry_id", "lane"])
+    return pairs.where(f"vote_at >= entry_at - {PAIRING_WINDOW} AND vote_at <= entry_at + {PAIRING_WINDOW}")

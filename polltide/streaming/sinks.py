@@ -10,7 +10,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from polltide.core.files import Folder
 from polltide.core.joins import rows_with_keys
 from polltide.core.scratch import materialise, scratch_scope
 from polltide.sources.store import Store, Table
@@ -67,14 +66,6 @@ def with_stored_rows(arrived: DataFrame, store: Store, name: str) -> DataFrame:
     return arrived.unionByName(rows_with_keys(store.read(name), arrived.select(*store.keys)).select(*arrived.columns))
 
 
-def lasting_number(spark: SparkSession, root: str, name: str, initial: int) -> int:
-    """A number that a stream's state depends on. It is recorded with the progress when the stream first starts."""
-    progress = Folder(spark, f"{root}/_progress")
-    if not progress.has(name):
-        progress.publish_text(name, str(initial))
-    return int(progress.read_text(name))
-
-
 def run_streams(*writers: DataStreamWriter, interval: str | None = None) -> None:
     """Run the writers side by side until all have finished; if one fails, stop the rest and raise."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -12,6 +12,7 @@ from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
 from polltide.sources.workbook import Workbook
+from polltide.streaming.capture import stream_entry_votes_join
 from tests.support import cluster
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import at, may, poll, race, rules, write_tables
@@ -130,3 +131,14 @@ def test_cleaning_never_scatters_a_polls_rows(spark, data_dir, monkeypatch):
         assert assess_polls(Workbook.read(spark, data_dir)).count() == 24
     shuffles = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any(name in line for line in shuffles for name in ("candidate#", "option#", "poll_id#"))
+
+
+def test_entries_and_votes_wait_once_however_many_lanes_there_are(spark, tmp_path):
+    entries = [{"entry_id": number, "created_at": at(1)} for number in range(10)]
+    votes = entries + entries[:1] * 90
+    data_dir = write_tables(tmp_path / "in", result_entries=entries[1:], result_votes=votes, party_colours=[])
+    store = Store(spark, str(tmp_path / "out"))
+    assert stream_entry_votes_join(spark, data_dir, store.root, lanes=50).count() == 9
+    write_tables(tmp_path / "in", result_entries=entries[:1], result_votes=entries[:2])
+    assert stream_entry_votes_join(spark, data_dir, store.root, lanes=50).count() == 102
+    assert [store.read(name).count() for name in ("waiting_entries", "waiting_votes")] == [10, 102]
