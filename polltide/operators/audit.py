@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polltide.core.joins import flag_matches, join_lookup
+from polltide.core.joins import broadcast_if_short, flag_matches, join_lookup
 from polltide.core.scratch import materialise
 from polltide.functions.numbers import exact, strict_sum
 from polltide.operators.options import apply_rule, harmonised_rows, harmonised_spellings, renaming_chains
@@ -129,8 +129,8 @@ def dropped_rows(book: Workbook, assessed: DataFrame) -> DataFrame:
     early = type_pairs(pairs.withColumn("reason", early_fate))
 
     rows = type_pairs(pairs.where(ELIGIBLE)).withColumn("typed_id", F.col("poll_id"))
-    rows = flag_matches(rows, rule_texts(book.rules, "deny_poll", "poll_id"), "poll_denied")
-    rows = flag_matches(rows, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
+    rows = flag_matches(rows, broadcast_if_short(rule_texts(book.rules, "deny_poll", "poll_id")), "poll_denied")
+    rows = flag_matches(rows, broadcast_if_short(rule_texts(book.rules, "deny_option", "raw_option")), "option_denied")
     failed = assessed.where(F.col("fate") != KEPT).withColumn("start_date", F.col("raw_start"))
     late_fate = (
         F.when(F.col("poll_denied"), "deny_poll")

@@ -6,6 +6,7 @@ import pytest
 
 from polltide.model import influence, walk
 from polltide.model.exact import Chains, PollGroups
+from polltide.operators.audit import dropped_rows
 from polltide.operators.polls import assess_polls
 from polltide.plans import estimates
 from polltide.plans.draws import draws_labelled
@@ -142,3 +143,12 @@ def test_entries_and_votes_wait_once_however_many_lanes_there_are(spark, tmp_pat
     write_tables(tmp_path / "in", result_entries=entries[:1], result_votes=entries[:2])
     assert stream_entry_votes_join(spark, data_dir, store.root, lanes=50).count() == 102
     assert [store.read(name).count() for name in ("waiting_entries", "waiting_votes")] == [10, 102]
+
+
+def test_dropped_rows_are_not_shuffled_for_short_deny_lists(spark, data_dir, capsys):
+    book = Workbook.read(spark, data_dir)
+    assessed = assess_polls(book)
+    with cluster.session_settings(spark, LARGE_LOOKUPS):
+        dropped_rows(book, assessed).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_lookup_raw_option" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
