@@ -10,6 +10,7 @@ from polltide.model.exact import Chains, PollGroups
 from polltide.operators.audit import dropped_rows
 from polltide.operators.polls import assess_polls
 from polltide.plans import estimates
+from polltide.plans.deliverables import party_race_deliverable
 from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
@@ -160,3 +161,9 @@ def test_a_refresh_writes_its_long_estimate_only_to_the_store(spark, data_dir, m
     monkeypatch.setattr(scratch, "_write_and_read", lambda rows, *to: names.extend(rows.columns) or write(rows, *to))
     assert estimates.changed_races_refresh(spark, data_dir).count() == 6
     assert names and "sd" not in names
+
+
+def test_a_party_report_takes_one_file_for_each_of_its_pages(spark, data_dir, tmp_path):
+    party_race_deliverable(spark, data_dir, str(tmp_path))
+    files = tmp_path.glob("*/*/*/kind_slug=party/race_id=2/*")
+    assert sorted(file.parents[2].name for file in files) == ["annex", "chart_estimate", "headlines"]
