@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polltide.core.joins import join_lookup
+from polltide.core.joins import broadcast_if_short, join_lookup
+from polltide.core.partitioning import shuffle_width
 from polltide.core.scratch import materialise
 
 
@@ -27,9 +28,11 @@ def number_rows(
     already share a range, so that takes no further shuffle. It must not join or repartition.
     """
     sort_keys = [F.asc_nulls_last(column) for column in (*group, *order)]
-    ranges = rows.repartitionByRange(*sort_keys)
     if condense:
-        ranges = condense(ranges)
+        # Aggregating takes far more memory than the rows' compressed bytes suggest, so these ranges aren't merged.
+        ranges = condense(rows.repartitionByRange(shuffle_width(rows.sparkSession), *sort_keys))
+    else:
+        ranges = rows.repartitionByRange(*sort_keys)
     placed = materialise(
         ranges.sortWithinPartitions(*sort_keys).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -39,7 +42,7 @@ def number_rows(
     rows_before = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_size")
     shifts = spans.select(*group, "_range", (rows_before - F.col("_first") + 1).alias("_shift"))
     return (
-        join_lookup(placed, shifts, [*group, "_range"])
+        join_lookup(placed, broadcast_if_short(shifts), [*group, "_range"])
         .withColumn(name, F.col("_position") + F.col("_shift"))
         .drop("_range", "_position", "_shift")
     )

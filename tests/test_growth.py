@@ -167,3 +167,9 @@ def test_a_party_report_takes_one_file_for_each_of_its_pages(spark, data_dir, tm
     party_race_deliverable(spark, data_dir, str(tmp_path))
     files = tmp_path.glob("*/*/*/kind_slug=party/race_id=2/*")
     assert sorted(file.parents[2].name for file in files) == ["annex", "chart_estimate", "headlines"]
+
+
+def test_numbered_polls_get_their_fate_without_being_shuffled_again(spark, data_dir, capsys):
+    with cluster.session_settings(spark, LARGE_LOOKUPS):
+        assess_polls(Workbook.read(spark, data_dir)).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
