@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from polltide.core.partitioning import spread
 from polltide.functions.csv_text import join_cells, split_cells, split_records, unquote
+from polltide.sources.small_files import write_text_folders
 from polltide.sources.store import Table
 
 # A longer table continues in further parts, each with the header, so that no task holds a whole race.
@@ -29,7 +30,7 @@ class WideCsvTable(Table):
         )
         files = spread(records, "race_id", "part").sortWithinPartitions("race_id", "part", "row_no")
         # Spark's CSV writer has one header for all files, so the finished records go out as text.
-        files.drop("row_no").write.partitionBy("race_id", "part").text(path, lineSep="\n")
+        write_text_folders(files.drop("row_no"), path, ["race_id", "part"])
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:

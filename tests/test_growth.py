@@ -14,6 +14,7 @@ from polltide.plans.deliverables import party_race_deliverable
 from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
 from polltide.sources.store import Store, Table
+from polltide.sources.wide_csv import WideCsvTable, read_wide_csv
 from polltide.sources.workbook import Workbook
 from polltide.streaming.capture import stream_entry_votes_join
 from tests.support import cluster
@@ -173,3 +174,13 @@ def test_numbered_polls_get_their_fate_without_being_shuffled_again(spark, data_
     with cluster.session_settings(spark, LARGE_LOOKUPS):
         assess_polls(Workbook.read(spark, data_dir)).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_a_wide_table_takes_one_file_and_keeps_awkward_cells(spark, tmp_path):
+    listed = [(1, row_no, ["N°", "a,b"], [str(row_no), 'say "ñ"\n']) for row_no in (1, 2, 3)]
+    rows = spark.createDataFrame(listed, "race_id bigint, row_no bigint, labels array<string>, cells array<string>")
+    with cluster.session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        WideCsvTable(rows).write(str(tmp_path / "csv"))
+    assert len(list(tmp_path.glob("csv/*/*/*"))) == 1
+    cells = tuples_of(read_wide_csv(spark, str(tmp_path / "csv")), "row_no", "label", "cell")
+    assert cells == [(row_no, *pair) for _, row_no, labels, texts in listed for pair in zip(labels, texts)]
