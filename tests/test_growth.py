@@ -13,6 +13,7 @@ from polltide.plans import estimates
 from polltide.plans.deliverables import party_race_deliverable
 from polltide.plans.draws import draws_labelled
 from polltide.plans.insights import house_influence
+from polltide.plans.reports import report_wide_export
 from polltide.sources.store import Store, Table
 from polltide.sources.wide_csv import WideCsvTable, read_wide_csv
 from polltide.sources.workbook import Workbook
@@ -184,3 +185,8 @@ def test_a_wide_table_takes_one_file_and_keeps_awkward_cells(spark, tmp_path):
     assert len(list(tmp_path.glob("csv/*/*/*"))) == 1
     cells = tuples_of(read_wide_csv(spark, str(tmp_path / "csv")), "row_no", "label", "cell")
     assert cells == [(row_no, *pair) for _, row_no, labels, texts in listed for pair in zip(labels, texts)]
+
+
+def test_an_export_takes_one_file_for_each_race(spark, data_dir, tmp_path):
+    assert report_wide_export(spark, data_dir, str(tmp_path)).where("position = 1").count() == 24
+    assert sorted(file.parents[1].name for file in tmp_path.glob("*/csv/*/*/*")) == ["race_id=1", "race_id=2"]
