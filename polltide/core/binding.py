@@ -1,5 +1,7 @@
 """Keeping a costly expression from being evaluated many times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     it, whatever that costs. It does not move filters on a generator's output.
     """
     return F.explode(F.array(value))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, which is computed once however many array elements refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -25,6 +25,7 @@ from polltide.operators.sheet import (
     required_names,
     rule_texts,
     select_race_rows,
+    tidied_modes,
     type_pairs,
 )
 from polltide.sources.workbook import Workbook
@@ -119,19 +120,23 @@ def dropped_rows(book: Workbook, assessed: DataFrame) -> DataFrame:
     """Every row of a race's sheet that doesn't reach its prepared polls, with the first ``reason`` why.
 
     Most are lost to their race's own settings. Those are set aside before the joins with rules and polls.
+    Of the others, only those that are denied or share a failed poll's fieldwork are typed and matched with the polls.
     """
-    pairs = pair_with_races(book.sheet, book.races)
+    pairs, modes = pair_with_races(book.sheet, book.races), tidied_modes(book.sheet)
     early_fate = (
         F.when(F.col("poll_id").isNull(), "no_id")
         .when(F.expr(f"{ON_QUESTION} IS NOT TRUE"), "question")
         .when(F.expr(f"{IN_PERIOD} IS NOT TRUE"), "cutoff")
     )
-    early = type_pairs(pairs.withColumn("reason", early_fate))
+    early = type_pairs(pairs.withColumn("reason", early_fate), modes=modes)
 
-    rows = type_pairs(pairs.where(ELIGIBLE)).withColumn("typed_id", F.col("poll_id"))
+    failed = assessed.where(F.col("fate") != KEPT).withColumn("start_date", F.col("raw_start"))
+    fieldwork = F.xxhash64("race_id", "start_date", "end_date", "matchup").alias("fieldwork")
+    rows = pairs.where(ELIGIBLE).select("*", fieldwork, F.col("poll_id").alias("typed_id"))
     rows = flag_matches(rows, broadcast_if_short(rule_texts(book.rules, "deny_poll", "poll_id")), "poll_denied")
     rows = flag_matches(rows, broadcast_if_short(rule_texts(book.rules, "deny_option", "raw_option")), "option_denied")
-    failed = assessed.where(F.col("fate") != KEPT).withColumn("start_date", F.col("raw_start"))
+    rows = flag_matches(rows, broadcast_if_short(failed.select(fieldwork)), "may_have_failed")
+    rows = type_pairs(rows.where("poll_denied OR raw_option IS NULL OR option_denied OR may_have_failed"), modes=modes)
     late_fate = (
         F.when(F.col("poll_denied"), "deny_poll")
         .when(F.col("raw_option").isNull(), "no_option")

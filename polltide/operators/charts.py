@@ -6,7 +6,7 @@ and option, with ``run_date``, ``colour``, ``mean``, ``q025`` and ``q975``.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polltide.core.joins import join_lookup
@@ -23,9 +23,14 @@ LABEL_WIDTH = 10
 MARKER_HEIGHT = 1.4
 
 
-def estimate_lines(estimate: DataFrame, key: str) -> DataFrame:
-    """The main chart up to the run date: lines and bands in percent, and a label where each line ends."""
-    is_last = F.col("est_date") == F.max("est_date").over(Window.partitionBy(key))
+def estimate_lines(estimate: DataFrame, key: str, last_date: Column | None = None) -> DataFrame:
+    """The main chart up to the run date: lines and bands in percent, and a label where each line ends.
+
+    A caller that knows each chart's ``last_date`` saves the shuffle that it takes to find it.
+    """
+    if last_date is None:
+        last_date = F.max("est_date").over(Window.partitionBy(key))
+    is_last = F.col("est_date") == last_date
     lines = estimate.where("est_date <= run_date").select(
         key, "est_date", "option", "colour",
         (F.col("mean") * 100).alias("pct"),

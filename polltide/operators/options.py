@@ -12,6 +12,7 @@ from polltide.operators.sheet import (
     required_names,
     rule_texts,
     select_race_rows,
+    tidied_modes,
     type_pairs,
 )
 from polltide.settings import OTHER, UNDECIDED
@@ -101,7 +102,7 @@ def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
     settings = ["race_id", "sheet", "cutoff", "cutoff_inclusive", "key_with_id", "race_question", "by_party"]
     name = F.when(F.col("by_party"), F.col("party")).otherwise(F.col("candidate"))
     untouched = {
-        **dict.fromkeys(["raw_option", "renamed", "option"], name),
+        **dict.fromkeys(["raw_option", "renamed", "option"], F.col("name")),
         "colour": F.lit(None).cast("string"),
         "contender_no": F.when(F.col("n_required").isNotNull(), 0),
         "option_denied": F.lit(False),
@@ -109,12 +110,12 @@ def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
     as_typed = F.struct(*(value.alias(field) for field, value in untouched.items()))
 
     typed_names = book.sheet.where("poll_id IS NOT NULL").groupBy("sheet", "party", "candidate").count()
-    spellings = pair_with_races(typed_names, book.races).where("raw_option IS NOT NULL")
+    spellings = pair_with_races(typed_names, book.races).where("raw_option IS NOT NULL").withColumn("name", name)
     spellings = flag_matches(spellings, rule_texts(book.rules, "deny_option", "raw_option"), "option_denied")
     meanings = (
         place_among_contenders(harmonise(spellings, book.rules), book.races)
         .withColumn("meaning", F.when(~F.struct(*untouched).eqNullSafe(as_typed), F.struct(*untouched)))
-        .groupBy(*settings, "n_required", name.alias("name"), "meaning")
+        .groupBy(*settings, "n_required", "name", "meaning")
         .agg((-F.sum("count")).alias("rarity"))
     )
     # A map is searched from its start, so the commonest names come first.
@@ -122,8 +123,11 @@ def harmonised_rows(book: Workbook, verbatim: bool = False) -> DataFrame:
     dictionary = F.map_from_arrays(entries["name"], entries["meaning"]).alias("dictionary")
     races = materialise(meanings.groupBy(*settings, "n_required").agg(dictionary))
 
-    pairs = join_lookup(book.sheet, broadcast_if_short(races.select(*settings)), ["sheet"]).where(name.isNotNull())
-    rows = join_lookup(of_allowed_poll(pairs, book.rules), races.drop(*settings[1:]), ["race_id"])
-    meaning = computed_once(F.coalesce(F.try_element_at("dictionary", name), as_typed))
+    pairs = join_lookup(book.sheet, broadcast_if_short(races.select(*settings)), ["sheet"]).withColumn("name", name)
+    modes = None if verbatim else tidied_modes(book.sheet)
+    # Rows are typed first, so that each takes only its race's name and share into the shuffle.
+    typed = type_pairs(of_allowed_poll(pairs.where("name IS NOT NULL"), book.rules), verbatim, modes)
+    rows = join_lookup(typed, races.drop(*settings[1:]), ["race_id"])
+    meaning = computed_once(F.coalesce(F.try_element_at("dictionary", "name"), as_typed))
     rows = rows.withColumn("meaning", meaning).select("*", "meaning.*").where("NOT option_denied")
-    return type_pairs(rows.drop("dictionary", "meaning", "option_denied"), verbatim)
+    return rows.drop("name", "dictionary", "meaning", "option_denied")

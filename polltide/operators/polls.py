@@ -10,12 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltide.core.binding import with_value
 from polltide.core.joins import broadcast_if_short, flag_matches
 from polltide.core.numbering import number_rows
 from polltide.core.partitioning import spread
 from polltide.core.scratch import materialise
 from polltide.functions.dates import repaired_start
 from polltide.functions.numbers import exact
+from polltide.operators.bundles import CELL_KEY, bundle_rows
 from polltide.operators.options import harmonised_rows
 from polltide.operators.sheet import QUALITY, rule_texts
 from polltide.sources.workbook import Workbook
@@ -34,7 +36,7 @@ LONG_COLUMNS = [*POLL, "option", *POLL_ATTRIBUTES, "colour", "pct"]
 
 KEPT = "kept"
 
-_CELL = [*POLL_KEY, "n_required", "option", "colour", "contender_no"]
+_BUNDLE_KEY = [*POLL_KEY, "n_required"]
 
 
 def with_poll_key(rows: DataFrame) -> DataFrame:
@@ -67,21 +69,10 @@ def assess_polls(book: Workbook, verbatim: bool = False) -> DataFrame:
     A null share normally makes its option's sum null. With ``verbatim``, texts stay as typed and null shares
     are skipped instead, once they have counted as a contender asked about.
     """
-    # A poll's rows travel together, so that all they repeat compresses well. Their origin splits a pile of copies.
-    rows = with_poll_key(harmonised_rows(book, verbatim)).withColumn("origin", F.spark_partition_id())
-    cells = (
-        spread(rows, "race_id", "house", "origin")
-        .groupBy(*_CELL, "origin")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("pct").alias("n_shares"),
-            F.sum(exact(F.col("pct"))).alias("pct"),
-            F.count("pub_date").alias("n_dated"),
-            F.min("pub_date").alias("pub_date"),
-            F.max("pub_date").alias("last_pub_date"),
-        )
-    )
-    polls = repair_dates(number_polls(cells, lambda ranged: _gather_polls(ranged, skip_null_shares=verbatim)))
+    bundles = bundle_rows(with_poll_key(harmonised_rows(book, verbatim)), _BUNDLE_KEY)
+    # Numbering reads the bundles twice, which this shuffle makes cheap. Their origin splits a pile of copies.
+    bundles = spread(bundles.withColumn("origin", F.spark_partition_id()), "race_id", "house", "origin")
+    polls = repair_dates(number_polls(bundles, lambda ranged: _gather_polls(ranged, skip_null_shares=verbatim)))
     polls = polls.withColumn("number_text", F.col("poll_no").cast("string"))
     denials = book.rules.where("rule_kind IN ('deny_number', 'deny_house')")
     denials = broadcast_if_short(denials.select("race_id", "rule_kind", "match_text"))
@@ -100,30 +91,58 @@ def assess_polls(book: Workbook, verbatim: bool = False) -> DataFrame:
     )
 
 
-def _gather_polls(cells: DataFrame, skip_null_shares: bool) -> DataFrame:
-    """Add the cells of each option up, then fold each poll's options into one row."""
-    carried = [
+def _gather_polls(bundles: DataFrame, skip_null_shares: bool) -> DataFrame:
+    """Fold each poll's bundles into one row, and add the cells of each of its options up."""
+    # Spark sorts to collect lists, which is quick only if the first key already tells the groups apart.
+    polls = bundles.groupBy(F.xxhash64("race_id", "house", "end_date"), *_BUNDLE_KEY).agg(
+        F.flatten(F.collect_list("cells")).alias("cells"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_dated").alias("n_dated"),
         F.min("pub_date").alias("pub_date"),
         F.max("last_pub_date").alias("last_pub_date"),
-    ]
-    cells = cells.groupBy(*_CELL).agg(F.sum("n_shares").alias("n_shares"), F.sum("pct").alias("pct"), *carried)
-    options = cells.groupBy(*POLL_KEY, "n_required", "option", "colour").agg(
-        F.count_if(F.col("contender_no") > 0).alias("n_found"),
-        F.sum("n_shares").alias("n_shares"),
-        F.sum("pct").cast("double").alias("pct"),
-        *carried,
     )
+    names = F.arrays_zip(*(F.col("cells")[name].alias(name) for name in CELL_KEY))
+    n_found = F.size(F.array_distinct(F.filter(names, lambda name: name["contender_no"] > 0)))
+    options = _by_option(F.col("cells"))
     if skip_null_shares:
-        entry = F.when(F.col("n_shares") > 0, _answer_entry(F.col("pct")))
-    else:
-        entry = _answer_entry(F.when(F.col("n_shares") == F.col("n_rows"), F.col("pct")))
-    return options.groupBy(*POLL_KEY, "n_required").agg(
-        F.sum("n_found").alias("n_found"), _answers(entry), *carried
+        options = F.filter(options, lambda cell: cell["n_shares"] > 0)
+
+    def entry(cell: Column) -> Column:
+        pct = cell["pct"] if skip_null_shares else F.when(cell["n_shares"] == cell["n_rows"], cell["pct"])
+        return F.struct(cell["option"], F.struct(pct.cast("double").alias("pct"), cell["colour"].alias("colour")))
+
+    answers = F.map_from_entries(F.transform(options, entry))
+    return polls.select(
+        *_BUNDLE_KEY, n_found.alias("n_found"), answers.alias("answers"),
+        "n_rows", "n_dated", "pub_date", "last_pub_date",
     )
 
 
+def _by_option(cells: Column) -> Column:
+    """One cell for each option among ``cells``, with the sums of all that it has there."""
+
+    def added(so_far: Column, cell: Column) -> Column:
+        sums = {name: so_far[name] + cell[name] for name in ("n_rows", "n_shares")}
+        sums["pct"] = F.coalesce(exact(so_far["pct"] + cell["pct"]), so_far["pct"], cell["pct"])
+        fields = {**{name: so_far[name] for name in CELL_KEY}, **sums}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def summed(ordered: Column) -> Column:
+        def last_of_option(cell: Column, index: Column) -> Column:
+            return F.when(~cell["option"].eqNullSafe(F.get(ordered, index + 1)["option"]), index + 1)
+
+        def run_sum(start: Column, end: Column) -> Column:
+            return F.aggregate(F.slice(ordered, start + 2, end - start - 1), F.get(ordered, start), added)
+
+        return with_value(
+            F.array_compact(F.transform(ordered, last_of_option)),
+            lambda ends: F.transform(ends, lambda end, run: run_sum(F.coalesce(F.get(ends, run - 1), F.lit(0)), end)),
+        )
+
+    all_differ = F.size(F.array_distinct(cells["option"])) == F.size(cells)
+    return F.when(all_differ, cells).otherwise(with_value(F.sort_array(cells), summed))
+
+
 def _answer_entry(pct: Column) -> Column:
     return F.struct("option", F.struct(pct.alias("pct"), "colour").alias("answer"))
 

@@ -148,10 +148,10 @@ def _model_results(
     inputs = forecast.input_for_horizons(polls, horizons)
     summary = summarise(daily_states(inputs).join(horizons, RUN)).select("run", "horizon", *ESTIMATE_COLUMNS, "prob")
     estimates, listed = side_by_side(
-        polls.sparkSession, partial(materialise, summary), lambda: materialise(report.list_polls(polls))
+        polls.sparkSession, partial(materialise, summary), partial(report.list_polls, polls)
     )
     today, ahead = (estimates.where(F.col("run") == run).drop("run") for run in (forecast.TODAY, forecast.ELECTION))
-    lines = charts.estimate_lines(today.withColumn("run_date", F.lit(as_of)), "race_id")
+    lines = charts.estimate_lines(today.withColumn("run_date", F.lit(as_of)), "race_id", last_date=F.lit(as_of))
     results = {
         "annex": report.full_annex(listed, today.where("est_date = horizon"), races, settings),
         "chart_estimate": charts.layered(lines, chart_points(polls, races), settings),

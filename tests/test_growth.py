@@ -7,6 +7,7 @@ import pytest
 from polltide.core import scratch
 from polltide.model import influence, walk
 from polltide.model.exact import Chains, PollGroups
+from polltide.operators import audit, polls
 from polltide.operators.audit import dropped_rows
 from polltide.operators.polls import assess_polls
 from polltide.plans import estimates
@@ -190,3 +191,32 @@ def test_a_wide_table_takes_one_file_and_keeps_awkward_cells(spark, tmp_path):
 def test_an_export_takes_one_file_for_each_race(spark, data_dir, tmp_path):
     assert report_wide_export(spark, data_dir, str(tmp_path)).where("position = 1").count() == 24
     assert sorted(file.parents[1].name for file in tmp_path.glob("*/csv/*/*/*")) == ["race_id=1", "race_id=2"]
+
+
+def test_a_poll_is_one_row_before_it_is_numbered(spark, data_dir, monkeypatch):
+    sizes, number = [], polls.number_polls
+    monkeypatch.setattr(polls, "number_polls", lambda rows, fold: sizes.append(rows.count()) or number(rows, fold))
+    assert assess_polls(Workbook.read(spark, data_dir)).count() == 24
+    assert sizes == [24]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "4", "100"])
+def test_a_polls_shares_add_up_exactly_across_batches(spark, tmp_path, batch_rows):
+    sheet = poll("P", {"Ana": 0.1, "Beto": 20, "Caro": 5}) * 3 + poll("P", {"Caro": "NE", "Dani": 7})
+    book = Workbook.read(spark, write_tables(tmp_path, poll_sheet=sheet, races=[race(1)], race_rules=[]))
+    with cluster.session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        (assessed,) = assess_polls(book).collect()
+    shares = {option: answer.pct for option, answer in assessed.answers.items()}
+    assert shares == {"Ana": 0.3, "Beto": 60, "Caro": None, "Dani": 7}
+    assert (assessed.n_rows, assessed.fate) == (11, "kept")
+
+
+def test_only_rows_with_a_failed_polls_fieldwork_are_matched_with_the_polls(spark, tmp_path, monkeypatch):
+    both = {"Ana": 50, "Beto": 50}
+    sheet = poll("A", {"Ana": 50}, end_date=may(3)) + poll("B", both, end_date=may(3))
+    sheet += poll("C", both, end_date=may(4))
+    book = Workbook.read(spark, write_tables(tmp_path, poll_sheet=sheet, races=[race(1)], race_rules=[]))
+    sizes = []
+    monkeypatch.setattr(audit, "with_poll_key", lambda rows: sizes.append(rows.count()) or polls.with_poll_key(rows))
+    assert tuples_of(dropped_rows(book, assess_polls(book)), "poll_id", "reason") == [("A", "contenders")]
+    assert sizes == [3]
