@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polltide.core.partitioning import spread
 from polltide.functions.csv_text import join_cells, split_cells, split_records, unquote
-from polltide.sources.small_files import write_text_folders
+from polltide.sources.small_files import read_text_folders, write_text_folders
 from polltide.sources.store import Table
 
 # A longer table continues in further parts, each with the header, so that no task holds a whole race.
@@ -35,8 +35,7 @@ class WideCsvTable(Table):
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read such tables back as one ``cell`` per race, ``row_no`` and ``position``, under its ``label``."""
-    # Declared as text, which is all that this source accepts when there is no folder to take them from.
-    files = spark.read.schema("value string, race_id string, part string").text(path, wholetext=True)
+    files = read_text_folders(spark, path, ["race_id", "part"])
     rows = (
         files.withColumns({name: F.col(name).cast("bigint") for name in ("race_id", "part")})
         .withColumn("records", split_records(F.col("value")))

@@ -220,3 +220,21 @@ def test_only_rows_with_a_failed_polls_fieldwork_are_matched_with_the_polls(spar
     monkeypatch.setattr(audit, "with_poll_key", lambda rows: sizes.append(rows.count()) or polls.with_poll_key(rows))
     assert tuples_of(dropped_rows(book, assess_polls(book)), "poll_id", "reason") == [("A", "contenders")]
     assert sizes == [3]
+
+
+def test_many_wide_tables_are_read_back_by_few_tasks(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        "id AS race_id", "1L AS row_no", "array('a') AS labels", "array(string(id)) AS cells"
+    )
+    WideCsvTable(rows).write(str(tmp_path / "csv"))
+    # Made up for the test: the half-written file of a lost task.
+    (tmp_path / "csv/race_id=0/part=0/.draft-0").write_text('"a"\n"lost"\n')
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "read-back")
+    try:
+        cells = tuples_of(read_wide_csv(spark, str(tmp_path / "csv")), "race_id", "cell")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(cells) == [(number, str(number)) for number in range(200)]
+    stages = {stage for job in tracker.getJobIdsForGroup("read-back") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 50
